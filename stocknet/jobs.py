@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocknet.operators import cleaning, demand, lines, netting, schedule, supply
-from stocknet.plans import daily_run
+from stocknet.plans import audits, daily_run, order_book, reports
 from stocknet.session import fresh_folder, run_date
-from stocknet.sources import sinks
+from stocknet.sources import records, sinks
+from stocknet.streaming import order_stream as stream
 from stocknet.sources import tables as table_io
 from stocknet.sources.tables import PlanningTables, scan_snapshot
 
@@ -292,3 +293,185 @@ def scan_table_slice(spark: SparkSession, root: str) -> DataFrame:
 def scan_table_slice_of(order_items: DataFrame) -> DataFrame:
     return table_io.scan_table_slice(order_items, ["customer_order_number", "delivery_plant"],
                             F.col("delivery_plant") == "4100", skip=100, limit=1000)
+
+
+# --- parsing and decoding ---------------------------------------------------------
+
+def parse_dayfirst_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Day-first date text of every open-order row as a date."""
+    return audits.parse_dayfirst_dates(PlanningTables(spark, root).open_orders)
+
+
+def parse_locale_quantities(spark: SparkSession, root: str) -> DataFrame:
+    """Locale quantity text of every open-order row as an exact decimal."""
+    return audits.parse_locale_quantities(PlanningTables(spark, root).open_orders)
+
+
+def pad_order_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Stock order keys normalised to the order table's widths."""
+    return (supply.normalise_stock_keys(PlanningTables(spark, root).stock)
+            .select("src_row", "customer_order_number", "customer_order_position"))
+
+
+def decode_records(spark: SparkSession, root: str) -> DataFrame:
+    """Raw remote records decoded into order item fields."""
+    return records.decode_records(PlanningTables(spark, root).raw_records)
+
+
+# --- data quality -----------------------------------------------------------------
+
+def duplicate_order_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Order items repeated within one daily export."""
+    return audits.duplicate_order_rows(PlanningTables(spark, root).open_orders)
+
+
+def order_item_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Order items loaded more than once from the remote item table."""
+    return audits.order_item_conflicts(PlanningTables(spark, root).order_items)
+
+
+def safety_stock_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated (department, material, plant) rows of the safety master."""
+    return audits.safety_stock_conflicts(PlanningTables(spark, root).safety_stock)
+
+
+def kanban_key_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Kanban rows whose material key would miss the safety master."""
+    t = PlanningTables(spark, root)
+    return audits.kanban_key_mismatch(t.kanban, t.safety_stock)
+
+
+def controller_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per planner code and whether site map and line rules know it."""
+    t = PlanningTables(spark, root)
+    return audits.controller_coverage(t.open_orders, t.site_map, t.line_rules)
+
+
+def late_export_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Open-order rows exported after their snapshot day."""
+    return audits.late_export_rows(PlanningTables(spark, root).open_orders)
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily data-quality counts of the open-order export."""
+    t = PlanningTables(spark, root)
+    return audits.data_quality_report(t.open_orders, t.site_map)
+
+
+def quarantine_bad_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The day's failing order rows with their reasons, written and read back."""
+    t, as_of = _ctx(spark, root)
+    path = f"{fresh_folder(spark, 'quarantine')}/quarantine"
+    bad = audits.quarantine_bad_orders(scan_snapshot(t.open_orders, as_of), t.order_items, t.site_map)
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def transit_link_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The day's transit rows whose bound flag and link disagree or that cannot count."""
+    t, as_of = _ctx(spark, root)
+    return audits.transit_link_audit(scan_snapshot(t.transit, as_of), t.po_links)
+
+
+def requirement_class_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Order items whose indicator differs between item and requirement tables."""
+    t = PlanningTables(spark, root)
+    return audits.requirement_class_mismatch(t.order_items, t.requirements)
+
+
+# --- reports ----------------------------------------------------------------------
+
+def receiver_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Open demand per receiving customer with its share."""
+    t, as_of = _ctx(spark, root)
+    return reports.receiver_demand(_prepared(t, as_of))
+
+
+def plant_supply_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Line demand against free stock and free transit per department, material and plant."""
+    t, as_of = _ctx(spark, root)
+    inputs = daily_run.netting_inputs(t, as_of)
+    return reports.plant_supply_balance(inputs.line_orders, inputs.stock, inputs.transit)
+
+
+def multi_line_materials(spark: SparkSession, root: str) -> DataFrame:
+    """Materials whose demand falls into two or more lines."""
+    t, as_of = _ctx(spark, root)
+    return reports.multi_line_materials(lines.filter_line_orders(_prepared(t, as_of), t.line_rules))
+
+
+def orphan_supply(spark: SparkSession, root: str) -> DataFrame:
+    """Bound stock and transit that no special position picks up."""
+    t, as_of = _ctx(spark, root)
+    inputs = daily_run.netting_inputs(t, as_of)
+    positions = netting.net_positions(inputs.line_orders, inputs.safety, inputs.transit, inputs.stock,
+                                      inputs.line_rules, as_of, HORIZONS)
+    return reports.orphan_supply(positions, inputs.stock, inputs.transit)
+
+
+def top_shortage_materials(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest shortages without safety stock of each line."""
+    t, as_of = _ctx(spark, root)
+    return reports.top_shortage_materials(daily_run.positions_for(t, as_of, HORIZONS))
+
+
+def overdue_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Prepared orders whose dispatch date has passed."""
+    t, as_of = _ctx(spark, root)
+    return reports.overdue_orders(_prepared(t, as_of), as_of)
+
+
+def dispatch_load_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity each production site must dispatch per day."""
+    t, as_of = _ctx(spark, root)
+    return reports.dispatch_load_by_day(_prepared(t, as_of))
+
+
+def position_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changes of the netted positions between the previous run and the run date."""
+    t, as_of = _ctx(spark, root)
+    old = daily_run.positions_for(t, PREVIOUS_RUN, HORIZONS)
+    new = daily_run.positions_for(t, as_of, HORIZONS)
+    return reports.position_changes(old, new)
+
+
+def kpis_by_horizon(spark: SparkSession, root: str) -> DataFrame:
+    """Shortage KPI without safety stock for horizons of 1 to 15 working days."""
+    t, as_of = _ctx(spark, root)
+    horizons = tuple(range(1, 16))
+    return reports.kpis_by_horizon(daily_run.positions_for(t, as_of, horizons), as_of, horizons)
+
+
+def kpi_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day change of each line's KPIs over the rebuilt history."""
+    return reports.kpi_trend(kpi_history_backfill(spark, root))
+
+
+def approx_distinct_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct orders per snapshot and material."""
+    return reports.approx_distinct_orders(PlanningTables(spark, root).open_orders)
+
+
+def approx_lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median and 90th percentile of days until dispatch per site."""
+    t, as_of = _ctx(spark, root)
+    return reports.approx_lead_time_quantiles(_prepared(t, as_of), as_of)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Trend forecast of each material's open demand for the next three weekdays."""
+    daily = stream.running_demand(PlanningTables(spark, root).open_orders)
+    return reports.demand_forecast(daily, steps=3)
+
+
+# --- order book history -------------------------------------------------------------
+
+def order_book_changes(spark: SparkSession, root: str) -> DataFrame:
+    """New, closed and re-quantified order items between consecutive snapshots."""
+    return order_book.order_book_changes(PlanningTables(spark, root).open_orders)
+
+
+def merge_order_book(spark: SparkSession, root: str) -> DataFrame:
+    """The current order book after applying every snapshot in date order."""
+    path = f"{fresh_folder(spark, 'order-book')}/book"
+    return order_book.merge_order_book(spark, PlanningTables(spark, root).open_orders, path)
