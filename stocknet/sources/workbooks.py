@@ -13,10 +13,12 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -27,6 +29,11 @@ _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 EXPORT_SHEET = "Exported data"
 _BATCH = 5000
 
+# The decoder runs on executors; shipping this module with the task (it needs
+# only the standard library and pandas) means executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _sheet_member(book: zipfile.ZipFile, sheet_name: str) -> str | None:
     workbook = ET.fromstring(book.read("xl/workbook.xml"))
