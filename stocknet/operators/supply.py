@@ -46,14 +46,14 @@ def add_kanban_safety(safety_stock: DataFrame, kanban: DataFrame, line_rules: Da
 
     A missing kanban row or NULL product adds 0; a NULL safety stock stays NULL.
     """
-    plants = broadcast_if_small(kanban_lines(line_rules).select("department", "kanban_plant").distinct())
-    rows = safety_stock.join(plants.select("department").distinct(), "department", "left_semi")
-    at_plant = rows.join(plants, (rows["department"] == plants["department"])
-                         & (rows["plant"] == plants["kanban_plant"]), "left")
-    with_kanban = (at_plant.select(rows["src_row"], rows["mat_number"], rows["plant"],
-                                   rows["safety_stock"], plants["kanban_plant"])
-                   .join(first_kanban(kanban), "mat_number", "left"))
-    added = F.when(F.col("kanban_plant").isNotNull(), F.coalesce(F.col("kanban_quantity"), F.lit(0)))
+    plants = kanban_lines(line_rules).select(F.col("department").alias("_dept"),
+                                             F.col("kanban_plant").alias("_kanban_plant")).distinct()
+    departments = plants.select(F.col("_dept").alias("department")).distinct()
+    rows = safety_stock.join(broadcast_if_small(departments), "department", "left_semi")
+    at_plant = rows.join(broadcast_if_small(plants), (F.col("department") == F.col("_dept"))
+                         & (F.col("plant") == F.col("_kanban_plant")), "left")
+    with_kanban = at_plant.join(first_kanban(kanban), "mat_number", "left")
+    added = F.when(F.col("_kanban_plant").isNotNull(), F.coalesce(F.col("kanban_quantity"), F.lit(0)))
     safety = to_quantity("safety_stock")
     return with_kanban.select(
         "src_row", "mat_number", "plant", safety.alias("safety_stock"),

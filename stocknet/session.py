@@ -52,13 +52,20 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after checking the table holds at most ``limit`` rows.
 
     Rule tables (sites, routes, lines) are small by nature, but nothing stops
     a caller from passing a large one; beyond the limit the join is left to
-    the optimizer and adaptive execution.
+    the optimizer and adaptive execution. The check is one small job, and its
+    answer is remembered per logical plan for the life of the process.
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), limit)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(limit + 1).count() <= limit
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
