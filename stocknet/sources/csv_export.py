@@ -31,7 +31,8 @@ def read_order_export(spark: SparkSession, path: str,
 
     ``rows`` has ``src_file``, ``src_row`` (1 = first data line of its file)
     and ``columns`` as text. ``rejects`` has ``src_file``, ``src_row`` and the
-    raw ``record`` of lines whose field count differs from the header's.
+    raw ``record`` of lines whose field count differs from the header's,
+    followed by the fields as far as they could be read.
     """
     header = _reader(spark).csv(path).columns
     missing = [c for c in columns if c not in header]
@@ -47,5 +48,6 @@ def read_order_export(spark: SparkSession, path: str,
     numbered = (raw.join(starts, "src_file")
                 .withColumn("src_row", F.col("_id") - F.col("_first") + 1))
     rows = numbered.where(F.col(_BAD).isNull()).select("src_file", "src_row", *columns)
-    rejects = numbered.where(F.col(_BAD).isNotNull()).select("src_file", "src_row", F.col(_BAD).alias("record"))
+    rejects = numbered.where(F.col(_BAD).isNotNull()).select("src_file", "src_row", F.col(_BAD).alias("record"),
+                                                              *columns)
     return rows, rejects
