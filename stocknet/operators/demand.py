@@ -73,7 +73,11 @@ def prepare_orders(orders: DataFrame, order_items: DataFrame, site_map: DataFram
     :class:`UnroutableOrdersError` is raised if any kept row cannot be
     back-scheduled, so nothing downstream is ever written from a bad run.
     """
-    resolved = resolved_orders(orders, order_items, site_map)
+    return schedule_resolved(resolved_orders(orders, order_items, site_map), route_legs, validate)
+
+
+def schedule_resolved(resolved: DataFrame, route_legs: DataFrame, validate: bool = True) -> DataFrame:
+    """Back-schedule already resolved orders (see :func:`resolved_orders`), checking routes first."""
     if validate:
         bad = unroutable_orders(resolved, route_legs)
         if not bad.isEmpty():

@@ -11,17 +11,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from stocknet.operators.demand import prepare_orders
+from stocknet.operators.demand import resolved_orders, schedule_resolved
 from stocknet.operators.lines import filter_line_orders
 from stocknet.operators.netting import DEFAULT_HORIZONS, line_kpis, net_positions
 from stocknet.operators.supply import prepare_safety_stock, prepare_stock, prepare_transit
 from stocknet.sources.sinks import (append_kpi_history, read_history, read_if_exists,
                                     read_positions, write_positions)
 from stocknet.sources.tables import PlanningTables, scan_snapshot
-from pyspark.sql.types import DateType, StructField, StructType
 
 
 @dataclass(frozen=True)
@@ -46,11 +47,16 @@ def select_lines(line_rules: DataFrame, departments: list[str] | None = None,
 
 
 def netting_inputs(tables: PlanningTables, as_of: date, line_rules: DataFrame | None = None,
-                   validate: bool = True) -> NettingInputs:
-    """Prepared demand and supply of one snapshot for the given lines."""
+                   validate: bool = True, resolved: DataFrame | None = None) -> NettingInputs:
+    """Prepared demand and supply of one snapshot for the given lines.
+
+    ``resolved`` may carry the snapshot's orders already resolved (and
+    persisted by the caller), so the route check and the netting share them.
+    """
     rules = tables.line_rules if line_rules is None else line_rules
-    prepared = prepare_orders(scan_snapshot(tables.open_orders, as_of), tables.order_items,
-                              tables.site_map, tables.route_legs, validate=validate)
+    if resolved is None:
+        resolved = resolved_orders(scan_snapshot(tables.open_orders, as_of), tables.order_items, tables.site_map)
+    prepared = schedule_resolved(resolved, tables.route_legs, validate=validate)
     departments = rules.select("department").distinct()
     return NettingInputs(
         line_orders=filter_line_orders(prepared, rules),
@@ -62,8 +68,9 @@ def netting_inputs(tables: PlanningTables, as_of: date, line_rules: DataFrame |
 
 
 def positions_for(tables: PlanningTables, as_of: date, horizons=DEFAULT_HORIZONS,
-                  line_rules: DataFrame | None = None, validate: bool = True) -> DataFrame:
-    inputs = netting_inputs(tables, as_of, line_rules, validate)
+                  line_rules: DataFrame | None = None, validate: bool = True,
+                  resolved: DataFrame | None = None) -> DataFrame:
+    inputs = netting_inputs(tables, as_of, line_rules, validate, resolved)
     return net_positions(inputs.line_orders, inputs.safety, inputs.transit, inputs.stock,
                          inputs.line_rules, as_of, horizons)
 
@@ -82,8 +89,16 @@ def run_departments(tables: PlanningTables, as_of: date, positions_path: str, hi
     run_lines = [r["line"] for r in rules.select("line").collect()]
     if not run_lines:
         return read_history(spark, history_path, horizons).limit(0)
-    positions = positions_for(tables, as_of, horizons, rules, validate=True)
-    write_positions(positions, positions_path)
+    # The snapshot's resolved orders feed both the route check and the netting;
+    # keep them for the length of the run only. A lost executor's share is
+    # recomputed from lineage.
+    resolved = resolved_orders(scan_snapshot(tables.open_orders, as_of), tables.order_items,
+                               tables.site_map).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        positions = positions_for(tables, as_of, horizons, rules, validate=True, resolved=resolved)
+        write_positions(positions, positions_path)
+    finally:
+        resolved.unpersist()
     written = read_positions(spark, positions_path, horizons).where(F.col("line").isin(run_lines))
     kpis = line_kpis(written, rules, as_of, horizons)
     append_kpi_history(kpis, history_path, horizons)

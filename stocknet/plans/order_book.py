@@ -15,6 +15,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from stocknet.functions.parsing import QUANTITY_TYPE, parse_locale_quantity
 from stocknet.functions.rules import sum_quantity
 from stocknet.operators.cleaning import ORDER_ITEM_KEY
+from stocknet.session import broadcast_if_small
 from stocknet.sources.sinks import read_if_exists
 
 BOOK_SCHEMA = StructType([
@@ -39,7 +40,7 @@ def snapshot_successors(open_orders: DataFrame) -> DataFrame:
 def order_book_changes(open_orders: DataFrame) -> DataFrame:
     """New, closed and re-quantified items of each snapshot against the previous one."""
     q = item_quantities(open_orders)
-    nxt = F.broadcast(snapshot_successors(open_orders))
+    nxt = broadcast_if_small(snapshot_successors(open_orders))
     first_date = open_orders.agg(F.min("snapshot_date")).scalar()
     new = q.where(F.col("snapshot_date") > first_date).select(
         F.col("snapshot_date").alias("_d"), *ORDER_ITEM_KEY, F.col("quantity").alias("new_quantity"))
