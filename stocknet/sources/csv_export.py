@@ -7,6 +7,7 @@ fields are set aside with their line number instead of being half-read.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -25,16 +26,18 @@ def _reader(spark: SparkSession):
                               columnNameOfCorruptRecord=_BAD)
 
 
-def read_order_export(spark: SparkSession, path: str,
-                      columns: list[str] = ORDER_EXPORT_COLUMNS) -> tuple[DataFrame, DataFrame]:
+def read_order_export(spark: SparkSession, path: str, columns: list[str] = ORDER_EXPORT_COLUMNS,
+                      header_names: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Read the export(s) at ``path``; returns ``(rows, rejects)``.
 
     ``rows`` has ``src_file``, ``src_row`` (1 = first data line of its file)
-    and ``columns`` as text. ``rejects`` has ``src_file``, ``src_row`` and the
+    and ``columns`` as text. ``header_names`` maps localised headers to column
+    names (for example ``EXPORT_HEADERS["open_orders"]``); other headers must
+    already be column names. ``rejects`` has ``src_file``, ``src_row`` and the
     raw ``record`` of lines whose field count differs from the header's,
     followed by the fields as far as they could be read.
     """
-    header = _reader(spark).csv(path).columns
+    header = [(header_names or {}).get(h, h) for h in _reader(spark).csv(path).columns]
     missing = [c for c in columns if c not in header]
     if missing:
         raise ValueError(f"export header lacks columns {missing}")
@@ -45,8 +48,12 @@ def read_order_export(spark: SparkSession, path: str,
     # Ids are consecutive within a file (one task reads a whole file), so the
     # line number is the id minus the file's first id, plus one.
     starts = raw.groupBy("src_file").agg(F.min("_id").alias("_first"))
+    # Rows and rejects come from one parse, kept for the caller's session; Spark
+    # does not allow a query that reads only the malformed-record column of a
+    # raw file, which a count of the rejects alone would be.
     numbered = (raw.join(starts, "src_file")
-                .withColumn("src_row", F.col("_id") - F.col("_first") + 1))
+                .withColumn("src_row", F.col("_id") - F.col("_first") + 1)
+                .persist(StorageLevel.MEMORY_AND_DISK))
     rows = numbered.where(F.col(_BAD).isNull()).select("src_file", "src_row", *columns)
     rejects = numbered.where(F.col(_BAD).isNotNull()).select("src_file", "src_row", F.col(_BAD).alias("record"),
                                                               *columns)

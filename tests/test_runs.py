@@ -98,3 +98,24 @@ def test_stream_restart_counts_each_row_once(spark, tmp_path):
     cols = ["snapshot_date", "mat_number", "orders_quantity", "n_rows"]
     assert_same_rows([r.asDict() for r in got.collect()],
                      [r.asDict() for r in order_stream.running_demand(orders).collect()], cols)
+
+
+def test_localised_headers_are_conformed(spark, tmp_path):
+    from stocknet.sources.headers import EXPORT_HEADERS, conform_schema
+
+    # Made-up export with localised headers, one of them containing dots.
+    text = ("WADAT;Materiał;Nazwa;Dokument sprzedaży;Pozycja;Kontroler MRP;Ilość zlecenia;Odbiorca materiałów\n"
+            "05.01.2024;0100001;R4 alpha;0000000001;000010;L1K;1.200,5;0700000001\n")
+    folder = tmp_path / "export"
+    folder.mkdir()
+    (folder / "orders.csv").write_text(text, encoding="utf-8")
+    rows, rejects = read_order_export(spark, str(folder), header_names=EXPORT_HEADERS["open_orders"])
+    (row,) = rows.collect()
+    assert (row["mat_number"], row["dispatch_date_original"], row["receiver"]) == ("0100001", "05.01.2024",
+                                                                                    "0700000001")
+    assert rejects.count() == 0
+    kanban = spark.createDataFrame([(1, " 0100001", "2", "x10", "name")],
+                                   ["src_row", "NrMat.", "L.poj.aktiv", "Zawart pojemn", "Krótki tekst mater.:"])
+    (k,) = conform_schema(kanban, "kanban", keep=["src_row"]).collect()
+    assert (k["src_row"], k["mat_number"], k["num_of_containers"], k["container_capacity"]) == \
+        (1, " 0100001", 2.0, None)
