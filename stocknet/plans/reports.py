@@ -2,8 +2,8 @@
 
 Top-k lists use ``row_number() <= k`` over a per-line window, which Spark
 turns into a per-partition group limit before the shuffle, so only k rows
-per line and task travel. Approximate counts and quantiles use Spark's
-mergeable sketches (HyperLogLog++ and the Greenwald-Khanna summary), which
+per line and task travel. Approximate counts and quantiles use mergeable
+sketches (the DataSketches HLL sketch and Spark's quantile summary), which
 combine map-side.
 """
 
@@ -151,12 +151,19 @@ def kpi_trend(history: DataFrame) -> DataFrame:
         (F.col("orders_level_gr_c") - F.lag("orders_level_gr_c").over(w)).alias("delta_gr_c"))
 
 
-def approx_distinct_orders(open_orders: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct orders per (snapshot, material) with a HyperLogLog++ sketch."""
+def approx_distinct_orders(open_orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct orders per (snapshot, material) with a mergeable HLL sketch.
+
+    The DataSketches HLL sketch counts small groups exactly (it keeps a list of
+    hash coupons until the group grows) and switches to a dense sketch with
+    about 0.8% standard error (``lg_config_k`` 14) for large ones, so small
+    materials are not thrown off by register collisions and hot materials
+    cost a fixed-size sketch per task.
+    """
+    sketch = F.hll_sketch_agg("customer_order_number", lg_config_k)
     return (open_orders.where(F.col("mat_number").isNotNull())
             .groupBy("snapshot_date", "mat_number")
-            .agg(F.approx_count_distinct("customer_order_number", relative_sd).cast("double")
-                 .alias("n_orders_estimate")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("n_orders_estimate")))
 
 
 def approx_lead_time_quantiles(prepared: DataFrame, as_of: date, accuracy: int = 10_000) -> DataFrame:
