@@ -25,8 +25,9 @@ def run_date(spark: SparkSession, default: date) -> date:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the session has none (a local run) is a private folder created
-    and registered, so lineage can still be cut with ``checkpoint()``.
+    Only a local session without one gets a private folder, created and
+    registered here; on a cluster a missing setting is an error, because a
+    machine-local folder is not visible to other executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -34,6 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir (or stocknet.output.dir) to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="stocknet-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
