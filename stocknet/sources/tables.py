@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,15 +21,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class PlanningTables:
-    """Lazy handles on the tables of one data set; nothing is read until an action."""
+    """Lazy handles on the tables of one data set; nothing is read until an action.
+
+    Each table's DataFrame is created once per instance, so its files are
+    listed once however many steps of a run use it.
+    """
 
     spark: SparkSession
     root: str
+    _frames: dict = field(default_factory=dict, compare=False, repr=False)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLE_NAMES:
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.root, name)
+        return self._frames[name]
 
 
 def scan_snapshot(df: DataFrame, as_of: date) -> DataFrame:
