@@ -31,6 +31,7 @@ DUE_LIMIT = date(2026, 3, 23)
 INSPECTED_MATERIAL = "3000000000"
 EXAMPLE_DEPARTMENT = "weld"
 PREVIOUS_RUN = date(2026, 3, 6)
+SLICE_PLANT = "4100"
 
 
 def _ctx(spark: SparkSession, root: str) -> tuple[PlanningTables, date]:
@@ -287,12 +288,9 @@ def scan_snapshot_stock(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_table_slice(spark: SparkSession, root: str) -> DataFrame:
     """Order numbers and plants of items at plant 4100, rows 101 to 1100 in load order."""
-    return scan_table_slice_of(PlanningTables(spark, root).order_items)
-
-
-def scan_table_slice_of(order_items: DataFrame) -> DataFrame:
-    return table_io.scan_table_slice(order_items, ["customer_order_number", "delivery_plant"],
-                            F.col("delivery_plant") == "4100", skip=100, limit=1000)
+    return table_io.scan_table_slice(PlanningTables(spark, root).order_items,
+                                     ["customer_order_number", "delivery_plant"],
+                                     F.col("delivery_plant") == SLICE_PLANT, skip=100, limit=1000)
 
 
 # --- parsing and decoding ---------------------------------------------------------

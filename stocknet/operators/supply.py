@@ -7,8 +7,6 @@ one-to-one on small, already-reduced tables.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +15,6 @@ from stocknet.functions.rules import is_bound_indicator
 from stocknet.operators.cleaning import distinct_po_links, first_non_null, keep_first
 from stocknet.operators.lines import department_locations, filter_safety_rows
 from stocknet.session import broadcast_if_small
-from stocknet.sources.tables import scan_snapshot
 
 PO_KEY = ["purchase_order_number", "purchase_order_position"]
 # Widths of the order number and order position keys in the order tables.
@@ -183,7 +180,3 @@ def inspect_material_transit(transit_snapshot: DataFrame, po_links: DataFrame, m
     return first.select(F.row_number().over(Window.orderBy(*ordering)).alias("rank"),
                         "src_row", "plant", "transit_quantity", "special_stock_indicator",
                         "purchase_order_number", "customer_order_number", "customer_order_position")
-
-
-def snapshot_inputs(transit: DataFrame, stock: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:
-    return scan_snapshot(transit, as_of), scan_snapshot(stock, as_of)
