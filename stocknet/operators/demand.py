@@ -34,12 +34,14 @@ def enrich_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Add delivery plant and indicator from the first loaded copy of each order item.
 
     A left join: rows without an item keep NULLs. The item table is first
-    reduced to the order numbers present, which also lets Spark build a
-    runtime filter for the scan.
+    reduced to the order numbers present. The orders are hash-partitioned by
+    order item here, once: this join, the per-item demand sums and the joins
+    to order-bound supply downstream all reuse that partitioning, whether the
+    item table ends up shuffled or broadcast.
     """
     items = dedupe_keep_first(order_items.join(
         orders.select("customer_order_number").distinct(), "customer_order_number", "left_semi"))
-    return orders.join(items.drop("src_row"), ORDER_ITEM_KEY, "left")
+    return orders.repartition(*ORDER_ITEM_KEY).join(items.drop("src_row"), ORDER_ITEM_KEY, "left")
 
 
 def with_production_site(orders: DataFrame, site_map: DataFrame) -> DataFrame:

@@ -34,8 +34,7 @@ from stocknet.session import broadcast_if_small
 
 DEFAULT_HORIZONS = (3, 5, 10)
 POSITION_KEY = ["line", "mat_number", "delivery_plant", "customer_order_number", "customer_order_position"]
-# Key of supply bound to one order item; bound stock counts at any plant.
-SUPPLY_ITEM_KEY = ["department", "mat_number", "customer_order_number", "customer_order_position"]
+ORDER_ITEM = ["customer_order_number", "customer_order_position"]
 
 
 def position_columns(horizons=DEFAULT_HORIZONS) -> list[str]:
@@ -61,34 +60,41 @@ def net_positions(line_orders: DataFrame, safety: DataFrame, transit: DataFrame,
     demand_cols = ["orders_quantity"] + [f"orders_quantity_{h}_days" for h in horizons]
     lines = broadcast_if_small(line_rules.select("line", "department"))
 
-    # Partition the line orders once by order item (department, material, order,
-    # position): the per-item aggregation and both joins to bound supply below
-    # then reuse this partitioning instead of shuffling the items three times.
+    # Everything per order item is keyed by (order, position) alone: the orders
+    # arrive hash-partitioned by it from their join with the item table, so the
+    # per-item aggregation and both joins to bound supply add no shuffle of the
+    # order book. Bound supply is collapsed per order item into small maps
+    # keyed by department, material and (for transit) plant.
     tagged = line_orders if "department" in line_orders.columns else line_orders.join(lines, "line", "inner")
-    by_item = (tagged
-               .withColumn("_special", F.col("special_stock_indicator") != GENERAL_CLASS)
-               .repartition(*SUPPLY_ITEM_KEY))
-    items = horizon_demand(by_item, as_of, horizons, keys=("department", "line", "_special"))
+    items = horizon_demand(tagged.withColumn("_special", F.col("special_stock_indicator") != GENERAL_CLASS),
+                           as_of, horizons, keys=("department", "line", "_special"))
+
+    def key(*cols):
+        return F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
 
-    # Bound transit per item as a plant -> quantity map (a handful of plants per
-    # item), so it joins on the same four keys as bound stock.
     bound_transit = (transit.where(F.col("customer_order_number").isNotNull())
-                     .groupBy(*SUPPLY_ITEM_KEY)
-                     .agg(F.map_from_entries(F.collect_list(F.struct("plant", "transit_quantity")))
-                          .alias("_transit_by_plant")))
+                     .groupBy(*ORDER_ITEM)
+                     .agg(F.map_from_entries(F.collect_list(F.struct(key("department", "mat_number", "plant"),
+                                                                     "transit_quantity")))
+                          .alias("_transit_by_key")))
+    bound_stock = (stock.where(F.col("customer_order_number").isNotNull())
+                   .groupBy(*ORDER_ITEM)
+                   .agg(F.map_from_entries(F.collect_list(F.struct(key("department", "mat_number"),
+                                                                   "stock_quantity")))
+                        .alias("_stock_by_key")))
     free_transit = (transit.where(F.col("customer_order_number").isNull())
                     .select("department", "mat_number", F.col("plant").alias("delivery_plant"),
                             F.col("transit_quantity").alias("_free_transit")))
-    bound_stock = (stock.where(F.col("customer_order_number").isNotNull())
-                   .select(*SUPPLY_ITEM_KEY, F.col("stock_quantity").alias("_item_stock")))
     free_stock = (stock.where(F.col("customer_order_number").isNull())
                   .select("department", "mat_number", "delivery_plant",
                           F.col("stock_quantity").alias("_free_stock")))
 
-    items = (items.join(bound_transit, SUPPLY_ITEM_KEY, "left")
-             .join(bound_stock, SUPPLY_ITEM_KEY, "left")
-             .withColumn("_item_transit", F.try_element_at("_transit_by_plant", F.col("delivery_plant")))
-             .drop("_transit_by_plant"))
+    items = (items.join(bound_transit, ORDER_ITEM, "left")
+             .join(bound_stock, ORDER_ITEM, "left")
+             .withColumn("_item_transit", F.try_element_at(
+                 "_transit_by_key", key("department", "mat_number", "delivery_plant")))
+             .withColumn("_item_stock", F.try_element_at("_stock_by_key", key("department", "mat_number")))
+             .drop("_transit_by_key", "_stock_by_key"))
 
     # General pools: demand and own bound transit summed per (line, material, plant).
     pools = (items.where(~F.col("_special"))
