@@ -245,7 +245,7 @@ def write_positions(spark: SparkSession, root: str) -> DataFrame:
     """Positions of every line written partitioned by department and line, read back."""
     t, as_of = _ctx(spark, root)
     path = f"{fresh_folder(spark, 'positions')}/positions"
-    sinks.write_positions(daily_run.positions_for(t, as_of, HORIZONS), path)
+    sinks.write_positions(daily_run.positions_for(t, as_of, HORIZONS), path, t.line_rules)
     return sinks.read_positions(spark, path, HORIZONS).select(
         "department", "line", "mat_number", "delivery_plant", "customer_order_number",
         "customer_order_position", "orders_quantity", "to_be_produced_all", "to_be_produced_gr_c")

@@ -96,7 +96,7 @@ def run_departments(tables: PlanningTables, as_of: date, positions_path: str, hi
                                tables.site_map).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         positions = positions_for(tables, as_of, horizons, rules, validate=True, resolved=resolved)
-        write_positions(positions, positions_path)
+        write_positions(positions, positions_path, rules.select("department", "line"))
     finally:
         resolved.unpersist()
     written = read_positions(spark, positions_path, horizons).where(F.col("line").isin(run_lines))

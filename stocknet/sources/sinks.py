@@ -12,17 +12,22 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from stocknet.functions.parsing import QUANTITY_TYPE
 from stocknet.operators.netting import DEFAULT_HORIZONS, kpi_columns, position_columns
 
 
+# Written with one row per line of a run, so a line left without positions
+# still has its partition replaced; never returned by ``read_positions``.
+LINE_MARKER = "line_marker"
+
+
 def positions_schema(horizons=DEFAULT_HORIZONS) -> StructType:
     text = {"department", "line", "mat_number", "delivery_plant", "customer_order_number",
             "customer_order_position"}
     return StructType([StructField(c, StringType() if c in text else QUANTITY_TYPE)
-                       for c in position_columns(horizons)])
+                       for c in position_columns(horizons)] + [StructField(LINE_MARKER, BooleanType())])
 
 
 def history_schema(horizons=DEFAULT_HORIZONS) -> StructType:
@@ -47,17 +52,28 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFr
         raise
 
 
-def write_positions(positions: DataFrame, path: str) -> None:
-    """Write netted positions partitioned by department and line, replacing only
-    the partitions of the lines present in ``positions``."""
-    _dynamic_overwrite(positions, path, ["department", "line"])
+def write_positions(positions: DataFrame, path: str, run_lines: DataFrame | None = None) -> None:
+    """Write netted positions partitioned by department and line.
+
+    The partitions of the run's lines are replaced and all others are left
+    alone. ``run_lines`` (department, line) names the lines of the run; each
+    gets a marker row, so a line that ends with no positions still has its
+    previous positions replaced. Without it, the lines present in
+    ``positions`` are the run.
+    """
+    rows = positions.withColumn(LINE_MARKER, F.lit(False))
+    if run_lines is not None:
+        markers = run_lines.select("department", "line").distinct().withColumn(LINE_MARKER, F.lit(True))
+        rows = rows.unionByName(markers, allowMissingColumns=True)
+    _dynamic_overwrite(rows, path, ["department", "line"])
 
 
 def read_positions(spark: SparkSession, path: str, horizons=DEFAULT_HORIZONS) -> DataFrame:
-    df = read_if_exists(spark, path, positions_schema(horizons))
+    schema = positions_schema(horizons)
+    df = read_if_exists(spark, path, schema)
     if df is None:
-        return spark.createDataFrame([], positions_schema(horizons))
-    return df.select(*position_columns(horizons))
+        df = spark.createDataFrame([], schema)
+    return df.where(~F.coalesce(F.col(LINE_MARKER), F.lit(False))).select(*position_columns(horizons))
 
 
 def align_to_history(kpis: DataFrame, schema: StructType) -> DataFrame:

@@ -119,3 +119,17 @@ def test_localised_headers_are_conformed(spark, tmp_path):
     (k,) = conform_schema(kanban, "kanban", keep=["src_row"]).collect()
     assert (k["src_row"], k["mat_number"], k["num_of_containers"], k["container_capacity"]) == \
         (1, " 0100001", 2.0, None)
+
+
+def test_line_left_without_positions_loses_its_old_ones(spark, tmp_path):
+    pos = str(tmp_path / "positions")
+    day2 = date(2024, 1, 9)
+    # Line L has demand on the first day only.
+    root = fx.write_tables(spark, str(tmp_path / "in"),
+                           open_orders=[fx.order(1, "100001", "10", "05.01.2024")],
+                           order_items=[fx.item(1, "2101")])
+    t = PlanningTables(spark, root)
+    daily_run.run_departments(t, fx.AS_OF, pos, str(tmp_path / "history"))
+    assert len(sinks.read_positions(spark, pos).collect()) == 1
+    daily_run.run_departments(t, day2, pos, str(tmp_path / "history"))
+    assert sinks.read_positions(spark, pos).collect() == []
