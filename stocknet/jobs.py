@@ -126,6 +126,12 @@ def assign_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.assign_lines(t.open_orders, t.line_rules)
 
 
+def line_rule_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows of every snapshot that two or more lines of one department claim."""
+    t = PlanningTables(spark, root)
+    return lines.line_rule_overlap(t.open_orders, t.line_rules)
+
+
 def filter_safety_rows(spark: SparkSession, root: str) -> DataFrame:
     """Safety master rows of every line, without dummy materials."""
     t = PlanningTables(spark, root)

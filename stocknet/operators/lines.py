@@ -68,3 +68,16 @@ def department_locations(line_rules: DataFrame) -> DataFrame:
     """Finished-goods storage locations per department, from its lines' rules."""
     return (line_rules.select("department", F.explode("storage_locations").alias("storage_location"))
                       .distinct())
+
+
+def line_rule_overlap(open_orders: DataFrame, line_rules: DataFrame) -> DataFrame:
+    """Order rows claimed by two or more lines of the same department.
+
+    Such rows are netted in each of those lines, so their supply is counted
+    once per line; the list shows where line rules overlap. The line list per
+    row is bounded by the number of lines of a department.
+    """
+    return (assign_lines(open_orders, line_rules)
+            .groupBy("src_row", "snapshot_date", "department")
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.sort_array(F.collect_list("line")).alias("lines"))
+            .where(F.col("n_lines") >= 2))
