@@ -19,7 +19,6 @@ from stocknet.operators import cleaning, demand, lines, netting, schedule, suppl
 from stocknet.plans import audits, daily_run, order_book, reports
 from stocknet.session import fresh_folder, run_date
 from stocknet.sources import records, sinks
-from stocknet.streaming import order_stream as stream
 from stocknet.sources import tables as table_io
 from stocknet.sources.tables import PlanningTables, scan_snapshot
 
@@ -30,7 +29,6 @@ EXAMPLE_LINE = "PR_1"
 DUE_LIMIT = date(2026, 3, 23)
 INSPECTED_MATERIAL = "3000000000"
 EXAMPLE_DEPARTMENT = "weld"
-PREVIOUS_RUN = date(2026, 3, 6)
 SLICE_PLANT = "4100"
 
 
@@ -276,6 +274,14 @@ def next_snapshot_date(t: PlanningTables, as_of: date) -> date:
     return row["d"]
 
 
+def previous_snapshot_date(t: PlanningTables, as_of: date) -> date:
+    """The last snapshot date of the order book before ``as_of``."""
+    row = t.open_orders.where(F.col("snapshot_date") < F.lit(as_of)).agg(F.max("snapshot_date").alias("d")).first()
+    if row is None or row["d"] is None:
+        raise ValueError(f"no snapshot before {as_of}")
+    return row["d"]
+
+
 def kpi_history_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The KPI history rebuilt for every snapshot date, oldest first."""
     t = PlanningTables(spark, root)
@@ -432,9 +438,9 @@ def dispatch_load_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def position_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Changes of the netted positions between the previous run and the run date."""
+    """Changes of the netted positions between the previous snapshot date and the run date."""
     t, as_of = _ctx(spark, root)
-    old = daily_run.positions_for(t, PREVIOUS_RUN, HORIZONS)
+    old = daily_run.positions_for(t, previous_snapshot_date(t, as_of), HORIZONS)
     new = daily_run.positions_for(t, as_of, HORIZONS)
     return reports.position_changes(old, new)
 
@@ -464,7 +470,7 @@ def approx_lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Trend forecast of each material's open demand for the next three weekdays."""
-    daily = stream.running_demand(PlanningTables(spark, root).open_orders)
+    daily = reports.daily_open_demand(PlanningTables(spark, root).open_orders)
     return reports.demand_forecast(daily, steps=3)
 
 

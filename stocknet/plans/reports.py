@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocknet.functions.calendar import nth_working_day_after
-from stocknet.functions.parsing import QUANTITY_TYPE
+from stocknet.functions.parsing import QUANTITY_TYPE, parse_locale_quantity
 from stocknet.functions.rules import sum_quantity, zero_if_null
 from stocknet.operators.netting import POSITION_KEY
 
@@ -176,6 +176,14 @@ def approx_lead_time_quantiles(prepared: DataFrame, as_of: date, accuracy: int =
                     F.col("_q")[1].cast("double").alias("p90")))
 
 
+def daily_open_demand(open_orders: DataFrame) -> DataFrame:
+    """Open demand and row count per (snapshot, material), NULL material excluded."""
+    return (open_orders.where(F.col("mat_number").isNotNull())
+            .groupBy("snapshot_date", "mat_number")
+            .agg(sum_quantity(parse_locale_quantity("orders_quantity")).alias("orders_quantity"),
+                 F.count(F.lit(1)).alias("n_rows")))
+
+
 def demand_forecast(daily_demand: DataFrame, steps: int = 3) -> DataFrame:
     """Linear-trend forecast of each material's open demand for the next ``steps`` weekdays.
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from stocknet.functions.parsing import parse_locale_quantity
 from stocknet.functions.rules import sum_quantity
 from stocknet.operators.demand import ORDER_TEXT_COLUMNS
+from stocknet.plans.reports import daily_open_demand
 
 DEDUPE_KEY = ["snapshot_date", *ORDER_TEXT_COLUMNS]
 
@@ -33,11 +34,9 @@ def order_stream(spark: SparkSession, source: str, schema: StructType, files_per
 
 
 def running_demand(orders: DataFrame) -> DataFrame:
-    """Open demand and row count per (snapshot, material), NULL material excluded."""
-    return (orders.where(F.col("mat_number").isNotNull())
-            .groupBy("snapshot_date", "mat_number")
-            .agg(sum_quantity(parse_locale_quantity("orders_quantity")).alias("orders_quantity"),
-                 F.count(F.lit(1)).alias("n_rows")))
+    """Open demand and row count per (snapshot, material) as rows arrive; the same
+    aggregate as the batch daily demand, so a drained stream equals the batch result."""
+    return daily_open_demand(orders)
 
 
 def distinct_export_lines(orders: DataFrame) -> DataFrame:
