@@ -43,3 +43,15 @@ def test_scans_do_not_grow_with_horizons(tables):
     few = plan_text(daily_run.positions_for(tables, fx.AS_OF, (3, 5, 10)))
     many = plan_text(daily_run.positions_for(tables, fx.AS_OF, tuple(range(1, 16))))
     assert few.count("Scan parquet") == many.count("Scan parquet")
+
+
+def test_scans_do_not_grow_with_lines(spark, tmp_path):
+    one = [("L", "d1", ["L1K"], ["R4"], ["0004"], False, None)]
+    many = one + [(f"L{i}", "d1", ["L1K"], [f"R4 {i}"], ["0004"], False, None) for i in range(5)] \
+        + [("K", "d2", ["L1K"], ["R4"], ["0005"], True, "2101")]
+    texts = []
+    for n, rules in enumerate((one, many)):
+        root = fx.write_tables(spark, str(tmp_path / str(n)), open_orders=[fx.order(1, "100001", "1", "05.01.2024")],
+                               order_items=[fx.item(1, "2101")], line_rules=rules)
+        texts.append(plan_text(daily_run.positions_for(PlanningTables(spark, root), fx.AS_OF)))
+    assert texts[0].count("Scan parquet") == texts[1].count("Scan parquet")
