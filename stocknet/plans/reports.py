@@ -45,6 +45,25 @@ def plant_supply_balance(line_orders: DataFrame, stock: DataFrame, transit: Data
          - zero_if_null(F.col("free_transit"))).cast(QUANTITY_TYPE).alias("net"))
 
 
+def idle_free_stock(positions: DataFrame, stock: DataFrame, transit: DataFrame) -> DataFrame:
+    """Free stock and free transit that no general position of its department nets against.
+
+    Such supply sits at a (material, plant) where no line of the department
+    has general demand or a safety row, so it lowers no shortage.
+    """
+    pools = (positions.where(F.col("customer_order_position").isNull())
+             .select("department", "mat_number", F.col("delivery_plant").alias("plant")).distinct())
+    free_stock = (stock.where(F.col("customer_order_number").isNull())
+                  .select("department", F.lit("stock").alias("source"), "mat_number",
+                          F.col("delivery_plant").alias("plant"), F.col("stock_quantity").alias("quantity")))
+    free_transit = (transit.where(F.col("customer_order_number").isNull())
+                    .select("department", F.lit("transit").alias("source"), "mat_number", "plant",
+                            F.col("transit_quantity").alias("quantity")))
+    return (free_stock.unionByName(free_transit)
+            .join(pools, ["department", "mat_number", "plant"], "left_anti")
+            .where(F.col("quantity") != 0))
+
+
 def multi_line_materials(line_orders: DataFrame) -> DataFrame:
     """Materials whose demand falls into two or more lines (the list is bounded by the line count)."""
     return (line_orders.select("mat_number", "line").distinct()

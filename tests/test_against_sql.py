@@ -33,7 +33,8 @@ def tables(request, data_dir):
 # Queries built on prepared orders, which refuse to run when an order cannot be back-scheduled.
 NEEDS_ROUTES = {"prepare_orders", "filter_line_orders", "horizon_demand", "net_positions", "department_kpis",
                 "line_kpis", "pool_general_demand", "list_due_orders", "overdue_orders", "dispatch_load_by_day",
-                "receiver_demand", "multi_line_materials", "top_shortage_materials", "orphan_supply"}
+                "receiver_demand", "multi_line_materials", "top_shortage_materials", "orphan_supply",
+                "idle_free_stock"}
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
