@@ -420,12 +420,12 @@ def orphan_supply(spark: SparkSession, root: str) -> DataFrame:
 
 
 def idle_free_stock(spark: SparkSession, root: str) -> DataFrame:
-    """Free stock and transit that no general position of its department nets against."""
+    """Free stock and transit that the netting of its department uses nowhere."""
     t, as_of = _ctx(spark, root)
     inputs = daily_run.netting_inputs(t, as_of)
     positions = netting.net_positions(inputs.line_orders, inputs.safety, inputs.transit, inputs.stock,
                                       inputs.line_rules, as_of, HORIZONS)
-    return reports.idle_free_stock(positions, inputs.stock, inputs.transit)
+    return reports.idle_free_stock(positions, inputs.safety, inputs.line_rules, inputs.stock, inputs.transit)
 
 
 def top_shortage_materials(spark: SparkSession, root: str) -> DataFrame:

@@ -45,23 +45,27 @@ def plant_supply_balance(line_orders: DataFrame, stock: DataFrame, transit: Data
          - zero_if_null(F.col("free_transit"))).cast(QUANTITY_TYPE).alias("net"))
 
 
-def idle_free_stock(positions: DataFrame, stock: DataFrame, transit: DataFrame) -> DataFrame:
-    """Free stock and free transit that no general position of its department nets against.
+def idle_free_stock(positions: DataFrame, safety: DataFrame, line_rules: DataFrame, stock: DataFrame,
+                    transit: DataFrame) -> DataFrame:
+    """Free stock and free transit that the netting of its department uses nowhere.
 
-    Such supply sits at a (material, plant) where no line of the department
-    has general demand or a safety row, so it lowers no shortage.
+    Free stock counts toward a general position at its (material, plant);
+    free transit only toward one that has a safety row. Supply without such a
+    position lowers no shortage.
     """
     pools = (positions.where(F.col("customer_order_position").isNull())
              .select("department", "mat_number", F.col("delivery_plant").alias("plant")).distinct())
+    with_safety = (safety.join(line_rules.select("line", "department"), "line")
+                   .select("department", "mat_number", "plant").distinct())
     free_stock = (stock.where(F.col("customer_order_number").isNull())
                   .select("department", F.lit("stock").alias("source"), "mat_number",
-                          F.col("delivery_plant").alias("plant"), F.col("stock_quantity").alias("quantity")))
+                          F.col("delivery_plant").alias("plant"), F.col("stock_quantity").alias("quantity"))
+                  .join(pools, ["department", "mat_number", "plant"], "left_anti"))
     free_transit = (transit.where(F.col("customer_order_number").isNull())
                     .select("department", F.lit("transit").alias("source"), "mat_number", "plant",
-                            F.col("transit_quantity").alias("quantity")))
-    return (free_stock.unionByName(free_transit)
-            .join(pools, ["department", "mat_number", "plant"], "left_anti")
-            .where(F.col("quantity") != 0))
+                            F.col("transit_quantity").alias("quantity"))
+                    .join(with_safety, ["department", "mat_number", "plant"], "left_anti"))
+    return free_stock.unionByName(free_transit).where(F.col("quantity") != 0)
 
 
 def multi_line_materials(line_orders: DataFrame) -> DataFrame:

@@ -170,3 +170,10 @@ def test_more_supply_never_raises_a_kpi(spark, tmp_path, as_of):
         assert after[k] <= before[k]
     assert after["orders_level_gr_c_3"] <= after["orders_level_gr_c_5"] <= after["orders_level_gr_c_10"] \
         <= after["orders_level_gr_c"] <= after["orders_level_all"]
+
+
+def test_idle_supply_in_the_worked_case(spark, tmp_path, as_of):
+    root = golden_tables(spark, str(tmp_path))
+    got = [(r["source"], r["mat_number"], r["plant"], r["quantity"]) for r in jobs.idle_free_stock(spark, root).collect()]
+    # Free transit at 0301 meets a pool without a safety row, so the netting ignores it.
+    assert got == [("transit", "100001", "0301", Decimal("12.000"))]
