@@ -94,3 +94,16 @@ def test_utc_date_ignores_session_zone(spark, tz):
         assert df.select(utc_date("t")).first()[0] == date(2026, 3, 3)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_table_slice_pages_in_load_order(spark):
+    from stocknet.sources.tables import scan_table_slice
+
+    rows = [(i, f"o{i}", "4100" if i % 3 else "5200") for i in range(40, 0, -1)]
+    df = spark.createDataFrame(rows, "src_row long, customer_order_number string, delivery_plant string")
+    wanted = sorted(i for i, _, p in rows if p == "4100")
+    for skip, limit in ((0, 0), (5, 0), (0, 7), (5, 7), (100, 3)):
+        got = [r["src_row"] for r in scan_table_slice(df, ["customer_order_number"], F.col("delivery_plant") == "4100",
+                                                         skip=skip, limit=limit).collect()]
+        expected = wanted[skip:skip + limit] if limit else wanted[skip:]
+        assert sorted(got) == expected, (skip, limit)
