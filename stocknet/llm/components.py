@@ -2,12 +2,35 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocknet.llm.storage import stored
 
 
+class Forest:
+    """Groups of the nodes that one task has linked; ``edges`` ties each node to its group with one edge."""
+
+    def __init__(self) -> None:
+        self.up: dict[int, int] = {}
+
+    def root(self, x: int) -> int:
+        up = self.up
+        while (y := up.get(x, x)) != x:
+            up[x] = up.get(y, y)
+            x = y
+        return x
+
+    def link(self, a: int, b: int) -> None:
+        a, b = self.root(a), self.root(b)
+        if a != b:
+            self.up[max(a, b)] = min(a, b)
+
+    def edges(self) -> pd.DataFrame:
+        return pd.DataFrame({"a": list(self.up), "b": [self.root(x) for x in self.up]}, dtype="int64")
+
+
 def _digest(links: DataFrame) -> tuple:
     row = links.agg(F.count("*"), F.bit_xor(F.xxhash64("child", "parent"))).first()
     return tuple(row)

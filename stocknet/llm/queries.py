@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocknet.llm.bpe import transcode
+from stocknet.llm.embedding_dedup import embedding_groups
 from stocknet.llm.language_id import identify_language, train_profiles
 from stocknet.llm.line_quality import quality_rules
 from stocknet.llm.mixing import mix_sources
 from stocknet.llm.simhash_dedup import simhash_groups
+from stocknet.llm.toxicity import score_toxicity, train_toxicity
 
 #: Vocabulary file below the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
@@ -75,3 +77,17 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return (quality_rules(_table(spark, root, "documents").select("doc_id", "text", "source"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     "kept", "n_recurring_words"))
+
+
+def embedding_links(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate links and group of every embedding."""
+    return embedding_groups(_table(spark, root, "embeddings").select("vec_id", "embedding"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of four of five folds; the rest is held out."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", "lang")
+    model = train_toxicity(docs, _table(spark, root, "labels").where(_fold(5) != 0))
+    return (score_toxicity(docs.select("doc_id", "text"), model)
+            .select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"),
+                    F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
 
-from stocknet.llm.components import connected_components
+from stocknet.llm.components import Forest, connected_components
 from stocknet.llm.storage import stored
 
 HASH_SEED = 42
@@ -117,32 +117,10 @@ def _pairs(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return a[once], b[once]
 
 
-class _Forest:
-    """Groups of linked nodes; ``edges`` ties each node to its group with one edge."""
-
-    def __init__(self) -> None:
-        self.up: dict[int, int] = {}
-
-    def root(self, x: int) -> int:
-        up = self.up
-        while (y := up.get(x, x)) != x:
-            up[x] = up.get(y, y)
-            x = y
-        return x
-
-    def link(self, a: int, b: int) -> None:
-        a, b = self.root(a), self.root(b)
-        if a != b:
-            self.up[max(a, b)] = min(a, b)
-
-    def edges(self) -> pd.DataFrame:
-        return pd.DataFrame({"a": list(self.up), "b": [self.root(x) for x in self.up]}, dtype="int64")
-
-
 def _finish_nodes(lot: pd.DataFrame, max_bits: int) -> pd.DataFrame:
     """Edges that connect what is linked within the node pairs of ``lot``."""
     lot = lot.assign(turned=lot["turned"].to_numpy().view(np.uint64))
-    forest = _Forest()
+    forest = Forest()
     for depth, level in lot.groupby("depth"):
         level = level.sort_values(["turn", "left", "right", "side", "turned"], kind="stable")
         values, nodes = level["turned"].to_numpy(), level["node"].to_numpy()
