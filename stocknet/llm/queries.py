@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stocknet.llm.bpe import transcode
 from stocknet.llm.embedding_dedup import embedding_groups
+from stocknet.llm.html_wrappers import extract_text
 from stocknet.llm.language_id import identify_language, train_profiles
 from stocknet.llm.line_quality import quality_rules
 from stocknet.llm.mixing import mix_sources
@@ -91,3 +92,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return (score_toxicity(docs.select("doc_id", "text"), model)
             .select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"),
                     F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    return (extract_text(_table(spark, root, "pages").select("page_id", "url", "html"))
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
