@@ -9,6 +9,8 @@ column functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,33 +43,49 @@ def line_key(host: Column, line: Column) -> Column:
     return F.xxhash64(host, F.trim(F.regexp_replace(plain, BLANKS, " ")))
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, wherever the optimizer moves the expression."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _repeat_words(words: Column) -> Column:
+    """Words inside three-word windows that occur twice or more among ``words``.
+
+    Window hashes are sorted with their positions in the low bits; equal
+    neighbours give the positions, and those the words that they cover.
+    """
+    left, right = (lambda x, n, name=name: F.call_function(name, x, n) for name in ("shiftleft", "shiftrightunsigned"))
+    bits = F.length(F.bin(F.size(words)))
+
+    def covered(n: Column) -> Column:
+        windows = F.transform(F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))), lambda word, i: left(
+            F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)), n).bitwiseOR(i))
+        same = lambda x, other: F.coalesce(right(x, n) == right(other, n), F.lit(False))
+        repeated = lambda all_: F.filter(all_, lambda x, i: same(x, F.get(all_, i + 1)) | same(x, F.get(all_, i - 1)))
+        places = F.sort_array(F.transform(_bound(F.sort_array(windows), repeated),
+                                          lambda x: x.bitwiseAND(left(F.lit(1).cast("long"), n) - 1)))
+        return _bound(places, lambda at: F.aggregate(
+            F.transform(at, lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(at, i + 1) - x, F.lit(3).cast("long")))),
+            F.lit(0).cast("long"), lambda total, x: total + x))
+
+    return _bound(bits, covered)
+
+
 def word_statistics(docs: DataFrame) -> DataFrame:
     """Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` to ``docs``.
 
-    A null text has no words. ``n_repeat_words`` counts words inside three-word
-    windows that occur twice or more in the text: window hashes are sorted with
-    their positions in the low bits, and equal neighbours give the positions.
+    A null text has no words.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    words = docs.withColumn("__words", _words(F.col("text")))
-    sized = words.select("*", F.size("__words").cast("long").alias("n_words"),
-                         F.length(F.bin(F.size("__words"))).cast("int").alias("__bits"), lines.alias("__lines"))
-    windows = F.expr("""transform(slice(__words, 1, greatest(size(__words) - 2, 0)), (w, i) ->
-        shiftleft(xxhash64(w, get(__words, i + 1), get(__words, i + 2)), __bits) | i)""")
-    ordered = sized.withColumn("__windows", F.sort_array(windows))
-    repeats = F.expr("""filter(__windows, (x, i) ->
-        shiftrightunsigned(x, __bits) = coalesce(shiftrightunsigned(get(__windows, i + 1), __bits), -1)
-        or shiftrightunsigned(x, __bits) = coalesce(shiftrightunsigned(get(__windows, i - 1), __bits), -1))""")
-    placed = ordered.withColumn("__at", F.sort_array(F.transform(
-        repeats, lambda x: x.bitwiseAND(F.expr("shiftleft(1L, __bits) - 1")))))
-    covered = F.expr("aggregate(transform(__at, (p, i) -> least(3L, coalesce(get(__at, i + 1) - p, 3L))), "
-                     "0L, (total, x) -> total + x)")
-    return placed.select(
-        *docs.columns, "n_words", F.length(F.array_join("__words", "")).cast("long").alias("word_chars"),
+    of_words = _bound(_words(F.col("text")), lambda words: F.struct(
+        F.size(words).cast("long").alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        _repeat_words(words).alias("n_repeat_words")))
+    return docs.withColumn("__words", of_words).select(
+        *docs.columns, "__words.n_words", "__words.word_chars",
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
-        covered.alias("n_repeat_words"))
+        _bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        "__words.n_repeat_words")
 
 
 def _lines(docs: DataFrame, host: str) -> DataFrame:

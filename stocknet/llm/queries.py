@@ -18,6 +18,8 @@ from stocknet.llm.line_quality import quality_rules
 from stocknet.llm.mixing import mix_sources
 from stocknet.llm.simhash_dedup import simhash_groups
 from stocknet.llm.toxicity import score_toxicity, train_toxicity
+from stocknet.llm.warc import read_archives, write_archives
+from stocknet.session import fresh_folder
 
 #: Vocabulary file below the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
@@ -98,3 +100,10 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page."""
     return (extract_text(_table(spark, root, "pages").select("page_id", "url", "html"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page after a round trip through web archives."""
+    folder = fresh_folder(spark, "archives")
+    write_archives(_table(spark, root, "pages").select("page_id", "url", "html"), folder)
+    return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
