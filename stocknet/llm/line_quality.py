@@ -89,12 +89,12 @@ def word_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame, host: str) -> DataFrame:
-    """Every line with a word, as (text_key, doc_id, line, words)."""
+    """Every line with a word, as (text_key, doc_id, place, line, words)."""
     found = F.transform(F.split("text", "\n"), lambda line: F.struct(line_key(F.col(host), line).alias("line"),
                                                                      F.size(_words(line)).alias("words")))
     return (docs.where("text IS NOT NULL")
-            .select(_text_key(host).alias("text_key"), "doc_id", F.explode(found).alias("found"))
-            .select("text_key", "doc_id", "found.line", "found.words").where("words > 0"))
+            .select(_text_key(host).alias("text_key"), "doc_id", F.posexplode(found).alias("place", "found"))
+            .select("text_key", "doc_id", "place", "found.line", "found.words").where("words > 0"))
 
 
 def recurring_lines(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS) -> DataFrame:
@@ -124,17 +124,19 @@ def quality_rules(docs: DataFrame, host: str = "source", max_texts: int = MAX_TE
     """
     docs = docs.drop(*ADDED, "clean_text")
     frequent = stored(recurring_lines(docs, host, max_texts).drop("n_texts"), "recurring-lines")
+    # Copies of a text give the same lines at the same places.
     marks = stored(_lines(docs, host).join(frequent, "line").where("text_key != keeper")
-                   .groupBy("text_key").agg(F.collect_set("line").alias("lines")), "marked-texts")
-    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("__marked.lines", line_key(F.col(host), line)))
-    marked = (word_statistics(docs).withColumn("__key", _text_key(host))
-              .join(marks.select(F.struct("lines").alias("__marked"), F.col("text_key").alias("__key")), "__key", "left")
-              .withColumn("clean_text", F.when(F.col("__marked").isNull(), F.col("text"))
-                          .otherwise(F.array_join(rest, "\n"))))
-    recurring = F.when(F.col("__marked").isNull(), F.lit(0)).otherwise(
-        F.col("n_words") - F.size(_words(F.col("clean_text")))).cast("long")
+                   .groupBy("text_key", "place").agg(F.min(F.struct("line", "words")).alias("found"))
+                   .groupBy(F.col("text_key").alias("__key"))
+                   .agg(F.sum("found.words").alias("__recurring"), F.collect_set("found.line").alias("__lines")),
+                   "marked-texts")
+    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("__lines", line_key(F.col(host), line)))
+    # A merge join, as marks grow with the documents; only wanted columns take part in it.
+    marked = (word_statistics(docs).withColumn("__key", _text_key(host)).join(marks.hint("merge"), "__key", "left")
+              .withColumn("clean_text", F.when(F.col("__lines").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))))
+    recurring = F.coalesce("__recurring", F.lit(0).cast("long"))
     base_failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_share * F.col("n_words"))
     judged = marked.withColumns({"base_failed": base_failed, "n_recurring_words": recurring})
     depleted = ((F.col("n_words") - F.col("n_recurring_words") < min_words)
                 | (F.col("n_recurring_words") > max_share * F.col("n_words")))
-    return judged.withColumn("kept", ~(F.col("base_failed") | depleted)).drop("__key", "__marked")
+    return judged.withColumn("kept", ~(F.col("base_failed") | depleted)).drop("__key", "__recurring", "__lines")
