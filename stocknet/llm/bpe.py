@@ -33,7 +33,7 @@ GAP = re.compile(f"[^{SPACE}](?=[{SPACE}])")
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                        rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Encodings that a worker remembers, of units and of pieces, and the longest text (characters) among them.
-MEMORY, SHORT = 300_000, 64
+MEMORY, SHORT = 100_000, 64
 #: Characters split at a time, bytes merged at a time beside the lookahead, tokens decoded at a time.
 SPLIT_CHARS, STRETCH, DECODED = 1 << 20, 512, 1 << 16
 NO_MERGE = 1 << 63
