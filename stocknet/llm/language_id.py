@@ -24,7 +24,7 @@ TRAINING_TEXTS = 1_000
 #: Languages that one model may tell apart: bounds what the driver gathers.
 MAX_LANGUAGES = 1_000
 #: Characters whose trigrams are counted together.
-_BLOCK_CHARS = 200_000
+_BLOCK_CHARS = 100_000
 
 
 def _letter_vectors(codes: np.ndarray, dimensions: int) -> np.ndarray:
@@ -154,6 +154,7 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
         for batch in texts:
             yield profiles.predict(batch)
 
-    found = docs.withColumn("__language", predict("text"))
+    # So that a filter on the result does not predict a second time.
+    found = docs.withColumn("__language", predict.asNondeterministic()("text"))
     return found.withColumns({"lang_pred": F.col("__language.lang_pred"),
                               "lang_score": F.col("__language.score")}).drop("__language")

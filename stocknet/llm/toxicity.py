@@ -55,7 +55,7 @@ class _Rows(dict):
 
     def __missing__(self, word: str) -> int:
         row = next((self.known[form] for form in word_forms(word) if form in self.known), 0)
-        if len(self) >= 500_000:
+        if len(self) >= 200_000:
             self.clear()
         self[word] = row
         return row
