@@ -107,13 +107,13 @@ def _cutoffs(rows: DataFrame, leaves: DataFrame) -> DataFrame:
     return open_leaves.select("node", F.col("prefix").alias("cutoff"))
 
 
-def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, float] | None = None,
+def mix_sources(docs: DataFrame, levels: Mapping[str, str], weights: Mapping[tuple, float] | None = None,
                 target: float | None = None, tokens: Column | None = None, max_epochs: int = MAX_EPOCHS,
                 seed: int = SEED) -> DataFrame:
     """The documents of a weighted mix, each with ``copies``: how often the mix repeats it.
 
     ``levels`` names the tree's levels from the top and says how to compute
-    them; ``weights`` maps paths such as ``("web", "en")`` to weights (1 where
+    them in SQL; ``weights`` maps paths such as ``("web", "en")`` to weights (1 where
     unset, 0 to leave out). ``target`` is the mix's size in ``tokens`` (words by
     default), or the size of ``docs``. A leaf takes the longest run of its
     seeded order that fits its budget. Null levels form nodes of their own;
@@ -121,7 +121,7 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
     doc_id and text are drawn together. ``copies`` replaces a column of that name.
     """
     names = list(levels)
-    tree = F.struct(*[c.cast("string").alias(name) for name, c in levels.items()])
+    tree = F.struct(*[F.expr(sql).cast("string").alias(name) for name, sql in levels.items()])
     tokens = word_count(F.col("text")) if tokens is None else tokens
     key = F.xxhash64("doc_id", "text")
     rows = stored(docs.select(tree.alias("tree"), tokens.alias("tokens"), key.alias("row_key"))

@@ -25,9 +25,9 @@ from stocknet.session import fresh_folder
 VOCABULARY = "byte_bpe_50k.json"
 #: Levels of the source mix: texts by length, then language, then source.
 MIX_LEVELS = {
-    "domain": F.when(F.length("text") < 1_000, "brief").when(F.length("text") < 10_000, "article").otherwise("long"),
-    "lang": F.col("lang"),
-    "source": F.col("source"),
+    "domain": "CASE WHEN length(text) < 1000 THEN 'brief' WHEN length(text) < 10000 THEN 'article' ELSE 'long' END",
+    "lang": "lang",
+    "source": "source",
 }
 #: Long texts count double; everything else is shared evenly.
 MIX_WEIGHTS = {("long",): 2.0}
@@ -60,7 +60,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """The documents of a mix as large as the corpus, with their copies and levels."""
     docs = _table(spark, root, "documents").select("doc_id", "text", "lang", "source")
     return (mix_sources(docs, MIX_LEVELS, MIX_WEIGHTS)
-            .select("doc_id", MIX_LEVELS["domain"].alias("domain"), "lang", "source", "copies"))
+            .select("doc_id", F.expr(MIX_LEVELS["domain"]).alias("domain"), "lang", "source", "copies"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

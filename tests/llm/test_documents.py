@@ -129,7 +129,7 @@ def test_mix_moves_shortages_to_siblings_first(spark):
     leaves = [("web", "en", 100), ("web", "de", 10), ("books", "en", 100)]
     rows = [(i * 1000 + k, "word", d, lang) for i, (d, lang, n) in enumerate(leaves) for k in range(n)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, domain string, lang string")
-    levels = {"domain": F.col("domain"), "lang": F.col("lang")}
+    levels = {"domain": "domain", "lang": "lang"}
     tokens = lambda **k: {(r["domain"], r["lang"]): r["n"] for r in mix_sources(docs, levels, **k).groupBy("domain", "lang")
                           .agg(F.sum("copies").alias("n")).collect()}
     # German gives two epochs (20 of its 50 tokens); English web text, not books, makes up for it.
