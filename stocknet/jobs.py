@@ -219,7 +219,19 @@ def inspect_free_stock(spark: SparkSession, root: str) -> DataFrame:
 def net_positions(spark: SparkSession, root: str) -> DataFrame:
     """The netted detail table of every line."""
     t, as_of = _ctx(spark, root)
-    return daily_run.positions_for(t, as_of, HORIZONS).drop("department")
+    return daily_run.positions_for(t, as_of, HORIZONS)
+
+
+def planner_detail_table(spark: SparkSession, root: str) -> DataFrame:
+    """The detail table with material descriptions and stock classes."""
+    t, as_of = _ctx(spark, root)
+    return daily_run.described_positions(t, as_of, HORIZONS)
+
+
+def plant_kanban_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Shortage that kanban cycles absorb, per line and material."""
+    t, as_of = _ctx(spark, root)
+    return daily_run.kanban_cover(daily_run.positions_for(t, as_of, HORIZONS), t.kanban, t.line_rules)
 
 
 def line_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -458,7 +470,7 @@ def kpis_by_horizon(spark: SparkSession, root: str) -> DataFrame:
     """Shortage KPI without safety stock for horizons of 1 to 15 working days."""
     t, as_of = _ctx(spark, root)
     horizons = tuple(range(1, 16))
-    return reports.kpis_by_horizon(daily_run.positions_for(t, as_of, horizons), as_of, horizons)
+    return reports.kpis_by_horizon(daily_run.positions_for(t, as_of, horizons), t.line_rules, as_of, horizons)
 
 
 def kpi_trend(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,6 @@ from stocknet.functions.rules import GENERAL_CLASS, stock_class, sum_quantity, z
 from stocknet.operators.cleaning import ORDER_ITEM_KEY, dedupe_keep_first, keep_first
 from stocknet.operators.schedule import (UnroutableOrdersError, backschedule_dispatch,
                                          route_offsets, unroutable_orders)
-from stocknet.session import broadcast_if_small
 
 ORDER_TEXT_COLUMNS = ["receiver", "mat_number", "mat_description", "customer_order_number",
                       "customer_order_position", "mrp_controller", "orders_quantity",
@@ -46,7 +45,7 @@ def enrich_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 
 def with_production_site(orders: DataFrame, site_map: DataFrame) -> DataFrame:
     """Production site by exact controller; unknown controllers get NULL."""
-    sites = broadcast_if_small(site_map.select("mrp_controller", "production_site"))
+    sites = site_map.select("mrp_controller", "production_site")
     return orders.join(sites, "mrp_controller", "left")
 
 
@@ -67,18 +66,18 @@ def resolved_orders(orders: DataFrame, order_items: DataFrame, site_map: DataFra
 
 
 def prepare_orders(orders: DataFrame, order_items: DataFrame, site_map: DataFrame,
-                   route_legs: DataFrame, validate: bool = True) -> DataFrame:
+                   route_legs: DataFrame, validate: bool = False) -> DataFrame:
     """Open orders cleaned and typed, with production site, delivery plant, class
     and back-scheduled dispatch date.
 
-    With ``validate`` the route check runs first as its own small job and an
-    :class:`UnroutableOrdersError` is raised if any kept row cannot be
-    back-scheduled, so nothing downstream is ever written from a bad run.
+    A kept row that cannot be back-scheduled fails the query that reads it.
+    With ``validate`` all rows are checked first, as a job of its own, and an
+    :class:`UnroutableOrdersError` shows some of those rows.
     """
     return schedule_resolved(resolved_orders(orders, order_items, site_map), route_legs, validate)
 
 
-def schedule_resolved(resolved: DataFrame, route_legs: DataFrame, validate: bool = True) -> DataFrame:
+def schedule_resolved(resolved: DataFrame, route_legs: DataFrame, validate: bool = False) -> DataFrame:
     """Back-schedule already resolved orders (see :func:`resolved_orders`), checking routes first."""
     if validate:
         bad = unroutable_orders(resolved, route_legs)
@@ -88,7 +87,10 @@ def schedule_resolved(resolved: DataFrame, route_legs: DataFrame, validate: bool
             raise UnroutableOrdersError(f"orders cannot be back-scheduled, e.g. {sample}")
     dated = backschedule_dispatch(resolved, route_offsets(route_legs), origin="production_site",
                                   destination="delivery_plant", customer_date="customer_date")
-    return dated.select(*PREPARED_COLUMNS)
+    # A filter, since an unused column would take the check with it.
+    stuck = ~F.col("production_site").eqNullSafe(F.col("delivery_plant")) & F.col("dispatch_date").isNull()
+    failed = F.raise_error(F.concat(F.lit("order cannot be back-scheduled: src_row "), F.col("src_row").cast("string")))
+    return dated.where(F.when(stuck, failed.cast("boolean")).otherwise(F.lit(True))).select(*PREPARED_COLUMNS)
 
 
 def validate_routes(orders: DataFrame, order_items: DataFrame, site_map: DataFrame,
@@ -143,4 +145,5 @@ def lookup_order_items(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 def lookup_requirement_class(orders: DataFrame, requirements: DataFrame) -> DataFrame:
     """Requirement class of all items of the given orders, first copy winning."""
     reqs = requirements.select("src_row", *ORDER_ITEM_KEY, "special_stock_indicator")
-    return keep_first(reqs.join(order_keys(orders), "customer_order_number", "left_semi"), ORDER_ITEM_KEY)
+    return (keep_first(reqs.join(order_keys(orders), "customer_order_number", "left_semi"), ORDER_ITEM_KEY)
+            .select("src_row", "customer_order_number", "customer_order_position", "special_stock_indicator"))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocknet.functions.rules import DUMMY_MATERIAL_PREFIX, starts_with_any
-from stocknet.session import broadcast_if_small
 
 
 def rules_by_controller(line_rules: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def tag_lines(df: DataFrame, line_rules: DataFrame, same_department: bool = Fals
     ``same_department`` the row's own ``department`` must also be the line's.
     Adds ``line`` (and ``department`` when ``df`` has none).
     """
-    rules = broadcast_if_small(rules_by_controller(line_rules))
+    rules = rules_by_controller(line_rules)
     if same_department:
         rules = rules.withColumnRenamed("department", "_line_department")
     cond = F.col("mrp_controller") == F.col("_controller")

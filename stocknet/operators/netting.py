@@ -30,7 +30,6 @@ from stocknet.functions.parsing import QUANTITY_TYPE
 from stocknet.functions.rules import (GENERAL_CLASS, GENERAL_STOCK_POSITION, GROUPED_ORDERS,
                                       shortage, zero_if_null)
 from stocknet.operators.demand import ITEM_KEY, horizon_demand
-from stocknet.session import broadcast_if_small
 
 DEFAULT_HORIZONS = (3, 5, 10)
 POSITION_KEY = ["line", "mat_number", "delivery_plant", "customer_order_number", "customer_order_position"]
@@ -58,30 +57,17 @@ def net_positions(line_orders: DataFrame, safety: DataFrame, transit: DataFrame,
     NULL order columns).
     """
     demand_cols = ["orders_quantity"] + [f"orders_quantity_{h}_days" for h in horizons]
-    lines = broadcast_if_small(line_rules.select("line", "department"))
+    lines = line_rules.select("line", "department")
 
-    # Everything per order item is keyed by (order, position) alone: the orders
-    # arrive hash-partitioned by it from their join with the item table, so the
-    # per-item aggregation and both joins to bound supply add no shuffle of the
-    # order book. Bound supply is collapsed per order item into small maps
-    # keyed by department, material and (for transit) plant.
     tagged = line_orders if "department" in line_orders.columns else line_orders.join(lines, "line", "inner")
     items = horizon_demand(tagged.withColumn("_special", F.col("special_stock_indicator") != GENERAL_CLASS),
                            as_of, horizons, keys=("department", "line", "_special"))
 
-    def key(*cols):
-        return F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
-
-    bound_transit = (transit.where(F.col("customer_order_number").isNotNull())
-                     .groupBy(*ORDER_ITEM)
-                     .agg(F.map_from_entries(F.collect_list(F.struct(key("department", "mat_number", "plant"),
-                                                                     "transit_quantity")))
-                          .alias("_transit_by_key")))
-    bound_stock = (stock.where(F.col("customer_order_number").isNotNull())
-                   .groupBy(*ORDER_ITEM)
-                   .agg(F.map_from_entries(F.collect_list(F.struct(key("department", "mat_number"),
-                                                                   "stock_quantity")))
-                        .alias("_stock_by_key")))
+    bound = F.col("customer_order_number").isNotNull()
+    bound_transit = transit.where(bound).select("department", "mat_number", F.col("plant").alias("delivery_plant"), *ORDER_ITEM,
+                                                F.col("transit_quantity").alias("_item_transit"))
+    bound_stock = stock.where(bound).select("department", "mat_number", *ORDER_ITEM,
+                                            F.col("stock_quantity").alias("_item_stock"))
     free_transit = (transit.where(F.col("customer_order_number").isNull())
                     .select("department", "mat_number", F.col("plant").alias("delivery_plant"),
                             F.col("transit_quantity").alias("_free_transit")))
@@ -89,12 +75,8 @@ def net_positions(line_orders: DataFrame, safety: DataFrame, transit: DataFrame,
                   .select("department", "mat_number", "delivery_plant",
                           F.col("stock_quantity").alias("_free_stock")))
 
-    items = (items.join(bound_transit, ORDER_ITEM, "left")
-             .join(bound_stock, ORDER_ITEM, "left")
-             .withColumn("_item_transit", F.try_element_at(
-                 "_transit_by_key", key("department", "mat_number", "delivery_plant")))
-             .withColumn("_item_stock", F.try_element_at("_stock_by_key", key("department", "mat_number")))
-             .drop("_transit_by_key", "_stock_by_key"))
+    items = (items.join(bound_transit, ["department", *ITEM_KEY], "left")
+             .join(bound_stock, ["department", "mat_number", *ORDER_ITEM], "left"))
 
     # General pools: demand and own bound transit summed per (line, material, plant).
     pools = (items.where(~F.col("_special"))
@@ -149,7 +131,7 @@ def line_kpis(positions: DataFrame, line_rules: DataFrame, as_of: date,
     sources = {"orders_level_all": "to_be_produced_all", "orders_level_gr_c": "to_be_produced_gr_c"}
     sources.update({f"orders_level_gr_c_{h}": f"to_be_produced_gr_c_{h}_days" for h in horizons})
     totals = positions.groupBy("line").agg(*[F.sum(src).alias(k) for k, src in sources.items()])
-    lines = broadcast_if_small(line_rules.select("line", "department"))
+    lines = line_rules.select("line", "department")
     return (totals.join(lines, "line", "right")
             .select(F.lit(as_of).alias("run_date"), "department", "line",
                     *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k in sources]))

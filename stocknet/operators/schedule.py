@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocknet.functions.calendar import leg_days_back
-from stocknet.session import broadcast_if_small
 
 
 def route_offsets(route_legs: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def backschedule_dispatch(requests: DataFrame, offsets: DataFrame,
     route or no date get NULL (use :func:`unroutable_orders` to reject them).
     The offset table is tiny and size-checked before it is broadcast.
     """
-    off = broadcast_if_small(offsets).select(
+    off = offsets.select(
         F.col("origin").alias("_o"), F.col("destination").alias("_d"),
         F.col("weekday").alias("_w"), F.col("days_back").alias("_back"))
     joined = requests.join(
@@ -56,8 +55,8 @@ def unroutable_orders(orders: DataFrame, route_legs: DataFrame, site: str = "pro
                       plant: str = "delivery_plant", customer_date: str = "customer_date") -> DataFrame:
     """Orders that cannot be back-scheduled: cross-plant with no leg for (site, plant)
     (``no_route``), or cross-plant with no date (``no_date``); ``no_route`` wins."""
-    pairs = broadcast_if_small(route_legs.select(F.col("origin").alias("_o"),
-                                                 F.col("destination").alias("_d")).distinct())
+    pairs = route_legs.select(F.col("origin").alias("_o"),
+                                                 F.col("destination").alias("_d")).distinct()
     flagged = orders.join(pairs, (F.col(site) == F.col("_o")) & (F.col(plant) == F.col("_d")), "left")
     reason = (F.when(F.col("_o").isNull(), F.lit("no_route"))
                .when(F.col(customer_date).isNull(), F.lit("no_date")))

@@ -14,7 +14,6 @@ from stocknet.functions.parsing import QUANTITY_TYPE, blank_to_null, pad_key, to
 from stocknet.functions.rules import is_bound_indicator
 from stocknet.operators.cleaning import distinct_po_links, first_non_null, keep_first
 from stocknet.operators.lines import department_locations, filter_safety_rows
-from stocknet.session import broadcast_if_small
 
 PO_KEY = ["purchase_order_number", "purchase_order_position"]
 # Widths of the order number and order position keys in the order tables.
@@ -46,8 +45,8 @@ def add_kanban_safety(safety_stock: DataFrame, kanban: DataFrame, line_rules: Da
     plants = kanban_lines(line_rules).select(F.col("department").alias("_dept"),
                                              F.col("kanban_plant").alias("_kanban_plant")).distinct()
     departments = plants.select(F.col("_dept").alias("department")).distinct()
-    rows = safety_stock.join(broadcast_if_small(departments), "department", "left_semi")
-    at_plant = rows.join(broadcast_if_small(plants), (F.col("department") == F.col("_dept"))
+    rows = safety_stock.join(departments, "department", "left_semi")
+    at_plant = rows.join(plants, (F.col("department") == F.col("_dept"))
                          & (F.col("plant") == F.col("_kanban_plant")), "left")
     with_kanban = at_plant.join(first_kanban(kanban), "mat_number", "left")
     added = F.when(F.col("_kanban_plant").isNotNull(), F.coalesce(F.col("kanban_quantity"), F.lit(0)))
@@ -67,7 +66,7 @@ def prepare_safety_stock(safety_stock: DataFrame, kanban: DataFrame, line_rules:
     """
     rows = (filter_safety_rows(safety_stock, line_rules)
             .where(F.col("mat_number").isNotNull() & F.col("plant").isNotNull()))
-    rules = broadcast_if_small(line_rules.select("line", "include_kanban", "kanban_plant"))
+    rules = line_rules.select("line", "include_kanban", "kanban_plant")
     rows = rows.join(rules, "line", "left").join(first_kanban(kanban), "mat_number", "left")
     uses_kanban = F.coalesce(F.col("include_kanban"), F.lit(False)) & (F.col("plant") == F.col("kanban_plant"))
     added = F.when(uses_kanban, F.coalesce(F.col("kanban_quantity"), F.lit(0))).otherwise(F.lit(0))
@@ -121,7 +120,7 @@ def prepare_stock(stock_snapshot: DataFrame, line_rules: DataFrame) -> DataFrame
     A stock row counts for every department whose lines list its storage
     location. NULL quantities add nothing; an all-NULL group gives 0.
     """
-    locations = broadcast_if_small(department_locations(line_rules))
+    locations = department_locations(line_rules)
     rows = (normalise_stock_keys(stock_snapshot.where(F.col("mat_number").isNotNull()))
             .join(locations, "storage_location", "inner"))
     qty = F.coalesce(F.sum(to_quantity("stock_quantity")), F.lit(0)).cast(QUANTITY_TYPE).alias("stock_quantity")

@@ -39,7 +39,7 @@ _LOCATIONS = {
 # Columns of the line-order statement that the Spark query returns.
 _LINE_ORDER_COLUMNS = ("line, src_row, mat_number, delivery_plant, customer_order_number, customer_order_position, "
                        "special_stock_indicator, orders_quantity, dispatch_date")
-_POSITION_COLUMNS = ("line, mat_number, delivery_plant, customer_order_number, customer_order_position, "
+_POSITION_COLUMNS = ("department, line, mat_number, delivery_plant, customer_order_number, customer_order_position, "
                      "orders_quantity, orders_quantity_3_days, orders_quantity_5_days, orders_quantity_10_days, "
                      "safety_stock, transit_quantity, stock_quantity, to_be_produced_all, to_be_produced_gr_c, "
                      "to_be_produced_gr_c_3_days, to_be_produced_gr_c_5_days, to_be_produced_gr_c_10_days")

@@ -16,7 +16,6 @@ from stocknet.operators.cleaning import ORDER_ITEM_KEY, dedupe_keep_first, disti
 from stocknet.operators.demand import ORDER_TEXT_COLUMNS
 from stocknet.operators.lines import rules_by_controller
 from stocknet.operators.supply import PO_KEY
-from stocknet.session import broadcast_if_small
 
 SNAPSHOT_KEY = ["snapshot_date", *ORDER_ITEM_KEY]
 
@@ -88,8 +87,8 @@ def controller_coverage(open_orders: DataFrame, site_map: DataFrame, line_rules:
     mapped = site_map.select("mrp_controller").distinct().withColumn("_mapped", F.lit(True))
     in_lines = (rules_by_controller(line_rules).groupBy(F.col("_controller").alias("mrp_controller"))
                 .agg(F.count_distinct("line").alias("_n_lines")))
-    return (counts.join(broadcast_if_small(mapped), "mrp_controller", "left")
-            .join(broadcast_if_small(in_lines), "mrp_controller", "left")
+    return (counts.join(mapped, "mrp_controller", "left")
+            .join(in_lines, "mrp_controller", "left")
             .select("mrp_controller", "n_rows",
                     F.coalesce(F.col("_mapped"), F.lit(False)).alias("mapped"),
                     F.coalesce(F.col("_n_lines"), F.lit(0)).cast("bigint").alias("n_lines")))
@@ -104,7 +103,7 @@ def late_export_rows(open_orders: DataFrame) -> DataFrame:
 
 def data_quality_report(open_orders: DataFrame, site_map: DataFrame) -> DataFrame:
     """Daily counts of repeats, unparsable values, unknown controllers and late rows."""
-    mapped = broadcast_if_small(site_map.select("mrp_controller").distinct().withColumn("_mapped", F.lit(True)))
+    mapped = site_map.select("mrp_controller").distinct().withColumn("_mapped", F.lit(True))
     rows = open_orders.join(mapped, "mrp_controller", "left")
     flags = rows.select(
         "snapshot_date", *ORDER_TEXT_COLUMNS,
@@ -131,7 +130,7 @@ def quarantine_bad_orders(orders_snapshot: DataFrame, order_items: DataFrame, si
 
     The first four reasons drop a row from netting; the last two only flag it.
     """
-    mapped = broadcast_if_small(site_map.select("mrp_controller").distinct().withColumn("_mapped", F.lit(True)))
+    mapped = site_map.select("mrp_controller").distinct().withColumn("_mapped", F.lit(True))
     items = dedupe_keep_first(order_items.join(orders_snapshot.select("customer_order_number").distinct(),
                                                "customer_order_number", "left_semi"))
     rows = (orders_snapshot.join(mapped, "mrp_controller", "left")

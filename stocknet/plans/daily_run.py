@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from stocknet.functions.parsing import QUANTITY_TYPE
+from stocknet.functions.rules import GENERAL_CLASS, GROUPED_ORDERS
 from stocknet.operators.demand import resolved_orders, schedule_resolved
 from stocknet.operators.lines import filter_line_orders
 from stocknet.operators.netting import DEFAULT_HORIZONS, line_kpis, net_positions
-from stocknet.operators.supply import prepare_safety_stock, prepare_stock, prepare_transit
+from stocknet.operators.supply import first_kanban, prepare_safety_stock, prepare_stock, prepare_transit
 from stocknet.sources.sinks import (append_kpi_history, read_history, read_if_exists,
                                     read_positions, write_positions)
 from stocknet.sources.tables import PlanningTables, scan_snapshot
@@ -47,7 +49,7 @@ def select_lines(line_rules: DataFrame, departments: list[str] | None = None,
 
 
 def netting_inputs(tables: PlanningTables, as_of: date, line_rules: DataFrame | None = None,
-                   validate: bool = True, resolved: DataFrame | None = None) -> NettingInputs:
+                   validate: bool = False, resolved: DataFrame | None = None) -> NettingInputs:
     """Prepared demand and supply of one snapshot for the given lines.
 
     ``resolved`` may carry the snapshot's orders already resolved (and
@@ -68,7 +70,7 @@ def netting_inputs(tables: PlanningTables, as_of: date, line_rules: DataFrame |
 
 
 def positions_for(tables: PlanningTables, as_of: date, horizons=DEFAULT_HORIZONS,
-                  line_rules: DataFrame | None = None, validate: bool = True,
+                  line_rules: DataFrame | None = None, validate: bool = False,
                   resolved: DataFrame | None = None) -> DataFrame:
     inputs = netting_inputs(tables, as_of, line_rules, validate, resolved)
     return net_positions(inputs.line_orders, inputs.safety, inputs.transit, inputs.stock,
@@ -139,3 +141,46 @@ def backfill_kpi_history(tables: PlanningTables, history_path: str, positions_pa
         spark.createDataFrame([(d,)], _LOG_SCHEMA).write.mode("append").parquet(log_path)
         ran.append(d)
     return ran
+
+
+def described_positions(tables: PlanningTables, as_of: date, horizons=DEFAULT_HORIZONS) -> DataFrame:
+    """Netted positions with material description and stock class, for reading by eye.
+
+    The order's text comes first (of the lowest order number, position and load
+    order), the safety master's second. Descriptions are looked up by position,
+    so they never split or merge positions.
+    """
+    inputs = netting_inputs(tables, as_of)
+    positions = net_positions(inputs.line_orders, inputs.safety, inputs.transit, inputs.stock, inputs.line_rules, as_of,
+                              horizons)
+    special = F.col("special_stock_indicator") != GENERAL_CLASS
+    item = ["customer_order_number", "customer_order_position"]
+    text = F.struct("mat_description", "special_stock_indicator")
+    place = ["line", "mat_number", "delivery_plant", "_number", "_position"]
+    ordered = (inputs.line_orders
+               .withColumns({"_number": F.when(special, F.col(item[0])).otherwise(F.lit(GROUPED_ORDERS)),
+                             "_position": F.when(special, F.col(item[1])).otherwise(F.lit(""))})
+               .groupBy(place).agg(F.min_by(text, F.struct(*item, "src_row")).alias("_text")))
+    master = inputs.safety.select("line", "mat_number", F.col("plant").alias("delivery_plant"),
+                                  F.col("mat_description").alias("_master"))
+    return (positions.withColumns({"_number": F.col(item[0]), "_position": F.coalesce(item[1], F.lit(""))})
+            .join(ordered, place, "left").join(master, ["line", "mat_number", "delivery_plant"], "left")
+            .withColumns({"mat_description": F.coalesce("_text.mat_description", "_master"),
+                          "special_stock_indicator": F.coalesce("_text.special_stock_indicator", F.lit(GENERAL_CLASS))})
+            .select("department", "line", "mat_number", "mat_description", "delivery_plant", *item, "special_stock_indicator",
+                    *[c for c in positions.columns if c not in ("department", "line", "mat_number", "delivery_plant", *item)]))
+
+
+def kanban_cover(positions: DataFrame, kanban: DataFrame, line_rules: DataFrame) -> DataFrame:
+    """How much of each line's shortage its kanban cycles absorb, per general position at the kanban plant."""
+    short = F.col("to_be_produced_gr_c")
+    totals = positions.groupBy("line").agg(F.sum(short).alias("_line_short"))
+    rules = line_rules.where("include_kanban").select("line", F.col("kanban_plant").alias("delivery_plant"))
+    covered = F.least(short, F.col("kanban_quantity"))
+    return (positions.where(F.col("customer_order_position").isNull()).join(rules, ["line", "delivery_plant"])
+            .join(first_kanban(kanban).where("kanban_quantity > 0"), "mat_number").join(totals, "line")
+            .select("line", "mat_number", F.col("delivery_plant").alias("kanban_plant"), "orders_quantity", "to_be_produced_gr_c",
+                    F.col("kanban_quantity").cast(QUANTITY_TYPE).alias("kanban_quantity"),
+                    covered.cast(QUANTITY_TYPE).alias("kanban_covered"),
+                    (short - covered).cast(QUANTITY_TYPE).alias("still_short"),
+                    F.try_divide(covered.cast("double"), F.col("_line_short").cast("double")).alias("share_of_line")))

@@ -8,6 +8,9 @@ is compared in one distributed pass.
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -15,7 +18,6 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from stocknet.functions.parsing import QUANTITY_TYPE, parse_locale_quantity
 from stocknet.functions.rules import sum_quantity
 from stocknet.operators.cleaning import ORDER_ITEM_KEY
-from stocknet.session import broadcast_if_small
 from stocknet.sources.sinks import read_if_exists
 
 BOOK_SCHEMA = StructType([
@@ -38,20 +40,26 @@ def snapshot_successors(open_orders: DataFrame) -> DataFrame:
 
 
 def order_book_changes(open_orders: DataFrame) -> DataFrame:
-    """New, closed and re-quantified items of each snapshot against the previous one."""
-    q = item_quantities(open_orders)
-    nxt = broadcast_if_small(snapshot_successors(open_orders))
-    first_date = open_orders.agg(F.min("snapshot_date")).scalar()
-    new = q.where(F.col("snapshot_date") > first_date).select(
-        F.col("snapshot_date").alias("_d"), *ORDER_ITEM_KEY, F.col("quantity").alias("new_quantity"))
-    old = (q.join(nxt, "snapshot_date").where(F.col("next_date").isNotNull())
-           .select(F.col("next_date").alias("_d"), *ORDER_ITEM_KEY, F.col("quantity").alias("old_quantity")))
-    both = new.join(old, ["_d", *ORDER_ITEM_KEY], "full")
+    """New, closed and re-quantified items of each snapshot against the previous one.
+
+    Every item quantity counts once for its own date and once, as the old one,
+    for the next, so one aggregation brings both sides together.
+    """
+    series = snapshot_successors(open_orders).agg(F.map_from_entries(F.collect_list(F.struct("snapshot_date", "next_date"))),
+                                                  F.min("snapshot_date")).first()
+    successors, first_date = series[0] or {}, series[1]
+    following = F.create_map(*[F.lit(x) for day, then in successors.items() if then for x in (day, then)]) if len(
+        successors) > 1 else F.lit(None).cast("map<date,date>")
+    none = F.lit(None).cast(QUANTITY_TYPE)
+    sides = item_quantities(open_orders).select(*ORDER_ITEM_KEY, F.inline(F.array(
+        F.struct(F.col("snapshot_date"), none.alias("old"), F.col("quantity").alias("new")),
+        F.struct(following[F.col("snapshot_date")].alias("snapshot_date"), F.col("quantity").alias("old"), none.alias("new")))))
+    both = (sides.where(F.col("snapshot_date") > F.lit(first_date)).groupBy("snapshot_date", *ORDER_ITEM_KEY)
+            .agg(F.max("old").alias("old_quantity"), F.max("new").alias("new_quantity")))
     change = (F.when(F.col("old_quantity").isNull(), F.lit("new"))
                .when(F.col("new_quantity").isNull(), F.lit("closed"))
                .when(F.col("old_quantity") != F.col("new_quantity"), F.lit("changed")))
-    return (both.select(F.col("_d").alias("snapshot_date"), *ORDER_ITEM_KEY, change.alias("change"),
-                        "old_quantity", "new_quantity")
+    return (both.select("snapshot_date", *ORDER_ITEM_KEY, change.alias("change"), "old_quantity", "new_quantity")
             .where(F.col("change").isNotNull()))
 
 
@@ -78,7 +86,23 @@ def apply_snapshot(book: DataFrame | None, snapshot_items: DataFrame, snapshot_d
         F.when(seen, F.col("_q")).otherwise(F.col("quantity")).cast(QUANTITY_TYPE).alias("quantity"))
 
 
-_APPLIED_SCHEMA = StructType([StructField("snapshot_date", DateType()), StructField("version", StringType())])
+_APPLIED_SCHEMA = StructType([StructField("snapshot_date", DateType()), StructField("version", StringType()),
+                              StructField("previous", StringType())])
+
+
+def applied_chain(log: list[tuple[date, str, str | None]], given: list[date]) -> tuple[str | None, list[date]]:
+    """The newest version of the book that needs no rework, and the dates still to apply.
+
+    Every version names the one that it was made from. A snapshot that arrives
+    late breaks the chain at its date, so it and all later ones are applied again.
+    """
+    made = {(day, previous): version for day, version, previous in log}
+    days, current = sorted({day for day, _, _ in log} | set(given)), None
+    for i, day in enumerate(days):
+        if (day, current) not in made:
+            return current, days[i:]
+        current = made[day, current]
+    return current, []
 
 
 def merge_order_book(spark: SparkSession, open_orders: DataFrame, book_path: str,
@@ -86,30 +110,26 @@ def merge_order_book(spark: SparkSession, open_orders: DataFrame, book_path: str
     """Apply every snapshot not yet applied, oldest first, to the book stored at ``book_path``.
 
     Each applied snapshot writes a new version folder of the book and then
-    records it in ``_applied``; the latest recorded version is the current
-    book. Re-applying an applied snapshot is skipped, and after a stop the
-    next call resumes at the first unapplied snapshot (a version written
-    but not recorded is simply written again). Each step reads the previous
-    version from storage, so lineage never grows with the number of dates.
+    records it in ``_applied`` with the version that it was made from.
+    Re-applying an applied snapshot is skipped, and after a stop the next call
+    resumes at the first unapplied one. A snapshot older than the last applied
+    one is put in at its date; the later ones must be in ``open_orders`` again,
+    or the call raises before it writes. Each step reads the previous version
+    from storage, so lineage never grows with the number of dates.
     """
-    log_path = f"{book_path}/_applied"
-    log = read_if_exists(spark, log_path, _APPLIED_SCHEMA)
-    applied = {} if log is None else {r["snapshot_date"]: r["version"] for r in log.collect()}
-    last = max(applied) if applied else None
-    dates = sorted(r["snapshot_date"] for r in open_orders.select("snapshot_date").distinct().collect())
+    log = read_if_exists(spark, f"{book_path}/_applied", _APPLIED_SCHEMA)
+    given = [r["snapshot_date"] for r in open_orders.select("snapshot_date").distinct().collect()]
+    current, pending = applied_chain([] if log is None else [tuple(r) for r in log.collect()], given)
+    if absent := sorted(set(pending) - set(given)):
+        raise ValueError(f"snapshots {absent} follow a late one and must be supplied again")
     quantities = item_quantities(open_orders)
-    steps = 0
-    for d in dates:
-        if last is not None and d <= last:
-            continue
-        if stop_after is not None and steps >= stop_after:
-            break
-        book = None if last is None else spark.read.schema(BOOK_SCHEMA).parquet(f"{book_path}/{applied[last]}")
-        version = f"v{d.isoformat()}"
-        nxt = apply_snapshot(book, quantities.where(F.col("snapshot_date") == F.lit(d)), d)
-        nxt.write.mode("overwrite").parquet(f"{book_path}/{version}")
-        spark.createDataFrame([(d, version)], _APPLIED_SCHEMA).write.mode("append").parquet(log_path)
-        applied[d], last, steps = version, d, steps + 1
-    if last is None:
+    for day in pending[:stop_after]:
+        book = None if current is None else spark.read.schema(BOOK_SCHEMA).parquet(f"{book_path}/{current}")
+        version = f"v{day.isoformat()}-{uuid.uuid4().hex[:8]}"
+        apply_snapshot(book, quantities.where(F.col("snapshot_date") == F.lit(day)), day).write.parquet(f"{book_path}/{version}")
+        (spark.createDataFrame([(day, version, current)], _APPLIED_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{book_path}/_applied"))
+        current = version
+    if current is None:
         return spark.createDataFrame([], BOOK_SCHEMA)
-    return spark.read.schema(BOOK_SCHEMA).parquet(f"{book_path}/{applied[last]}")
+    return spark.read.schema(BOOK_SCHEMA).parquet(f"{book_path}/{current}")

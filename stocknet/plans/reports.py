@@ -103,7 +103,7 @@ def receiver_demand(prepared: DataFrame) -> DataFrame:
                     .agg(sum_quantity(F.col("orders_quantity")).alias("orders_quantity"),
                          F.count_distinct("customer_order_number").alias("n_orders")))
     total = per_receiver.select(F.sum("orders_quantity").cast("double"))
-    return per_receiver.withColumn("share", F.col("orders_quantity").cast("double") / total.scalar())
+    return per_receiver.withColumn("share", F.try_divide(F.col("orders_quantity").cast("double"), total.scalar()))
 
 
 def top_shortage_materials(positions: DataFrame, top: int = 10) -> DataFrame:
@@ -150,14 +150,16 @@ def position_changes(old: DataFrame, new: DataFrame) -> DataFrame:
             .where(F.col("change").isNotNull()))
 
 
-def kpis_by_horizon(positions: DataFrame, as_of: date, horizons) -> DataFrame:
+def kpis_by_horizon(positions: DataFrame, line_rules: DataFrame, as_of: date, horizons) -> DataFrame:
     """Shortage KPI without safety stock for every horizon, one row per (line, h).
 
     ``positions`` must carry ``to_be_produced_gr_c_<h>_days`` for each horizon;
-    all horizons are summed in one aggregation and then unpivoted.
+    all horizons are summed in one aggregation and then unpivoted. A line
+    without positions reports zeros.
     """
     sums = positions.groupBy("line").agg(
         *[F.sum(f"to_be_produced_gr_c_{h}_days").alias(f"h{h}") for h in horizons])
+    sums = sums.join(line_rules.select("line"), "line", "right")
     stacked = sums.select("line", F.explode(F.array(*[
         F.struct(F.lit(h).alias("h"), nth_working_day_after(F.lit(as_of), h).alias("cutoff"),
                  F.coalesce(F.col(f"h{h}"), F.lit(0)).cast("bigint").alias("orders_level_gr_c_h"))
@@ -208,28 +210,28 @@ def daily_open_demand(open_orders: DataFrame) -> DataFrame:
 
 
 def demand_forecast(daily_demand: DataFrame, steps: int = 3) -> DataFrame:
-    """Linear-trend forecast of each material's open demand for the next ``steps`` weekdays.
+    """Linear-trend forecast of each material's open demand for the ``steps`` weekdays after the last snapshot.
 
     ``daily_demand`` has one row per (snapshot_date, mat_number) with
-    ``orders_quantity``. A least-squares line over the day index is fitted per
-    material from five running sums (one aggregation, no per-material Python);
-    forecasts are clamped at 0. A material seen on one day is carried flat.
+    ``orders_quantity``; a material has no demand on snapshots that lack it. A
+    least-squares line over the days is fitted per material from two sums of
+    its own and the snapshots' common ones. Forecasts are clamped at 0; with a
+    single snapshot demand is carried flat. ``n_points`` counts the days with
+    demand.
     """
-    x = F.datediff(F.col("snapshot_date"), F.lit("2000-01-03").cast("date")).cast("double")
+    day = F.datediff(F.col("snapshot_date"), F.lit("2000-01-03").cast("date")).cast("double")
+    dates = daily_demand.select("snapshot_date").distinct()
+    n, mean, spread, last = dates.agg(F.count("*"), F.avg(day), F.var_pop(day), F.max("snapshot_date")).first()
+    n, mean = n or 1, mean or 0.0  # no snapshots, no rows
     y = F.col("orders_quantity").cast("double")
     fit = (daily_demand.groupBy("mat_number")
-           .agg(F.count(F.lit(1)).alias("n_points"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-                F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"),
-                F.max("snapshot_date").alias("last_date")))
-    den = F.col("n_points") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(den != 0, (F.col("n_points") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).otherwise(0.0)
-    fit = fit.withColumn("slope", slope).withColumn(
-        "intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n_points"))
-    ahead = fit.select("mat_number", "n_points", "slope", "intercept", "last_date",
-                       F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"))
+           .agg(F.count(F.lit(1)).alias("n_points"), (F.sum(y) / n).alias("level"),
+                (F.sum(y * (day - F.lit(mean))) / n).alias("covariance")))
+    slope = F.col("covariance") / spread if spread else F.lit(0.0)
+    ahead = fit.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
     # The step-th weekday after the last snapshot (steps is a small Python int).
-    by_step = [F.when(F.col("step") == s, nth_working_day_after(F.col("last_date"), s)) for s in range(1, steps + 1)]
+    by_step = [F.when(F.col("step") == s, nth_working_day_after(F.lit(last), s)) for s in range(1, steps + 1)]
     ahead = ahead.withColumn("forecast_date", F.coalesce(*by_step))
-    fx = F.datediff(F.col("forecast_date"), F.lit("2000-01-03").cast("date")).cast("double")
+    to = F.datediff(F.col("forecast_date"), F.lit("2000-01-03").cast("date")).cast("double")
     return ahead.select("mat_number", "step", "forecast_date", "n_points",
-                        F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * fx).alias("forecast_quantity"))
+                        F.greatest(F.lit(0.0), F.col("level") + slope * (to - F.lit(mean))).alias("forecast_quantity"))

@@ -1,4 +1,4 @@
-"""Session-level helpers: run parameters, the shared output folder and checked broadcasts."""
+"""Session-level helpers: run parameters and the shared output folder."""
 
 from __future__ import annotations
 
@@ -6,14 +6,11 @@ import tempfile
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 # Settings a caller may put on the session to steer the jobs.
 AS_OF_KEY = "stocknet.as_of"
 OUTPUT_DIR_KEY = "stocknet.output.dir"
-# Largest rule table (rows) that is shipped to every executor instead of shuffled.
-BROADCAST_ROW_LIMIT = 100_000
 
 
 def run_date(spark: SparkSession, default: date) -> date:
@@ -53,22 +50,3 @@ def output_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the output root for one run's tables."""
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking the table holds at most ``limit`` rows.
-
-    Rule tables (sites, routes, lines) are small by nature, but nothing stops
-    a caller from passing a large one; beyond the limit the join is left to
-    the optimizer and adaptive execution. The check is one small job, and its
-    answer is remembered per logical plan for the life of the process.
-    """
-    key = (df.semanticHash(), limit)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(limit + 1).count() <= limit
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df

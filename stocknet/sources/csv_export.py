@@ -7,7 +7,8 @@ fields are set aside with their line number instead of being half-read.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,35 +27,34 @@ def _reader(spark: SparkSession):
                               columnNameOfCorruptRecord=_BAD)
 
 
+def _read_file(spark: SparkSession, file: str, columns: list[str], header_names: dict[str, str]) -> DataFrame:
+    """One export file by its own header, with line numbers and malformed lines."""
+    header = [header_names.get(h, h) for h in _reader(spark).csv(file).columns]
+    if missing := [c for c in columns if c not in header]:
+        raise ValueError(f"export header of {file} lacks columns {missing}")
+    schema = StructType([StructField(c, StringType()) for c in header] + [StructField(_BAD, StringType())])
+    # One task reads the file, so the low 33 bits of the id count its lines from 0.
+    line = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + 1
+    return _reader(spark).schema(schema).csv(file).select(F.lit(file).alias("src_file"), line.alias("src_row"), *columns, _BAD)
+
+
 def read_order_export(spark: SparkSession, path: str, columns: list[str] = ORDER_EXPORT_COLUMNS,
                       header_names: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Read the export(s) at ``path``; returns ``(rows, rejects)``.
 
     ``rows`` has ``src_file``, ``src_row`` (1 = first data line of its file)
-    and ``columns`` as text. ``header_names`` maps localised headers to column
-    names (for example ``EXPORT_HEADERS["open_orders"]``); other headers must
-    already be column names. ``rejects`` has ``src_file``, ``src_row`` and the
-    raw ``record`` of lines whose field count differs from the header's,
-    followed by the fields as far as they could be read.
+    and ``columns`` as text. Every file is bound by its own header, so exports
+    may order their columns differently. ``header_names`` maps localised headers
+    to column names (for example ``EXPORT_HEADERS["open_orders"]``); other
+    headers must already be column names. ``rejects`` has ``src_file``,
+    ``src_row`` and the raw ``record`` of lines whose field count differs from
+    the header's, followed by the fields as far as they could be read.
     """
-    header = [(header_names or {}).get(h, h) for h in _reader(spark).csv(path).columns]
-    missing = [c for c in columns if c not in header]
-    if missing:
-        raise ValueError(f"export header lacks columns {missing}")
-    schema = StructType([StructField(c, StringType()) for c in header] + [StructField(_BAD, StringType())])
-    raw = (_reader(spark).schema(schema).csv(path)
-           .select(*columns, _BAD, F.input_file_name().alias("src_file"),
-                   F.monotonically_increasing_id().alias("_id")))
-    # Ids are consecutive within a file (one task reads a whole file), so the
-    # line number is the id minus the file's first id, plus one.
-    starts = raw.groupBy("src_file").agg(F.min("_id").alias("_first"))
-    # Rows and rejects come from one parse, kept for the caller's session; Spark
-    # does not allow a query that reads only the malformed-record column of a
-    # raw file, which a count of the rejects alone would be.
-    numbered = (raw.join(starts, "src_file")
-                .withColumn("src_row", F.col("_id") - F.col("_first") + 1)
-                .persist(StorageLevel.MEMORY_AND_DISK))
-    rows = numbered.where(F.col(_BAD).isNull()).select("src_file", "src_row", *columns)
-    rejects = numbered.where(F.col(_BAD).isNotNull()).select("src_file", "src_row", F.col(_BAD).alias("record"),
-                                                              *columns)
-    return rows, rejects
+    files = sorted(r["path"] for r in spark.read.format("binaryFile").load(path).select("path").collect())
+    if not files:
+        raise ValueError(f"no export files at {path}")
+    lines = reduce(DataFrame.unionByName, [_read_file(spark, f, columns, header_names or {}) for f in files])
+    # Spark refuses to read the malformed record alone, as a count would; the length keeps a field in play.
+    lines = lines.where(F.length(F.concat_ws("", _BAD, columns[0])) >= 0)
+    rows = lines.where(F.col(_BAD).isNull()).select("src_file", "src_row", *columns)
+    return rows, lines.where(F.col(_BAD).isNotNull()).select("src_file", "src_row", F.col(_BAD).alias("record"), *columns)

@@ -8,6 +8,8 @@ instead of failing the job. Identifiers always stay text.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType
@@ -86,3 +88,18 @@ def conform_schema(df: DataFrame, table: str, keep: list[str] | None = None) ->
     typed = [(F.col(f"`{c}`").try_cast(t) if c in present else F.lit(None).cast(t)).alias(c)
              for c, t in column_types(table).items()]
     return named.select(*[F.col(f"`{c}`") for c in (keep or []) if c in present], *typed)
+
+
+def conform_sources(exports: dict[str, DataFrame]) -> DataFrame:
+    """All rows of several exports in one table of conformed columns, with their ``source``.
+
+    ``exports`` maps table names to DataFrames under their export headers.
+    Columns that a source does not have are NULL, surplus ones are dropped, and
+    a missing header raises.
+    """
+    parts = []
+    for table, df in exports.items():
+        if missing := [h for h in EXPORT_HEADERS[table] if h not in df.columns]:
+            raise ValueError(f"export of {table} lacks headers {missing}")
+        parts.append(conform_schema(df, table).withColumn("source", F.lit(table)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -52,6 +52,22 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFr
         raise
 
 
+def stored_schema(spark: SparkSession, path: str, partitions: list[str]) -> StructType | None:
+    """Columns of the table at ``path``, or None if there is none yet.
+
+    Types of partition columns are guessed from folder names on reading, so
+    those come from the declared history.
+    """
+    try:
+        found = spark.read.parquet(path).schema
+    except AnalysisException as err:
+        if any(x in str(err) for x in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
+            return None
+        raise
+    declared = {f.name: f for f in history_schema().fields}
+    return StructType([declared[name] for name in partitions] + [f for f in found.fields if f.name not in partitions])
+
+
 def write_positions(positions: DataFrame, path: str, run_lines: DataFrame | None = None) -> None:
     """Write netted positions partitioned by department and line.
 
@@ -87,9 +103,11 @@ def append_kpi_history(kpis: DataFrame, path: str, horizons=DEFAULT_HORIZONS) ->
     """Add KPI rows to the history partitioned by run date and department.
 
     Rows are typed; rerunning a date and department replaces that partition
-    instead of duplicating it; other dates stay. A failed write raises.
+    instead of duplicating it; other dates stay. An existing history keeps its
+    columns, whatever horizons the run has. A failed write raises.
     """
-    _dynamic_overwrite(align_to_history(kpis, history_schema(horizons)), path, ["run_date", "department"])
+    schema = stored_schema(kpis.sparkSession, path, ["run_date", "department"]) or history_schema(horizons)
+    _dynamic_overwrite(align_to_history(kpis, schema), path, ["run_date", "department"])
 
 
 def read_history(spark: SparkSession, path: str, horizons=DEFAULT_HORIZONS) -> DataFrame:

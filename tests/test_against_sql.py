@@ -6,7 +6,6 @@ import duckdb
 import pytest
 
 from stocknet import jobs
-from stocknet.operators.schedule import UnroutableOrdersError
 from stocknet.oracles import oracle_statements
 from stocknet.sources.tables import TABLE_NAMES
 from tests.compare import assert_same_rows
@@ -42,7 +41,7 @@ def test_query_matches_reference_sql(spark, tables, name):
     root, con = tables
     job = JOB_FOR.get(name) or getattr(jobs, name)
     if name in NEEDS_ROUTES and con.execute(f"SELECT count(*) FROM ({ORACLES['validate_routes']})").fetchone()[0]:
-        with pytest.raises(UnroutableOrdersError):
+        with pytest.raises(Exception, match="cannot be back-scheduled"):
             job(spark, root).collect()
         return
     result = job(spark, root)

@@ -57,7 +57,7 @@ def test_working_days_match_counting(spark):
 
 
 def test_route_offsets_match_enumerated_departures(spark):
-    legs = [("A", "B", 2, 2), ("A", "B", 4, 3), ("A", "C", 0, 3), ("A", "C", 1, 4), ("A", "C", 0, 3)]
+    legs = [("A", "B", 1, 5), ("A", "B", 6, 6), ("A", "C", 3, 1), ("A", "C", 5, 0), ("A", "C", 3, 1)]
     df = spark.createDataFrame(legs, "origin string, destination string, ship_day int, arrival_day int")
     got = {(r["destination"], r["weekday"]): r["days_back"] for r in route_offsets(df).collect()}
     for dest in ("B", "C"):

@@ -46,9 +46,10 @@ def test_lead_time_quantiles_within_rank_error(spark, data_dir):
 
 
 def test_horizon_what_if_matches_daily_kpis(spark, data_dir):
-    root = str(data_dir / "sf0.01")
+    root = str(data_dir / "sf0.001")  # one line has no positions here
     what_if = {(r["line"], r["h"]): r["orders_level_gr_c_h"] for r in jobs.kpis_by_horizon(spark, root).collect()}
     daily = {r["line"]: r for r in jobs.department_kpis(spark, root).collect()}
+    assert len(what_if) == 12 * 15
     for line, row in daily.items():
         for h in (3, 5, 10):
             assert what_if[(line, h)] == row[f"orders_level_gr_c_{h}"]
@@ -65,7 +66,8 @@ def test_forecast_recovers_a_linear_trend(spark):
     first = out[("M1", 1)]
     assert first["forecast_date"] == date(2026, 3, 9)
     assert abs(first["forecast_quantity"] - (10 + 2 * 7)) < 1e-9
-    assert out[("M2", 2)]["forecast_quantity"] == 4.0
+    # M2 left the book after the first day: its forecast still follows the last snapshot, and falls to nothing.
+    assert (out[("M2", 2)]["forecast_date"], out[("M2", 2)]["forecast_quantity"]) == (date(2026, 3, 10), 0.0)
 
 
 def test_kpi_trend_deltas(spark):

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from stocknet.plans import daily_run, order_book
 from stocknet.sources import sinks
-from stocknet.sources.csv_export import read_order_export
+from stocknet.sources.csv_export import ORDER_EXPORT_COLUMNS, read_order_export
 from stocknet.sources.tables import PlanningTables
 from stocknet.streaming import order_stream
 from tests import planning_fixture as fx
@@ -133,3 +134,36 @@ def test_line_left_without_positions_loses_its_old_ones(spark, tmp_path):
     assert len(sinks.read_positions(spark, pos).collect()) == 1
     daily_run.run_departments(t, day2, pos, str(tmp_path / "history"))
     assert sinks.read_positions(spark, pos).collect() == []
+
+
+def test_exports_with_other_column_orders_are_bound_by_name(spark, tmp_path):
+    for name, columns in (("a", ORDER_EXPORT_COLUMNS), ("b", ORDER_EXPORT_COLUMNS[::-1])):
+        lines = [";".join(columns), *(";".join(f"{c}-{name}{k}" for c in columns) for k in (1, 2)), "too;short"]
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines), encoding="utf-8")
+    rows, rejects = read_order_export(spark, str(tmp_path))
+    assert (rows.count(), rejects.count()) == (4, 2)
+    for r in rows.collect():
+        name = r["src_file"][-5]
+        assert all(r[c] == f"{c}-{name}{r['src_row']}" for c in ORDER_EXPORT_COLUMNS)
+    assert {r["src_row"] for r in rejects.collect()} == {3}
+
+
+def test_a_late_snapshot_is_put_in_at_its_date(spark, data_dir, tmp_path):
+    orders = spark.read.parquet(str(data_dir / "sf0.001" / "open_orders.parquet")).where("snapshot_date <= '2026-03-05'")
+    late = F.col("snapshot_date") == "2026-03-03"
+    in_order = order_book.merge_order_book(spark, orders, str(tmp_path / "a")).collect()
+    order_book.merge_order_book(spark, orders.where(~late), str(tmp_path / "b"))
+    with pytest.raises(ValueError, match="supplied again"):
+        order_book.merge_order_book(spark, orders.where(late), str(tmp_path / "b"))
+    assert sorted(order_book.merge_order_book(spark, orders, str(tmp_path / "b")).collect(), key=str) == sorted(in_order, key=str)
+
+
+def test_history_keeps_its_columns_when_horizons_change(spark, tmp_path):
+    path = str(tmp_path / "history")
+    row = lambda day, horizons: spark.createDataFrame(
+        [(date(2024, 1, day), "0301", "L", *range(len(horizons) + 2))], sinks.history_schema(horizons))
+    sinks.append_kpi_history(row(8, (3, 5)), path, (3, 5))
+    sinks.append_kpi_history(row(9, (5, 7)), path, (5, 7))
+    got = {r["run_date"].day: r.asDict() for r in spark.read.parquet(path).collect()}
+    assert "orders_level_gr_c_7" not in got[9] and got[9]["orders_level_gr_c_3"] is None
+    assert (got[8]["orders_level_gr_c_3"], got[9]["orders_level_gr_c_5"]) == (2, 2)
