@@ -2,7 +2,7 @@
 
 Spark keeps no row order, so every table where "first" matters carries a
 ``src_row`` load ordinal and the first copy is the one with the lowest value.
-All of these are hash aggregations with map-side partial aggregation, so a
+All of these are aggregations with map-side partial aggregation, so a
 key repeated millions of times is combined before the shuffle.
 """
 
