@@ -23,7 +23,7 @@ from stocknet.llm.storage import stored
 #: Vectors on which the codebooks are fitted at most; every vector is indexed.
 SAMPLE = 10_000
 #: Vectors per cell that the codebooks' size aims at, and their largest size.
-CELL_VECTORS, MAX_WORDS = 32, 512
+CELL_VECTORS, MAX_WORDS = 128, 512
 ROUNDS = 8
 #: Share of the neighbours at the threshold that the search must meet.
 TARGET_RECALL = 0.995
@@ -113,14 +113,15 @@ def fit_index(sample: np.ndarray, total: int, threshold: float, target_recall: f
 
 
 def _compare(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Links between a cell's members and the vectors that visit it, each pair from its larger node.
+    """Links between a cell's members and the vectors that visit it; members visit their own cell too.
 
     Gives rows (a, b, links): edges that connect what is linked, with null
     links, and with null b how many vectors each node is linked to.
     """
     member = cell["member"].to_numpy()
     nodes, copies, x = cell["node"].to_numpy(), cell["copies"].to_numpy(), unit_rows(np.stack(cell["embedding"]))
-    near = (x[~member] @ x[member].T >= threshold) & (nodes[~member][:, None] > nodes[member])
+    once = ~cell["inside"].to_numpy()[~member][:, None] | (nodes[~member][:, None] > nodes[member])
+    near = (x[~member] @ x[member].T >= threshold) & once
     forest = Forest()
     for q, m in zip(*np.nonzero(near)):
         forest.link(int(nodes[~member][q]), int(nodes[member][m]))
@@ -156,18 +157,26 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9, target_recall:
     index = spark.sparkContext.broadcast(fit_index(unit_rows(np.stack(sample)), total, threshold, target_recall))
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each vector as the member of its cell and as a visitor of those around it."""
+        """Each vector's own cell and the cells that it visits; of two cells' vectors only one side visits the other."""
         for batch in batches:
             for at in range(0, len(batch), BLOCK):
                 part = batch.iloc[at:at + BLOCK]
                 x = unit_rows(np.stack(part["embedding"]))
+                home = index.value.cells(x)
                 row, cell = index.value.visits(x)
-                both = part.iloc[np.concatenate([np.arange(len(part)), row])]
-                yield both.assign(cell=np.concatenate([index.value.cells(x), cell]),
-                                  member=np.arange(len(both)) < len(part))
+                visits = (home[row] == cell) | ((home[row] < cell) ^ ((home[row] + cell) % 2 == 1))
+                row, cell = row[visits], cell[visits]
+                order = row.argsort(kind="stable")
+                visited = np.split(cell[order], np.searchsorted(row[order], np.arange(1, len(part))))
+                yield part.assign(home=home, visited=pd.Series(visited, index=part.index, dtype=object))
 
     kind = dict(nodes.dtypes)["embedding"]
-    visits = nodes.mapInPandas(placed, f"embedding {kind}, node long, copies long, cell long, member boolean")
+    homes = stored(nodes.mapInPandas(placed, f"embedding {kind}, node long, copies long, home long, visited array<long>"),
+                   "placed-vectors")
+    in_cell = lambda cell, is_member: F.struct(cell.alias("cell"), F.lit(is_member).alias("member"))
+    visits = (homes.select("embedding", "node", "copies", "home", F.inline(F.concat(
+        F.array(in_cell(F.col("home"), True)), F.transform("visited", lambda cell: in_cell(cell, False)))))
+        .withColumn("inside", F.col("cell") == F.col("home")).drop("home"))
     blocks = lambda is_member: F.ceil(F.count(F.when(F.col("member") == is_member, 1)) / BLOCK).cast("int")
     large = stored(visits.groupBy("cell").agg(blocks(True).alias("members"), blocks(False).alias("visitors"))
                    .where("members > 1 OR visitors > 1"), "large-cells")
@@ -177,7 +186,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9, target_recall:
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1))))
     unit = F.struct("cell", F.when(F.col("member"), F.col("own")).otherwise(F.col("other")).alias("members"),
                     F.when(F.col("member"), F.col("other")).otherwise(F.col("own")).alias("visitors"))
-    found = stored(dealt.select(unit.alias("unit"), "embedding", "node", "copies", "member").groupBy("unit")
+    found = stored(dealt.select(unit.alias("unit"), "embedding", "node", "copies", "member", "inside").groupBy("unit")
                    .applyInPandas(lambda cell: _compare(cell, threshold), "a long, b long, links long"), "vector-links")
     groups = connected_components(found.where("b IS NOT NULL").select("a", "b"))
     links = found.where("b IS NULL").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
