@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocknet.operators import cleaning, demand, lines, netting, schedule, supply
-from stocknet.plans import audits, daily_run, order_book, reports
+from stocknet.plans import audits, daily_run, order_book, reports, supply_use
 from stocknet.session import fresh_folder, run_date
 from stocknet.sources import records, sinks
 from stocknet.sources import tables as table_io
@@ -495,6 +495,37 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return reports.demand_forecast(daily, steps=3)
 
 
+# --- use of supply ------------------------------------------------------------------
+
+def peg_supply_to_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Which open orders of each line the present supply covers, earliest dispatch first."""
+    t, as_of = _ctx(spark, root)
+    inputs = daily_run.netting_inputs(t, as_of)
+    positions = netting.net_positions(inputs.line_orders, inputs.safety, inputs.transit, inputs.stock,
+                                      inputs.line_rules, as_of, HORIZONS)
+    return supply_use.peg_supply_to_orders(inputs.line_orders, positions)
+
+
+def propose_stock_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Spare stock of one plant for another plant's shortage, with the earliest arrival."""
+    t, as_of = _ctx(spark, root)
+    transit = supply.prepare_transit(scan_snapshot(t.transit, as_of), t.po_links)
+    return supply_use.propose_stock_transfers(_prepared(t, as_of), t.safety_stock, scan_snapshot(t.stock, as_of),
+                                              transit, t.line_rules, t.route_legs, as_of)
+
+
+def stock_ageing(spark: SparkSession, root: str) -> DataFrame:
+    """Free stock without demand in any snapshot, with its age."""
+    t = PlanningTables(spark, root)
+    return supply_use.stock_ageing(t.stock, t.open_orders, t.order_items, t.stock_receipts)
+
+
+def overdue_transit(spark: SparkSession, root: str) -> DataFrame:
+    """The day's transit that should have arrived by the timetable."""
+    t, as_of = _ctx(spark, root)
+    return supply_use.overdue_transit(t.transit, t.route_legs, as_of)
+
+
 # --- order book history -------------------------------------------------------------
 
 def order_book_changes(spark: SparkSession, root: str) -> DataFrame:

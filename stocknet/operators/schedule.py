@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocknet.functions.calendar import leg_days_back
+from stocknet.functions.calendar import leg_days_back, leg_transit_days
 
 
 def route_offsets(route_legs: DataFrame) -> DataFrame:
@@ -28,6 +28,16 @@ def route_offsets(route_legs: DataFrame) -> DataFrame:
                   .cast("int").alias("days_back")))
 
 
+def days_until_arrival(route_legs: DataFrame) -> DataFrame:
+    """Days from goods standing ready to their earliest arrival per (origin, destination, weekday)."""
+    wait = F.pmod(F.col("ship_day") - F.col("weekday"), F.lit(7))
+    return (route_legs
+            .select("origin", "destination", "ship_day", "arrival_day",
+                    F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday"))
+            .groupBy("origin", "destination", "weekday")
+            .agg(F.min(wait + leg_transit_days(F.col("ship_day"), F.col("arrival_day"))).cast("int").alias("days_ahead")))
+
+
 def backschedule_dispatch(requests: DataFrame, offsets: DataFrame,
                           origin: str = "origin", destination: str = "destination",
                           customer_date: str = "customer_date",

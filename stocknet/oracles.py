@@ -32,7 +32,7 @@ _LOCATIONS = {
     "transit_link_audit": "plans", "overdue_orders": "plans", "dispatch_load_by_day": "plans",
     "receiver_demand": "plans", "multi_line_materials": "plans", "order_book_changes": "plans",
     "data_quality_report": "plans", "top_shortage_materials": "plans", "orphan_supply": "plans",
-    "idle_free_stock": "plans",
+    "idle_free_stock": "plans", "overdue_transit": "plans", "stock_ageing": "plans",
     "line_rule_overlap": "operators", "scan_snapshot": "sources", "scan_table_slice": "sources", "decode_records": "sources",
 }
 

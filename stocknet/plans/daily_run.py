@@ -143,6 +143,23 @@ def backfill_kpi_history(tables: PlanningTables, history_path: str, positions_pa
     return ran
 
 
+POSITION_PLACE = ["line", "mat_number", "delivery_plant", "_number", "_position"]
+
+
+def orders_in_place(line_orders: DataFrame) -> DataFrame:
+    """Line orders with the key (``POSITION_PLACE``) of the position that nets them."""
+    special = F.col("special_stock_indicator") != GENERAL_CLASS
+    return line_orders.withColumns({
+        "_number": F.when(special, F.col("customer_order_number")).otherwise(F.lit(GROUPED_ORDERS)),
+        "_position": F.when(special, F.col("customer_order_position")).otherwise(F.lit(""))})
+
+
+def positions_in_place(positions: DataFrame) -> DataFrame:
+    """Positions with their key in the form that joins with ``orders_in_place``."""
+    return positions.withColumns({"_number": F.col("customer_order_number"),
+                                  "_position": F.coalesce("customer_order_position", F.lit(""))})
+
+
 def described_positions(tables: PlanningTables, as_of: date, horizons=DEFAULT_HORIZONS) -> DataFrame:
     """Netted positions with material description and stock class, for reading by eye.
 
@@ -153,18 +170,13 @@ def described_positions(tables: PlanningTables, as_of: date, horizons=DEFAULT_HO
     inputs = netting_inputs(tables, as_of)
     positions = net_positions(inputs.line_orders, inputs.safety, inputs.transit, inputs.stock, inputs.line_rules, as_of,
                               horizons)
-    special = F.col("special_stock_indicator") != GENERAL_CLASS
     item = ["customer_order_number", "customer_order_position"]
     text = F.struct("mat_description", "special_stock_indicator")
-    place = ["line", "mat_number", "delivery_plant", "_number", "_position"]
-    ordered = (inputs.line_orders
-               .withColumns({"_number": F.when(special, F.col(item[0])).otherwise(F.lit(GROUPED_ORDERS)),
-                             "_position": F.when(special, F.col(item[1])).otherwise(F.lit(""))})
-               .groupBy(place).agg(F.min_by(text, F.struct(*item, "src_row")).alias("_text")))
+    ordered = (orders_in_place(inputs.line_orders)
+               .groupBy(POSITION_PLACE).agg(F.min_by(text, F.struct(*item, "src_row")).alias("_text")))
     master = inputs.safety.select("line", "mat_number", F.col("plant").alias("delivery_plant"),
                                   F.col("mat_description").alias("_master"))
-    return (positions.withColumns({"_number": F.col(item[0]), "_position": F.coalesce(item[1], F.lit(""))})
-            .join(ordered, place, "left").join(master, ["line", "mat_number", "delivery_plant"], "left")
+    return (positions_in_place(positions).join(ordered, POSITION_PLACE, "left").join(master, ["line", "mat_number", "delivery_plant"], "left")
             .withColumns({"mat_description": F.coalesce("_text.mat_description", "_master"),
                           "special_stock_indicator": F.coalesce("_text.special_stock_indicator", F.lit(GENERAL_CLASS))})
             .select("department", "line", "mat_number", "mat_description", "delivery_plant", *item, "special_stock_indicator",

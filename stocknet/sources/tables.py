@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # Tables of one planning data set, each stored as ``<root>/<name>.parquet``.
 TABLE_NAMES = (
     "open_orders", "order_items", "requirements", "safety_stock", "kanban", "transit",
-    "po_links", "stock", "raw_records", "site_map", "route_legs", "line_rules",
+    "po_links", "stock", "stock_receipts", "raw_records", "site_map", "route_legs", "line_rules",
 )
 
 

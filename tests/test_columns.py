@@ -143,6 +143,23 @@ COLUMNS = {
         "src_row bigint, customer_order_number string, customer_order_position string, mat_number string, "
         "dispatch_date date, days_overdue int"
     ),
+    "overdue_transit": (
+        "src_row bigint, department string, purchase_order_number string, purchase_order_position string, "
+        "mat_number string, supplying_plant string, plant string, transit_quantity double, first_seen date, "
+        "expected_arrival date, days_overdue int"
+    ),
+    "peg_supply_to_orders": (
+        "line string, src_row bigint, mat_number string, delivery_plant string, customer_order_number string, "
+        "customer_order_position string, dispatch_date date, orders_quantity decimal(18,3), "
+        "short_quantity decimal(18,3)"
+    ),
+    "propose_stock_transfers": (
+        "mat_number string, from_plant string, to_plant string, spare_quantity decimal(18,3), "
+        "short_quantity decimal(18,3), transfer_quantity decimal(18,3), arrival_date date"
+    ),
+    "stock_ageing": (
+        "mat_number string, delivery_plant string, stock_quantity decimal(18,3), last_receipt date, age_days int"
+    ),
     "pad_order_keys": (
         "src_row bigint, customer_order_number string, customer_order_position string"
     ),
