@@ -123,8 +123,10 @@ def _with_owner(pieces: DataFrame, starts: DataFrame) -> DataFrame:
 
 def read_payloads(spark: SparkSession, folder: str, records: DataFrame) -> DataFrame:
     """``records`` (from ``read_archives``) with their ``payload`` text."""
-    parts = records.select("file", "start", F.posexplode("keys").alias("part", "key"))
-    texts = _pieces(spark, folder).groupBy("key").agg(F.first("value").alias("value"))
+    parts = stored(records.select("file", "start", F.posexplode("keys").alias("part", "key")), "payload-parts")
+    # Only the pieces asked for travel: the stored list tells the planner whether it is small enough to send instead.
+    texts = (_pieces(spark, folder).join(parts.select("key"), "key", "left_semi")
+             .groupBy("key").agg(F.first("value").alias("value")))
     whole = (parts.join(texts, "key").groupBy("file", "start")
              .agg(F.array_join(F.sort_array(F.collect_list(F.struct("part", "value")))["value"], MAGIC).alias("whole")))
     payload = F.expr("substring(cast(whole AS binary), payload_at + 1, stored_bytes)").cast("string")
