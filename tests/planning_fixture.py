@@ -45,9 +45,7 @@ SCHEMAS = {
 AS_OF = date(2024, 1, 8)
 EXPORTED = datetime(2024, 1, 8, 6, 0, 0)
 # Weekly legs (ship weekday, arrival weekday; Monday = 0) used by the test routes.
-LEGS = [("2101", "1201", 2, 2), ("2101", "1201", 4, 3),
-        ("2101", "0301", 0, 3), ("2101", "0301", 1, 4), ("2101", "0301", 2, 0), ("2101", "0301", 3, 1),
-        ("2101", "0301", 4, 2)]
+LEGS = [("2101", "1201", 0, 0), ("2101", "1201", 4, 2), ("2101", "0301", 1, 0), ("2101", "0301", 4, 1)]
 DEFAULT_RULES = [("L", "d1", ["L1K"], ["R4"], ["0004", "0005", "FSC"], False, None)]
 
 

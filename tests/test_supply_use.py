@@ -37,5 +37,5 @@ def test_spare_stock_goes_where_a_route_leads(spark, tmp_path):
         (row,) = jobs.propose_stock_transfers(spark, root).collect()
     finally:
         spark.conf.unset("stocknet.as_of")
-    # 35 in stock less 5 ordered and 10 safety; 30 ordered less 4 on the way; Wednesday's leg arrives before Friday's.
+    # 35 in stock less 5 ordered and 10 safety; 30 ordered less 4 on the way; Friday's leg arrives before Monday's.
     assert tuple(row) == ("100001", "2101", "1201", Decimal(20), Decimal(26), Decimal(20), date(2024, 1, 17))
