@@ -2,7 +2,7 @@
 
 Menus, notices and licence lines recur on a host; prose does not. Lines are
 normalised and hashed, the distinct documents that hold each are counted per
-host, and lines above the limit are taken out of all documents but the first
+host, and lines in more than a share of them are taken out of all documents but the first
 that holds them. Documents with too little left are rejected. Only built-in
 column functions are used.
 """
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from stocknet.llm.storage import stored
 
 BLANKS = r"[\x20\x09-\x0D]+"
-#: Distinct texts of one host that may share a line.
-MAX_TEXTS = 100
+#: Share of a host's distinct texts that may hold the same line, and how many may on any host, however small.
+MAX_TEXT_SHARE, MAX_TEXTS = 0.05, 5
 #: Words that a document must have, before and after recurring lines are taken out.
 MIN_WORDS = 50
 #: Share of a document's words that repeated three-word windows, or recurring lines, may cover.
@@ -37,6 +37,10 @@ def _text_key(host: str) -> Column:
     return F.xxhash64(F.col(host), F.col("text"))
 
 
+def _host_key(host: str) -> Column:
+    return F.xxhash64(F.col(host))
+
+
 def line_key(host: Column, line: Column) -> Column:
     """Hash of a host's line without regard to letter case, digits' values and white space."""
     plain = F.regexp_replace(F.lower(line), r"[0-9]+", "0")
@@ -89,41 +93,50 @@ def word_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame, host: str) -> DataFrame:
-    """Every line with a word, as (text_key, doc_id, place, line, words)."""
+    """Every line with a word, as (host_key, text_key, doc_id, place, line, words)."""
     found = F.transform(F.split("text", "\n"), lambda line: F.struct(line_key(F.col(host), line).alias("line"),
                                                                      F.size(_words(line)).alias("words")))
     return (docs.where("text IS NOT NULL")
-            .select(_text_key(host).alias("text_key"), "doc_id", F.posexplode(found).alias("place", "found"))
-            .select("text_key", "doc_id", "place", "found.line", "found.words").where("words > 0"))
+            .select(_host_key(host).alias("host_key"), _text_key(host).alias("text_key"), "doc_id",
+                    F.posexplode(found).alias("place", "found"))
+            .select("host_key", "text_key", "doc_id", "place", "found.line", "found.words").where("words > 0"))
 
 
-def recurring_lines(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS) -> DataFrame:
-    """Lines (hashed with their host) that more than ``max_texts`` distinct texts hold.
+def recurring_lines(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS,
+                    max_text_share: float = MAX_TEXT_SHARE) -> DataFrame:
+    """Lines (hashed with their host) that recur: more distinct texts hold them than the host's limit.
 
+    The limit is ``max_text_share`` of the host's distinct texts, but at least
+    ``max_texts``, so that a larger table of the same kind is judged alike.
     Exact copies of a text count once: dropping those is the task of
     deduplication. ``keeper`` is the text that keeps the line: the one with the
     smallest doc_id.
     """
-    texts = _lines(docs, host).groupBy("line", "text_key").agg(F.min("doc_id").alias("doc_id"))
+    texts = _lines(docs, host).groupBy("line", "text_key").agg(F.min("doc_id").alias("doc_id"), F.min("host_key").alias("host_key"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
-    return (texts.groupBy("line").agg(F.count("*").alias("n_texts"), first.alias("first"))
-            .where(F.col("n_texts") > max_texts).select("line", "n_texts", F.col("first.text_key").alias("keeper")))
+    shared = (texts.groupBy("line").agg(F.count("*").alias("n_texts"), first.alias("first"), F.min("host_key").alias("host_key"))
+              .where(F.col("n_texts") > max_texts))
+    hosts = (docs.where("text IS NOT NULL").groupBy(_host_key(host).alias("host_key"))
+             .agg(F.count_distinct(_text_key(host)).alias("host_texts")))
+    return (shared.join(hosts, "host_key").where(F.col("n_texts") > max_text_share * F.col("host_texts"))
+            .select("line", "n_texts", F.col("first.text_key").alias("keeper")))
 
 
 def quality_rules(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS, min_words: int = MIN_WORDS,
-                  max_share: float = MAX_SHARE) -> DataFrame:
+                  max_share: float = MAX_SHARE, max_text_share: float = MAX_TEXT_SHARE) -> DataFrame:
     """``docs`` with word statistics, ``base_failed``, ``n_recurring_words``, ``kept`` and ``clean_text``.
 
     ``docs`` needs doc_id, text and the ``host`` column; its columns of the same
     names as results are replaced. ``base_failed``: fewer than ``min_words``
     words, or repeated windows over more than ``max_share`` of them. ``kept`` is
     false for those, and where recurring lines leave fewer than ``min_words``
-    words or cover more than ``max_share``. ``clean_text`` is the text without
+    words or cover more than ``max_share``; see ``recurring_lines`` for
+    ``max_texts`` and ``max_text_share``. ``clean_text`` is the text without
     recurring lines. Null and empty texts fail; a null host is a host of its
     own; repeated rows get equal results; no rows give no rows.
     """
     docs = docs.drop(*ADDED, "clean_text")
-    frequent = stored(recurring_lines(docs, host, max_texts).drop("n_texts"), "recurring-lines")
+    frequent = stored(recurring_lines(docs, host, max_texts, max_text_share).drop("n_texts"), "recurring-lines")
     # Copies of a text give the same lines at the same places.
     marks = stored(_lines(docs, host).join(frequent, "line").where("text_key != keeper")
                    .groupBy("text_key", "place").agg(F.min(F.struct("line", "words")).alias("found"))

@@ -67,6 +67,20 @@ def test_recurring_lines_are_taken_out_of_all_but_the_first_text(spark):
     assert quality_rules(table(spark, texts), max_texts=20).where("kept").count() == 15
 
 
+def test_recurring_lines_are_judged_by_their_share_of_a_host(spark):
+    """Made-up hosts of 48 and 240 texts; a notice stands in every eighth text, a saying in every thirtieth."""
+    letters = lambda i: "".join(chr(ord("a") + int(x)) for x in str(i))
+    own = lambda i: " ".join(f"{letters(i)}x{letters(k)}" for k in range(60))
+    text = lambda i: "\n".join([own(i)] + ["All rights reserved"] * (i % 8 == 0) + ["Well begun is half done"] * (i % 30 == 0))
+    small, large = table(spark, [(i, text(i)) for i in range(48)], source="s"), table(spark, [(i, text(i)) for i in range(240)], source="l")
+    rows = quality_rules(small.withColumn("doc_id", F.col("doc_id") + 1000).union(large)).collect()
+    assert len(rows) == 288 and all(r["kept"] for r in rows)
+    for r in rows:
+        i = r["doc_id"] % 1000
+        assert r["n_recurring_words"] == (3 if i % 8 == 0 and i else 0), r["doc_id"]
+        assert ("All rights reserved" in r["clean_text"]) == (i == 0) and ("Well begun" in r["clean_text"]) == (i % 30 == 0)
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     draw = random.Random(1)
     syllables = {"aa": ["ka", "to", "mi", "ra"], "bb": ["sch", "ung", "ver", "en"], "cc": ["слово", "мир", "да", "нет"]}
