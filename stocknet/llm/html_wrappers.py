@@ -11,9 +11,11 @@ a page picks that page's article blocks.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 import regex
@@ -30,7 +32,7 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 LOOSE = frozenset("p li dt dd tr td th thead tbody tfoot option html head body".split())
 EMPTY = frozenset("area base col embed hr input link meta param source track".split())
 #: Elements, and words in class, id or role, that surround an article; and those that hold it.
-AROUND = frozenset("nav header footer aside form button select dialog menu figure".split())
+AROUND = frozenset("nav header footer aside form button select dialog menu".split())
 AROUND_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus "
     "dialog footer header masthead menu modal nav navbar navigation newsletter notice popup promo promoted related "
@@ -49,13 +51,68 @@ PATIENCE = 1.0
 
 
 def _tag(name: str, attributes: str) -> str:
-    """A block tag with its part in the page: ``!`` surrounds, ``=`` holds an article."""
+    """A block tag with its part in the page: ``!`` surrounds, ``=`` holds an article.
+
+    What html and body are called tells of the whole page.
+    """
+    if name in ("html", "body"):
+        return f"<{name}>"
     words = {w for m in HINT.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
     if name in AROUND or words & AROUND_WORDS and name not in ARTICLE:
         return f"<{name}!>"
     return f"<{name}=>" if name in ARTICLE or words & ARTICLE_WORDS else f"<{name}>"
 
 
+class _Element(NamedTuple):
+    name: str
+    around: bool
+    article: bool
+    at: int
+
+
+def _follow(path: list[_Element], token: str, at: int = 0) -> None:
+    """Brings the open elements up to date with a tag of a shape, the ``at``-th of its tokens."""
+    if token.startswith("</"):
+        names = [x.name for x in path]
+        if token[2:-1] in names:
+            del path[len(names) - 1 - names[::-1].index(token[2:-1]):]
+        return
+    name = token[1:-1].rstrip("!=")
+    while path and path[-1].name in LOOSE and (path[-1].name == name or name not in LOOSE and path[-1].name == "p"):
+        path.pop()
+    inside = any(x.article for x in path)
+    path.append(_Element(name, token[-2] == "!" and not (name == "header" and inside), token[-2] == "=", at))
+
+
+def _clear_frames(shape: list[str], blocks: list[str]) -> None:
+    """Takes the mark of surroundings off elements that contain the page's article.
+
+    That is the article element with most text, unless more text stands outside
+    of articles and surroundings. Where all text is surrounded and there is no
+    article element, elements with surroundings of their own are frames.
+    """
+    path: list[_Element] = []
+    held, frames, frames_of = Counter(), set(), {}
+    sizes = map(len, blocks)
+    for at, token in enumerate(shape):
+        if token != "#":
+            _follow(path, token, at)
+            if token[-2] == "=":
+                frames_of[at] = [x.at for x in path if x.around]
+            continue
+        size, around = next(sizes), [k for k, x in enumerate(path) if x.around]
+        articles = [x.at for x in path[around[-1] + 1 if around else 0:] if x.article]
+        for article in articles or ([] if around else [None]):
+            held[article] += size
+        if len(around) > 1 and path[around[0]].name not in AROUND - {"form"}:
+            frames.add(path[around[0]].at)
+    found = frames_of.get(max(held, key=held.get), []) if held else frames
+    for at in found:
+        shape[at] = shape[at].replace("!", "")
+    if found and not held:
+        _clear_frames(shape, blocks)
+
+
 def page_shape(html: str) -> tuple[str, list[str]]:
     """The shape of a page, ``#`` for each text block, and the blocks' texts."""
     shape, blocks, text, at = [], [], [], 0
@@ -80,6 +137,7 @@ def page_shape(html: str) -> tuple[str, list[str]]:
         shape.append(f"</{name}>" if token[2] else _tag(name, token[4]))
     text.append(html[at:])
     close()
+    _clear_frames(shape, blocks)
     return "".join(shape), blocks
 
 
@@ -131,18 +189,10 @@ def slot_pattern(wrapper: str) -> regex.Pattern:
     out, path = [], []
     for token in re.findall(r"<[^<>]*>|[#()+?]", wrapper):
         if token == "#":
-            around, inside = any(x[1] for x in path), any(x[2] for x in path)
+            around, inside = any(x.around for x in path), any(x.article for x in path)
             token = "#" if around else f"(?P<{'article' if inside else 'free'}>#)"
-        elif token.startswith("</"):
-            names = [x[0] for x in path]
-            if token[2:-1] in names:
-                del path[len(names) - 1 - names[::-1].index(token[2:-1]):]
         elif token.startswith("<"):
-            name = token[1:-1].rstrip("!=")
-            while path and path[-1][0] in LOOSE and (path[-1][0] == name or name not in LOOSE and path[-1][0] == "p"):
-                path.pop()
-            inside = any(x[2] for x in path)
-            path.append((name, token[-2] == "!" and not (name == "header" and inside), token[-2] == "="))
+            _follow(path, token)
         out.append("(?:" if token == "(" else token)
     return regex.compile("".join(out))
 

@@ -90,6 +90,23 @@ def test_article_text_is_told_from_its_surroundings(spark):
                    (6, "plain < text")]
 
 
+def test_elements_around_the_article_do_not_hide_it(spark):
+    """Made-up pages whose frames are named after what else they hold."""
+    around = "<nav><p>Menu</p></nav>{}<div class='comments'><article><p>Nice!</p></article></div><footer>(c)</footer>"
+    article = "<article><h1>One</h1><p>some more text</p><figure><pre>x = 1</pre><figcaption>Code</figcaption></figure></article>"
+    body = "<body class='single has-sidebar'>{}</body>"
+    framed = "<body><div id='page' class='header-fixed'>{}</div></body>"
+    teaser = "<div><h1>One</h1><p>some more text</p></div><div class='related'><article>Other</article></div>"
+    wrapped = "<main><h1>One</h1><div class='sidebar-wrap'><article>some more text</article><aside>Ads</aside></div></main>"
+    whole = "One\nsome more text\nx = 1\nCode"
+    cases = [(body.format(around.format(article)), whole), (framed.format(around.format(article)), whole),
+             (f"<form id='all'>{around.format(article)}</form>", whole), (body.format(teaser), "One\nsome more text"),
+             (body.format(around.format(wrapped)), "One\nsome more text"),
+             (framed.format("<nav>Menu</nav><div><p>some text</p></div>"), "some text"), ("<header><h1>Site</h1><nav>Menu</nav></header>", "")]
+    pages = spark.createDataFrame([(i, f"http://{i}.example/", h) for i, (h, _) in enumerate(cases)], "page_id long, url string, html string")
+    assert [r["text"] for r in extract_text(pages).orderBy("page_id").collect()] == [text for _, text in cases]
+
+
 def test_urls_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: datetime(2025, 1, n)
     entries = spark.createDataFrame([
