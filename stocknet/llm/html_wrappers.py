@@ -1,19 +1,22 @@
 """Main text of web pages through wrappers inferred from each host's pages.
 
-A page is reduced to its shape: block tags and text slots. Repeated blocks are
+A page is reduced to its shape: block tags and texts. Texts that stay the same
+on most pages of a host are its template, all others are slots. Repeated blocks are
 folded into groups, then the shapes of one host are aligned one after another:
 where they differ, a block becomes optional or repeated. The result is a
-regular expression without alternatives that generates the host's pages. Its
-text slots are marked once as article or surroundings, and matching it against
-a page picks that page's article blocks.
+regular expression without alternatives that generates the host's pages. Texts
+in articles, in surroundings and outside of both are told apart by the page's own
+elements before shapes are aligned, and matching the wrapper against a page picks that page's article blocks. Template text is left out, except
+inside of article elements.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -44,10 +47,12 @@ TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(
 HINT = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: The longest repeated group, in blocks, and how alike shapes of one wrapper must be.
 GROUP_BLOCKS, ALIKE = 12, 0.5
-REPEATED = regex.compile(rf"((?:<[^<>]*>#*){{1,{GROUP_BLOCKS}}}?)\1+")
-ITEM = regex.compile(r"\((?:[^()]|(?R))*\)[+?]|<[^<>]*>|#")
+REPEATED = regex.compile(rf"((?:<[^<>]*>[#%@]*){{1,{GROUP_BLOCKS}}}?)\1+")
+ITEM = regex.compile(r"\((?:[^()]|(?R))*\)[+?]|<[^<>]*>|[#%@]")
 #: Seconds after which matching a page is given up in favour of its own shape.
 PATIENCE = 1.0
+#: A text is template if more than this share of a host's distinct pages hold it, and at least so many.
+TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 3
 
 
 def _tag(name: str, attributes: str) -> str:
@@ -84,23 +89,26 @@ def _follow(path: list[_Element], token: str, at: int = 0) -> None:
     path.append(_Element(name, token[-2] == "!" and not (name == "header" and inside), token[-2] == "=", at))
 
 
-def _clear_frames(shape: list[str], blocks: list[str]) -> None:
-    """Takes the mark of surroundings off elements that contain the page's article.
+def _place_texts(shape: list[str], blocks: list[str]) -> None:
+    """Marks texts in articles as ``%`` and those in surroundings as ``@``; others stay ``#``.
 
-    That is the article element with most text, unless more text stands outside
+    Elements that contain the page's article do not count as surroundings.
+
+    The article is the element of that kind with most text, unless more text stands outside
     of articles and surroundings. Where all text is surrounded and there is no
     article element, elements with surroundings of their own are frames.
     """
     path: list[_Element] = []
-    held, frames, frames_of = Counter(), set(), {}
+    held, frames, frames_of, kinds = Counter(), set(), {}, {}
     sizes = map(len, blocks)
     for at, token in enumerate(shape):
-        if token != "#":
+        if token not in "#%@":
             _follow(path, token, at)
             if token[-2] == "=":
                 frames_of[at] = [x.at for x in path if x.around]
             continue
         size, around = next(sizes), [k for k, x in enumerate(path) if x.around]
+        kinds[at] = "@" if around else "%" if any(x.article for x in path) else "#"
         articles = [x.at for x in path[around[-1] + 1 if around else 0:] if x.article]
         for article in articles or ([] if around else [None]):
             held[article] += size
@@ -109,12 +117,14 @@ def _clear_frames(shape: list[str], blocks: list[str]) -> None:
     found = frames_of.get(max(held, key=held.get), []) if held else frames
     for at in found:
         shape[at] = shape[at].replace("!", "")
-    if found and not held:
-        _clear_frames(shape, blocks)
+    if found:
+        return _place_texts(shape, blocks)
+    for at, kind in kinds.items():
+        shape[at] = kind
 
 
 def page_shape(html: str) -> tuple[str, list[str]]:
-    """The shape of a page, ``#`` for each text block, and the blocks' texts."""
+    """The shape of a page, one of ``#%@`` for each text block, and the blocks' texts."""
     shape, blocks, text, at = [], [], [], 0
 
     def close() -> None:
@@ -137,10 +147,21 @@ def page_shape(html: str) -> tuple[str, list[str]]:
         shape.append(f"</{name}>" if token[2] else _tag(name, token[4]))
     text.append(html[at:])
     close()
-    _clear_frames(shape, blocks)
+    _place_texts(shape, blocks)
     return "".join(shape), blocks
 
 
+def text_keys(blocks: list[str]) -> list[int]:
+    """Hashes by which the texts of a host's pages are compared."""
+    return [int.from_bytes(blake2b(x.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True) for x in blocks]
+
+
+def mark_template(shape: str, texts: Iterable[int], template: Collection[int]) -> str:
+    """The shape with ``@`` in place of ``#`` for texts of the host's template."""
+    known = (x in template for x in texts)
+    return re.sub("[#%@]", lambda m: "@" if next(known) and m[0] == "#" else m[0], shape) if len(template) else shape
+
+
 def fold(shape: str) -> list[str]:
     """Items of a shape or wrapper, repeated blocks folded into ``(...)+``."""
     return ITEM.findall(REPEATED.sub(lambda m: f"({m[1]})+", shape))
@@ -185,16 +206,9 @@ def add_shape(wrappers: list[str], shape: str) -> list[str]:
 
 
 def slot_pattern(wrapper: str) -> regex.Pattern:
-    """The wrapper as a pattern: groups ``article`` and ``free`` catch text in articles and outside of anything."""
-    out, path = [], []
-    for token in re.findall(r"<[^<>]*>|[#()+?]", wrapper):
-        if token == "#":
-            around, inside = any(x.around for x in path), any(x.article for x in path)
-            token = "#" if around else f"(?P<{'article' if inside else 'free'}>#)"
-        elif token.startswith("<"):
-            _follow(path, token)
-        out.append("(?:" if token == "(" else token)
-    return regex.compile("".join(out))
+    """The wrapper as a pattern: groups ``article`` and ``free`` catch text in articles and slots outside of anything."""
+    groups = {"(": "(?:", "%": "(?P<article>%)", "#": "(?P<free>#)"}
+    return regex.compile(re.sub("[(%#]", lambda m: groups[m[0]], wrapper))
 
 
 class _Reader:
@@ -212,16 +226,17 @@ class _Reader:
         except TimeoutError:
             return None
 
-    def text(self, html: str | None, wrappers: tuple[str, ...]) -> str:
+    def text(self, html: str | None, wrappers: tuple[str, ...], template: frozenset[int]) -> str:
         shape, blocks = page_shape(html or "")
+        shape = mark_template(shape, text_keys(blocks) if template else (), template)
         if (wrappers, shape) not in self.slots:
             if len(self.slots) > 50_000:
                 self.slots.clear()
                 self.patterns.clear()
             match = next((m for w in wrappers if (m := self._match(w, shape))), None) or slot_pattern(shape).fullmatch(shape)
             found = match.capturesdict()
-            starts = match.starts("article" if found.get("article") else "free") if any(found.values()) else []
-            number = {at: k for k, at in enumerate(m.start() for m in re.finditer("#", shape))}
+            starts = next((match.starts(kind) for kind in ("article", "free") if found.get(kind)), [])
+            number = {at: k for k, at in enumerate(m.start() for m in re.finditer("[#%@]", shape))}
             self.slots[wrappers, shape] = sorted(number[x] for x in starts)
         return "\n".join(blocks[k] for k in self.slots[wrappers, shape])
 
@@ -231,8 +246,34 @@ def host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
+def _shapes(pages: DataFrame) -> DataFrame:
+    """Shape and text hashes of every page that has any, as (host, shape, texts)."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(name, shape, text_keys(blocks)) for name, html in zip(batch["host"], batch["html"])
+                     for shape, blocks in [page_shape(html or "")] if shape]
+            yield pd.DataFrame(found, columns=["host", "shape", "texts"], dtype=object)
+
+    return pages.select(host(F.col("url")).alias("host"), "html").mapInPandas(read, "host string, shape string, texts array<long>")
+
+
+def template_texts(shapes: DataFrame) -> DataFrame:
+    """Hashes of the texts that most distinct pages of a host hold, as (host, template); copies of a page count once.
+
+    More than half of the pages hold each, so a host has at most twice as many as a page has on average.
+    """
+    distinct = shapes.select("host", F.xxhash64("texts").alias("page"), F.array_distinct("texts").alias("texts"))
+    distinct = distinct.dropDuplicates(["host", "page"])
+    total = distinct.groupBy("host").agg(F.count("*").alias("pages"))
+    held = (distinct.select("host", F.explode("texts").alias("text")).groupBy("host", "text").agg(F.count("*").alias("n"))
+            .where(F.col("n") >= TEMPLATE_PAGES))
+    return (held.join(total, "host").where(F.col("n") > TEMPLATE_SHARE * F.col("pages"))
+            .groupBy("host").agg(F.collect_list("text").alias("template")))
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Wrappers of every host of ``pages`` (url, html), as (host, wrappers).
+    """Wrappers and template texts of every host of ``pages`` (url, html), as (host, wrappers, template).
 
     Every task aligns the pages it reads and hands on one short list per host;
     those are aligned in turn, so no host's pages ever meet in one place.
@@ -242,16 +283,24 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         hosts: dict[str, list[str]] = {}
         seen: set[tuple[str, str]] = set()
         for batch in batches:
-            for name, page in zip(batch["host"], batch.iloc[:, 1]):
-                for shape in page if page is not None and not isinstance(page, str) else [page_shape(page or "")[0]]:
-                    if shape and (name, shape) not in seen:
+            for name, found in zip(batch["host"], batch["wrappers"]):
+                for shape in found:
+                    if (name, shape) not in seen:
                         seen.add((name, shape))
                         hosts[name] = add_shape(hosts.get(name, []), shape)
         yield pd.DataFrame({"host": list(hosts), "wrappers": list(hosts.values())}, dtype=object)
 
+    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return aligned(pd.DataFrame({"host": batch["host"], "wrappers": [
+            [mark_template(shape, texts, set(template) if template is not None else ())]
+            for shape, texts, template in zip(batch["shape"], batch["texts"], batch["template"])]}) for batch in batches)
+
     schema = "host string, wrappers array<string>"
-    parts = pages.select(host(F.col("url")).alias("host"), "html").mapInPandas(aligned, schema)
-    return parts.repartition("host").sortWithinPartitions("host", "wrappers").mapInPandas(aligned, schema)
+    shapes = stored(_shapes(pages), "page-shapes")
+    templates = stored(template_texts(shapes), "templates")
+    parts = shapes.join(templates, "host", "left").select("host", "shape", "texts", "template").mapInPandas(marked, schema)
+    wrappers = parts.repartition("host").sortWithinPartitions("host", "wrappers").mapInPandas(aligned, schema)
+    return wrappers.join(templates, "host", "left")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -259,17 +308,20 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded and white space inside a block is one
     space. A page without article element gives all text outside menus,
-    headers, notices and the like. Null and empty pages, and pages without
+    headers, notices and the like that is not the same on most pages of its host
+    (on three at least). Null and empty pages, and pages without
     text, give an empty text; a page whose URL is null or has no host is read
     with the wrapper of all such pages. A column ``text`` is replaced.
     """
-    wrappers = stored(infer_wrappers(pages), "wrappers").withColumnsRenamed({"host": "__host", "wrappers": "__wrappers"})
+    wrappers = stored(infer_wrappers(pages), "wrappers").withColumnsRenamed({"host": "__host", "wrappers": "__wrappers", "template": "__template"})
     reader = _Reader()
 
     @F.pandas_udf("string")
-    def article(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for html, known in batches:
-            yield pd.Series([reader.text(h, tuple(w) if w is not None else ()) for h, w in zip(html, known)], dtype=object)
+    def article(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for columns in batches:
+            yield pd.Series([reader.text(html, tuple(w) if w is not None else (), frozenset(t) if t is not None else frozenset())
+                             for html, w, t in zip(*columns)], dtype=object)
 
     named = pages.drop("text").withColumn("__host", host(F.col("url")))
-    return named.join(wrappers, "__host", "left").withColumn("text", article("html", "__wrappers")).drop("__host", "__wrappers")
+    return (named.join(wrappers, "__host", "left").withColumn("text", article("html", "__wrappers", "__template"))
+            .drop("__host", "__wrappers", "__template"))

@@ -107,6 +107,21 @@ def test_elements_around_the_article_do_not_hide_it(spark):
     assert [r["text"] for r in extract_text(pages).orderBy("page_id").collect()] == [text for _, text in cases]
 
 
+def test_texts_that_stay_the_same_on_a_host_are_left_out(spark):
+    """Made-up pages without article elements, whose menus and notices stand in plain elements."""
+    plain = ("<body><div><ul><li>Home<li>About us</ul></div>{}<div><h1>Title {}</h1><p>text {}</p><p>Summary</p></div>"
+             "<div>All rights reserved</div></body>")
+    kept = "<body><div>Home</div><article><h1>Title {}</h1><p>All rights reserved</p></article></body>"
+    rows = [(i, "http://a.example/", plain.format("<p>Sale!</p>" * (i % 4 > 0), i, i).replace("Summary", f"Summary {i // 2}")) for i in range(8)]
+    rows += [(8, "http://a.example/", kept.format(8)), (9, "http://b.example/", plain.format("", 9, 9)), (10, "http://b.example/", plain.format("", 9, 9)),
+             (11, "http://b.example/", plain.format("", 9, 9))]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(8)] == [f"Title {i}\ntext {i}\nSummary {i // 2}" for i in range(8)]
+    assert got[8] == "Title 8\nAll rights reserved"
+    # Copies of one page do not show what stays the same.
+    assert {got[i] for i in (9, 10, 11)} == {"Home\nAbout us\nTitle 9\ntext 9\nSummary\nAll rights reserved"}
+
+
 def test_urls_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: datetime(2025, 1, n)
     entries = spark.createDataFrame([
