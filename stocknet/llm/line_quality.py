@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stocknet.llm.storage import stored
 
 BLANKS = r"[\x20\x09-\x0D]+"
-#: Share of a host's distinct texts that may hold the same line, and how many may on any host, however small.
+#: Share of a host's distinct documents that may hold the same line, and how many may on any host, however small.
 MAX_TEXT_SHARE, MAX_TEXTS = 0.05, 5
 #: Words that a document must have, before and after recurring lines are taken out.
 MIN_WORDS = 50
@@ -32,9 +32,9 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
 
 
-def _text_key(host: str) -> Column:
-    """Equal for equal texts of one host, so that copies share their results."""
-    return F.xxhash64(F.col(host), F.col("text"))
+def _doc_key(host: str) -> Column:
+    """Equal for rows of one host that repeat doc_id and text, so that they count once and share their results."""
+    return F.xxhash64(F.col(host), F.col("doc_id"), F.col("text"))
 
 
 def _host_key(host: str) -> Column:
@@ -93,33 +93,32 @@ def word_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame, host: str) -> DataFrame:
-    """Every line with a word, as (host_key, text_key, doc_id, place, line, words)."""
+    """Every line with a word, as (host_key, doc_key, doc_id, place, line, words)."""
     found = F.transform(F.split("text", "\n"), lambda line: F.struct(line_key(F.col(host), line).alias("line"),
                                                                      F.size(_words(line)).alias("words")))
     return (docs.where("text IS NOT NULL")
-            .select(_host_key(host).alias("host_key"), _text_key(host).alias("text_key"), "doc_id",
+            .select(_host_key(host).alias("host_key"), _doc_key(host).alias("doc_key"), "doc_id",
                     F.posexplode(found).alias("place", "found"))
-            .select("host_key", "text_key", "doc_id", "place", "found.line", "found.words").where("words > 0"))
+            .select("host_key", "doc_key", "doc_id", "place", "found.line", "found.words").where("words > 0"))
 
 
 def recurring_lines(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS,
                     max_text_share: float = MAX_TEXT_SHARE) -> DataFrame:
-    """Lines (hashed with their host) that recur: more distinct texts hold them than the host's limit.
+    """Lines (hashed with their host) that recur: more distinct documents hold them than the host's limit.
 
-    The limit is ``max_text_share`` of the host's distinct texts, but at least
+    The limit is ``max_text_share`` of the host's distinct documents, but at least
     ``max_texts``, so that a larger table of the same kind is judged alike.
-    Exact copies of a text count once: dropping those is the task of
-    deduplication. ``keeper`` is the text that keeps the line: the one with the
-    smallest doc_id.
+    Copies of a text under other doc_ids count too. ``keeper`` is the document
+    that keeps the line: the one with the smallest doc_id.
     """
-    texts = _lines(docs, host).groupBy("line", "text_key").agg(F.min("doc_id").alias("doc_id"), F.min("host_key").alias("host_key"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
-    shared = (texts.groupBy("line").agg(F.count("*").alias("n_texts"), first.alias("first"), F.min("host_key").alias("host_key"))
-              .where(F.col("n_texts") > max_texts))
+    holders = _lines(docs, host).groupBy("line", "doc_key").agg(F.min("doc_id").alias("doc_id"), F.min("host_key").alias("host_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key"))
+    shared = (holders.groupBy("line").agg(F.count("*").alias("n_docs"), first.alias("first"), F.min("host_key").alias("host_key"))
+              .where(F.col("n_docs") > max_texts))
     hosts = (docs.where("text IS NOT NULL").groupBy(_host_key(host).alias("host_key"))
-             .agg(F.count_distinct(_text_key(host)).alias("host_texts")))
-    return (shared.join(hosts, "host_key").where(F.col("n_texts") > max_text_share * F.col("host_texts"))
-            .select("line", "n_texts", F.col("first.text_key").alias("keeper")))
+             .agg(F.count_distinct(_doc_key(host)).alias("host_docs")))
+    return (shared.join(hosts, "host_key").where(F.col("n_docs") > max_text_share * F.col("host_docs"))
+            .select("line", "n_docs", F.col("first.doc_key").alias("keeper")))
 
 
 def quality_rules(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS, min_words: int = MIN_WORDS,
@@ -136,16 +135,16 @@ def quality_rules(docs: DataFrame, host: str = "source", max_texts: int = MAX_TE
     own; repeated rows get equal results; no rows give no rows.
     """
     docs = docs.drop(*ADDED, "clean_text")
-    frequent = stored(recurring_lines(docs, host, max_texts, max_text_share).drop("n_texts"), "recurring-lines")
-    # Copies of a text give the same lines at the same places.
-    marks = stored(_lines(docs, host).join(frequent, "line").where("text_key != keeper")
-                   .groupBy("text_key", "place").agg(F.min(F.struct("line", "words")).alias("found"))
-                   .groupBy(F.col("text_key").alias("__key"))
+    frequent = stored(recurring_lines(docs, host, max_texts, max_text_share).drop("n_docs"), "recurring-lines")
+    # Repeated rows give the same lines at the same places.
+    marks = stored(_lines(docs, host).join(frequent, "line").where("doc_key != keeper")
+                   .groupBy("doc_key", "place").agg(F.min(F.struct("line", "words")).alias("found"))
+                   .groupBy(F.col("doc_key").alias("__key"))
                    .agg(F.sum("found.words").alias("__recurring"), F.collect_set("found.line").alias("__lines")),
-                   "marked-texts")
+                   "marked-documents")
     rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("__lines", line_key(F.col(host), line)))
     # A merge join, as marks grow with the documents; only wanted columns take part in it.
-    marked = (word_statistics(docs).withColumn("__key", _text_key(host)).join(marks.hint("merge"), "__key", "left")
+    marked = (word_statistics(docs).withColumn("__key", _doc_key(host)).join(marks.hint("merge"), "__key", "left")
               .withColumn("clean_text", F.when(F.col("__lines").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))))
     recurring = F.coalesce("__recurring", F.lit(0).cast("long"))
     base_failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_share * F.col("n_words"))

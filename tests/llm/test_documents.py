@@ -81,6 +81,13 @@ def test_recurring_lines_are_judged_by_their_share_of_a_host(spark):
         assert ("All rights reserved" in r["clean_text"]) == (i == 0) and ("Well begun" in r["clean_text"]) == (i % 30 == 0)
 
 
+def test_copies_of_a_page_count_as_documents(spark):
+    """Made-up host on which one page stands 20 times."""
+    own = lambda name: " ".join(f"{name}{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(60))
+    rows = quality_rules(table(spark, [(i, own("copy")) for i in range(20)] + [(30 + i, own("q" * (i + 1))) for i in range(20)])).collect()
+    assert sorted(r["doc_id"] for r in rows if r["kept"]) == [0, *range(30, 50)]
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     draw = random.Random(1)
     syllables = {"aa": ["ka", "to", "mi", "ra"], "bb": ["sch", "ung", "ver", "en"], "cc": ["слово", "мир", "да", "нет"]}
