@@ -56,7 +56,8 @@ def _repeat_words(words: Column) -> Column:
     """Words inside three-word windows that occur twice or more among ``words``.
 
     Window hashes are sorted with their positions in the low bits; equal
-    neighbours give the positions, and those the words that they cover.
+    neighbours may be repeated. Those few are sorted by their words, as the
+    hashes of long texts are short. The positions give the words that they cover.
     """
     left, right = (lambda x, n, name=name: F.call_function(name, x, n) for name in ("shiftleft", "shiftrightunsigned"))
     bits = F.length(F.bin(F.size(words)))
@@ -66,8 +67,12 @@ def _repeat_words(words: Column) -> Column:
             F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)), n).bitwiseOR(i))
         same = lambda x, other: F.coalesce(right(x, n) == right(other, n), F.lit(False))
         repeated = lambda all_: F.filter(all_, lambda x, i: same(x, F.get(all_, i + 1)) | same(x, F.get(all_, i - 1)))
-        places = F.sort_array(F.transform(_bound(F.sort_array(windows), repeated),
-                                          lambda x: x.bitwiseAND(left(F.lit(1).cast("long"), n) - 1)))
+        likely = F.transform(_bound(F.sort_array(windows), repeated), lambda x: x.bitwiseAND(left(F.lit(1).cast("long"), n) - 1))
+        spelled = F.transform(likely, lambda at: F.struct(
+            F.slice(words, at.cast("int") + 1, F.lit(3)).alias("window"), at.alias("at")))
+        equal = lambda x, other: F.coalesce(x["window"] == other["window"], F.lit(False))
+        certain = lambda all_: F.filter(all_, lambda x, i: equal(x, F.get(all_, i + 1)) | equal(x, F.get(all_, i - 1)))
+        places = F.sort_array(F.transform(_bound(F.sort_array(spelled), certain), lambda x: x["at"]))
         return _bound(places, lambda at: F.aggregate(
             F.transform(at, lambda x, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(at, i + 1) - x, F.lit(3).cast("long")))),
             F.lit(0).cast("long"), lambda total, x: total + x))

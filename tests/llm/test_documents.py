@@ -54,6 +54,12 @@ def test_word_statistics_match_plain_counts(spark):
         assert tuple(got[i][n] for n in names) == want, (i, text and text[:50])
 
 
+def test_windows_with_like_hashes_are_no_repeats(spark):
+    """The hashes of the made-up text's first and last window differ in their highest bits only."""
+    text = " ".join(["a6649581 b c", *(f"w{i}" for i in range(70_000)), "a11084872 b c"])
+    assert quality_rules(table(spark, [(1, text)])).first()["n_repeat_words"] == 0
+
+
 def test_recurring_lines_are_taken_out_of_all_but_the_first_text(spark):
     letter = lambda i: chr(ord("a") + i)
     own = lambda i, n: " ".join(f"{letter(i)}{letter(k % 26)}{letter(k // 26)}" for k in range(n))  # digits count alike
