@@ -69,7 +69,9 @@ def share_budget(children: DataFrame) -> DataFrame:
 def leaf_budgets(leaves: DataFrame, levels: list[str], weights: Mapping[tuple, float], target: float | None,
                  max_epochs: int) -> DataFrame:
     """``leaves`` (the levels and ``tokens``) with the ``budget`` of each."""
-    leaves = leaves.withColumn("capacity", F.col("tokens") * float(max_epochs))
+    # What a weight of 0 leaves out, on any level, gives nothing; its share goes to others.
+    wanted = F.least(F.lit(1.0), *[_weight(_node(levels[:depth]), weights) for depth in range(1, len(levels) + 1)]) > 0
+    leaves = leaves.withColumn("capacity", F.when(wanted, F.col("tokens") * float(max_epochs)).otherwise(0.0))
     total = F.sum("tokens") if target is None else F.lit(float(target))
     above = leaves.agg(F.least(total, F.sum("capacity")).alias("budget")).select(F.lit("[]").alias("node"), "budget")
     for depth in range(1, len(levels) + 1):

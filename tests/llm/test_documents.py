@@ -162,6 +162,8 @@ def test_mix_moves_shortages_to_siblings_first(spark):
     # German gives two epochs (20 of its 50 tokens); English web text, not books, makes up for it.
     assert tokens(target=200, max_epochs=2) == {("web", "en"): 80, ("web", "de"): 20, ("books", "en"): 100}
     assert tokens(target=120, max_epochs=1, weights={("books",): 2.0, ("web", "de"): 0.0}) == {("web", "en"): 40, ("books", "en"): 80}
+    # What is left out adds nothing to its parent's capacity.
+    assert tokens(target=100, max_epochs=1, weights={("web", "en"): 0.0}) == {("web", "de"): 10, ("books", "en"): 90}
     assert tokens(target=10_000, max_epochs=3) == {("web", "en"): 300, ("web", "de"): 30, ("books", "en"): 300}
     assert mix_sources(docs.where("false"), levels).isEmpty()
 
