@@ -30,8 +30,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the corpus's languages, labelled with the language that their text shows."""
-    found = identify_language(docs, train_profiles(docs))
+    """Documents in one of the corpus's languages, labelled with the language that their text shows.
+
+    Where no document names a language, none can be learnt: all texts with letters stay, without a label.
+    """
+    profiles = train_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, profiles)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)
     return found.where(known).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 

@@ -12,6 +12,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from stocknet.llm.components import connected_components
 from stocknet.llm.language_id import identify_language, train_profiles
 from stocknet.llm.line_quality import quality_rules
@@ -107,6 +108,12 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert identify_language(docs, train_profiles(docs.where("false"))).where("lang_pred != 'und'").isEmpty()
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    docs = table(spark, [(1, "some words"), (2, "слово"), (3, "12 -- 3"), (4, ""), (5, None)], lang=None)
+    rows = keep_known_languages(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["lang"]) for r in rows] == [(1, None), (2, None)]
+
+
 def brute_groups(prints, max_bits=3):
     label = list(range(len(prints)))
     changed = True
