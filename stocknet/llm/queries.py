@@ -14,6 +14,7 @@ from stocknet.llm.bpe import transcode
 from stocknet.llm.embedding_dedup import embedding_groups
 from stocknet.llm.html_wrappers import extract_text
 from stocknet.llm.language_id import identify_language, train_profiles
+from stocknet.llm.line_dedup import drop_common_lines
 from stocknet.llm.line_quality import quality_rules
 from stocknet.llm.mixing import mix_sources
 from stocknet.llm.simhash_dedup import simhash_groups
@@ -82,6 +83,12 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
                     "kept", "n_recurring_words"))
 
 
+def lines_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines of every document are common to many, and a digest of the text without them."""
+    return (drop_common_lines(_table(spark, root, "documents").select("doc_id", "text"))
+            .select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("clean_text").cast("binary"), 256).alias("kept_sha256")))
+
+
 def embedding_links(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate links and group of every embedding."""
     return embedding_groups(_table(spark, root, "embeddings").select("vec_id", "embedding"))
