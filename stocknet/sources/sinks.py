@@ -1,10 +1,9 @@
 """Written tables: the per-line positions table and the dated KPI history.
 
-Both are partitioned Parquet written with dynamic partition overwrite, so a
-rerun replaces exactly the partitions it produces and leaves the others
-alone. Spark's commit protocol only publishes a partition when the write job
-commits, so a crash part-way leaves the previous copy, and the next run
-replaces it: there is never a duplicate or half-written partition.
+Both are partitioned Parquet. A run replaces exactly the partitions that it
+produces, all of them in one step (see :mod:`stocknet.sources.versions`): a
+reader sees the table before or after the run, and a run that stopped part-way
+changes nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +15,10 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StringType, Struc
 
 from stocknet.functions.parsing import QUANTITY_TYPE
 from stocknet.operators.netting import DEFAULT_HORIZONS, kpi_columns, position_columns
+from stocknet.sources.versions import VersionedTable
 
+POSITION_PARTITIONS = ("department", "line")
+HISTORY_PARTITIONS = ("run_date", "department")
 
 # Written with one row per line of a run, so a line left without positions
 # still has its partition replaced; never returned by ``read_positions``.
@@ -36,11 +38,6 @@ def history_schema(horizons=DEFAULT_HORIZONS) -> StructType:
                       + [StructField(c, LongType()) for c in kpi_columns(horizons)])
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_cols).parquet(path))
-
-
 def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The table at ``path`` read with an explicit schema (so partition values such
     as ``0301`` stay text), or None when nothing was written there yet."""
@@ -52,20 +49,18 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFr
         raise
 
 
-def stored_schema(spark: SparkSession, path: str, partitions: list[str]) -> StructType | None:
-    """Columns of the table at ``path``, or None if there is none yet.
+def stored_history_schema(history: VersionedTable) -> StructType | None:
+    """Columns of a written history, or None if there is none yet.
 
     Types of partition columns are guessed from folder names on reading, so
     those come from the declared history.
     """
-    try:
-        found = spark.read.parquet(path).schema
-    except AnalysisException as err:
-        if any(x in str(err) for x in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
-            return None
-        raise
-    declared = {f.name: f for f in history_schema().fields}
-    return StructType([declared[name] for name in partitions] + [f for f in found.fields if f.name not in partitions])
+    found = history.read()
+    if found is None:
+        return None
+    declared = history_schema()
+    return StructType([declared[name] for name in HISTORY_PARTITIONS]
+                      + [f for f in found.schema.fields if f.name not in HISTORY_PARTITIONS])
 
 
 def write_positions(positions: DataFrame, path: str, run_lines: DataFrame | None = None) -> None:
@@ -81,12 +76,12 @@ def write_positions(positions: DataFrame, path: str, run_lines: DataFrame | None
     if run_lines is not None:
         markers = run_lines.select("department", "line").distinct().withColumn(LINE_MARKER, F.lit(True))
         rows = rows.unionByName(markers, allowMissingColumns=True)
-    _dynamic_overwrite(rows, path, ["department", "line"])
+    VersionedTable(positions.sparkSession, path, POSITION_PARTITIONS).replace(rows)
 
 
 def read_positions(spark: SparkSession, path: str, horizons=DEFAULT_HORIZONS) -> DataFrame:
     schema = positions_schema(horizons)
-    df = read_if_exists(spark, path, schema)
+    df = VersionedTable(spark, path, POSITION_PARTITIONS).read(schema)
     if df is None:
         df = spark.createDataFrame([], schema)
     return df.where(~F.coalesce(F.col(LINE_MARKER), F.lit(False))).select(*position_columns(horizons))
@@ -106,13 +101,11 @@ def append_kpi_history(kpis: DataFrame, path: str, horizons=DEFAULT_HORIZONS) ->
     instead of duplicating it; other dates stay. An existing history keeps its
     columns, whatever horizons the run has. A failed write raises.
     """
-    schema = stored_schema(kpis.sparkSession, path, ["run_date", "department"]) or history_schema(horizons)
-    _dynamic_overwrite(align_to_history(kpis, schema), path, ["run_date", "department"])
+    history = VersionedTable(kpis.sparkSession, path, HISTORY_PARTITIONS)
+    history.replace(align_to_history(kpis, stored_history_schema(history) or history_schema(horizons)))
 
 
 def read_history(spark: SparkSession, path: str, horizons=DEFAULT_HORIZONS) -> DataFrame:
     schema = history_schema(horizons)
-    df = read_if_exists(spark, path, schema)
-    if df is None:
-        return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
+    df = VersionedTable(spark, path, HISTORY_PARTITIONS).read(schema)
+    return spark.createDataFrame([], schema) if df is None else df
