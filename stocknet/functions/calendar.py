@@ -24,9 +24,10 @@ def nth_working_day_after(day: Column, n: int) -> Column:
     return F.date_add(day, offset.cast("int"))
 
 
-def horizon_cutoffs(as_of: date, horizons) -> dict[int, Column]:
-    """Cutoff date per horizon for a run date, as constant-foldable columns."""
-    return {h: nth_working_day_after(F.lit(as_of), h) for h in horizons}
+def horizon_cutoffs(as_of: date | Column, horizons) -> dict[int, Column]:
+    """Cutoff date per horizon for a run date, constant-foldable if that is one date for all rows."""
+    day = as_of if isinstance(as_of, Column) else F.lit(as_of)
+    return {h: nth_working_day_after(day, h) for h in horizons}
 
 
 def leg_transit_days(ship_day: Column, arrival_day: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocknet.operators import cleaning, demand, lines, netting, schedule, supply
-from stocknet.plans import audits, daily_run, order_book, reports, supply_use
+from stocknet.plans import audits, daily_run, order_book, refresh, reports, supply_use
 from stocknet.session import fresh_folder, run_date
 from stocknet.sources import records, sinks
 from stocknet.sources import tables as table_io
@@ -466,6 +466,21 @@ def position_changes(spark: SparkSession, root: str) -> DataFrame:
     return reports.position_changes(old, new)
 
 
+def explain_kpi_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Why each line's shortage moved since the previous snapshot, for every snapshot."""
+    t = PlanningTables(spark, root)
+    dates = daily_run.snapshot_dates(t)
+    return reports.explain_kpi_changes(daily_run.positions_by_date(t, dates, ()), t.line_rules, dates)
+
+
+def refresh_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every position, after all snapshots were applied one at a time."""
+    t = PlanningTables(spark, root)
+    path = fresh_folder(spark, "position-history")
+    refresh.refresh_positions(t, path)
+    return refresh.position_versions(t, path)
+
+
 def kpis_by_horizon(spark: SparkSession, root: str) -> DataFrame:
     """Shortage KPI without safety stock for horizons of 1 to 15 working days."""
     t, as_of = _ctx(spark, root)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocknet.functions.calendar import horizon_cutoffs
@@ -77,8 +77,11 @@ def prepare_orders(orders: DataFrame, order_items: DataFrame, site_map: DataFram
     return schedule_resolved(resolved_orders(orders, order_items, site_map), route_legs, validate)
 
 
-def schedule_resolved(resolved: DataFrame, route_legs: DataFrame, validate: bool = False) -> DataFrame:
-    """Back-schedule already resolved orders (see :func:`resolved_orders`), checking routes first."""
+def schedule_resolved(resolved: DataFrame, route_legs: DataFrame, validate: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+    """Back-schedule already resolved orders (see :func:`resolved_orders`), checking routes first.
+
+    The columns ``by`` are kept beside those of prepared orders.
+    """
     if validate:
         bad = unroutable_orders(resolved, route_legs)
         if not bad.isEmpty():
@@ -90,7 +93,7 @@ def schedule_resolved(resolved: DataFrame, route_legs: DataFrame, validate: bool
     # A filter, since an unused column would take the check with it.
     stuck = ~F.col("production_site").eqNullSafe(F.col("delivery_plant")) & F.col("dispatch_date").isNull()
     failed = F.raise_error(F.concat(F.lit("order cannot be back-scheduled: src_row "), F.col("src_row").cast("string")))
-    return dated.where(F.when(stuck, failed.cast("boolean")).otherwise(F.lit(True))).select(*PREPARED_COLUMNS)
+    return dated.where(F.when(stuck, failed.cast("boolean")).otherwise(F.lit(True))).select(*by, *PREPARED_COLUMNS)
 
 
 def validate_routes(orders: DataFrame, order_items: DataFrame, site_map: DataFrame,
@@ -100,7 +103,7 @@ def validate_routes(orders: DataFrame, order_items: DataFrame, site_map: DataFra
             .select("src_row", "production_site", "delivery_plant", "reason"))
 
 
-def horizon_demand(line_orders: DataFrame, as_of: date, horizons=(3, 5, 10),
+def horizon_demand(line_orders: DataFrame, as_of: date | Column, horizons=(3, 5, 10),
                    keys: tuple[str, ...] = ("line",)) -> DataFrame:
     """Demand per line and order item, in total and up to each working-day cutoff.
 

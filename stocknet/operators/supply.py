@@ -82,12 +82,13 @@ def link_transit_orders(transit: DataFrame, po_links: DataFrame) -> DataFrame:
     return transit.join(distinct_po_links(po_links), PO_KEY, "left")
 
 
-def prepare_transit(transit_snapshot: DataFrame, po_links: DataFrame) -> DataFrame:
+def prepare_transit(transit_snapshot: DataFrame, po_links: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Positive transit split into order-bound and free quantities.
 
     Bound: indicator exactly ``E`` and the purchase item has a link; summed
     per linked sales item (a purchase item linked to two items credits both).
-    Free: everything else, summed per (department, material, plant).
+    Free: everything else, summed per (department, material, plant). Rows that
+    differ in the columns ``by``, such as snapshot dates, are kept apart.
     """
     rows = transit_snapshot.where((F.col("transit_quantity") > 0)
                                   & F.col("mat_number").isNotNull() & F.col("plant").isNotNull())
@@ -97,12 +98,12 @@ def prepare_transit(transit_snapshot: DataFrame, po_links: DataFrame) -> DataFra
     bound_flag = is_bound_indicator(F.col("special_stock_indicator")) & F.col("_linked").isNotNull()
     qty = to_quantity("transit_quantity")
     bound = (flagged.where(bound_flag).join(links, PO_KEY, "inner")
-             .groupBy("department", "mat_number", "plant", "customer_order_number", "customer_order_position")
+             .groupBy(*by, "department", "mat_number", "plant", "customer_order_number", "customer_order_position")
              .agg(F.sum(qty).cast(QUANTITY_TYPE).alias("transit_quantity")))
     free = (flagged.where(~bound_flag)
-            .groupBy("department", "mat_number", "plant")
+            .groupBy(*by, "department", "mat_number", "plant")
             .agg(F.sum(qty).cast(QUANTITY_TYPE).alias("transit_quantity"))
-            .select("department", "mat_number", "plant",
+            .select(*by, "department", "mat_number", "plant",
                     F.lit(None).cast("string").alias("customer_order_number"),
                     F.lit(None).cast("string").alias("customer_order_position"), "transit_quantity"))
     return bound.unionByName(free)
@@ -114,26 +115,27 @@ def normalise_stock_keys(stock: DataFrame) -> DataFrame:
                  .withColumn("customer_order_position", pad_key("customer_order_position", ORDER_POSITION_WIDTH)))
 
 
-def prepare_stock(stock_snapshot: DataFrame, line_rules: DataFrame) -> DataFrame:
+def prepare_stock(stock_snapshot: DataFrame, line_rules: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Usable stock per department: bound to an order item (at any plant) or free per plant.
 
     A stock row counts for every department whose lines list its storage
-    location. NULL quantities add nothing; an all-NULL group gives 0.
+    location. NULL quantities add nothing; an all-NULL group gives 0. Rows that
+    differ in the columns ``by``, such as snapshot dates, are kept apart.
     """
     locations = department_locations(line_rules)
     rows = (normalise_stock_keys(stock_snapshot.where(F.col("mat_number").isNotNull()))
             .join(locations, "storage_location", "inner"))
     qty = F.coalesce(F.sum(to_quantity("stock_quantity")), F.lit(0)).cast(QUANTITY_TYPE).alias("stock_quantity")
     bound = (rows.where(F.col("customer_order_number").isNotNull())
-             .groupBy("department", "mat_number", "customer_order_number", "customer_order_position")
+             .groupBy(*by, "department", "mat_number", "customer_order_number", "customer_order_position")
              .agg(qty)
              .withColumn("delivery_plant", F.lit(None).cast("string")))
     free = (rows.where(F.col("customer_order_number").isNull())
-            .groupBy("department", "mat_number", "delivery_plant")
+            .groupBy(*by, "department", "mat_number", "delivery_plant")
             .agg(qty)
             .withColumn("customer_order_number", F.lit(None).cast("string"))
             .withColumn("customer_order_position", F.lit(None).cast("string")))
-    cols = ["department", "mat_number", "delivery_plant", "customer_order_number",
+    cols = [*by, "department", "mat_number", "delivery_plant", "customer_order_number",
             "customer_order_position", "stock_quantity"]
     return bound.select(*cols).unionByName(free.select(*cols))
 

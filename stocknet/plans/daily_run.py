@@ -19,8 +19,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 from stocknet.functions.parsing import QUANTITY_TYPE
 from stocknet.functions.rules import GENERAL_CLASS, GROUPED_ORDERS
 from stocknet.operators.demand import resolved_orders, schedule_resolved
+from stocknet.operators.schedule import unroutable_orders
 from stocknet.operators.lines import filter_line_orders
-from stocknet.operators.netting import DEFAULT_HORIZONS, line_kpis, net_positions
+from stocknet.operators.netting import DEFAULT_HORIZONS, line_kpis, net_positions, run_kpis
 from stocknet.operators.supply import first_kanban, prepare_safety_stock, prepare_stock, prepare_transit
 from stocknet.sources.sinks import (append_kpi_history, read_history, read_if_exists,
                                     read_positions, write_positions)
@@ -77,6 +78,35 @@ def positions_for(tables: PlanningTables, as_of: date, horizons=DEFAULT_HORIZONS
                          inputs.line_rules, as_of, horizons)
 
 
+def snapshot_dates(tables: PlanningTables) -> list[date]:
+    """Dates of the order book's snapshots, oldest first."""
+    return sorted(r["snapshot_date"] for r in tables.open_orders.select("snapshot_date").distinct().collect())
+
+
+def dated(df: DataFrame, dates: list[date]) -> DataFrame:
+    """Rows of several daily exports, with their date as ``run_date``; no other date is read."""
+    return df.where(F.col("snapshot_date").isin(dates)).withColumnRenamed("snapshot_date", "run_date")
+
+
+def positions_by_date(tables: PlanningTables, dates: list[date], horizons=DEFAULT_HORIZONS,
+                      resolved: DataFrame | None = None) -> DataFrame:
+    """Positions of every line on each of ``dates``, netted in one plan, with their ``run_date``.
+
+    The date is a key of every join and sum, so each table is read once for
+    all dates and the plan does not grow with their number.
+    """
+    by, rules = ("run_date",), tables.line_rules
+    if resolved is None:
+        resolved = resolved_orders(dated(tables.open_orders, dates), tables.order_items, tables.site_map)
+    line_orders = filter_line_orders(schedule_resolved(resolved, tables.route_legs, by=by), rules)
+    safety = (prepare_safety_stock(tables.safety_stock, tables.kanban, rules)
+              .withColumn("run_date", F.explode(F.array(*map(F.lit, dates)))))
+    departments = rules.select("department").distinct()
+    transit = prepare_transit(dated(tables.transit, dates).join(departments, "department", "left_semi"), tables.po_links, by)
+    stock = prepare_stock(dated(tables.stock, dates), rules, by)
+    return net_positions(line_orders, safety, transit, stock, rules, F.col("run_date"), horizons, by)
+
+
 def run_departments(tables: PlanningTables, as_of: date, positions_path: str, history_path: str,
                     departments: list[str] | None = None, horizons=DEFAULT_HORIZONS) -> DataFrame:
     """Net the lines of the given departments (all when None) for ``as_of``.
@@ -117,30 +147,44 @@ def finished_dates(spark: SparkSession, log_path: str) -> set[date]:
 
 
 def backfill_kpi_history(tables: PlanningTables, history_path: str, positions_path: str, log_path: str,
-                         horizons=DEFAULT_HORIZONS, stop_after: int | None = None) -> list[date]:
+                         horizons=DEFAULT_HORIZONS, stop_after: int | None = None, together: int = 31) -> list[date]:
     """Run every snapshot date of the order book, oldest first, into the history.
 
-    A date is recorded in the completion log only after its history rows are
-    committed, so a restart skips finished dates and redoes an interrupted one
-    completely (its partitions are replaced, never duplicated). A date whose
-    route check fails raises: it is recorded nowhere and stops the backfill.
-    ``stop_after`` ends the call after that many dates, as an orderly stop.
-    Returns the dates run by this call.
+    Up to ``together`` dates are netted in one plan, and their history rows
+    appear in one step. Dates are recorded in the completion log only after
+    that, so a restart skips finished dates and redoes interrupted ones
+    completely, never duplicating any. The positions table ends with those of
+    the last date. A date whose route check fails raises after the dates before
+    it are done: it is recorded nowhere and stops the backfill. ``stop_after``
+    ends the call after that many dates, as an orderly stop. Returns the dates
+    run by this call.
     """
     spark = tables.spark
-    dates = sorted(r["snapshot_date"] for r in
-                   tables.open_orders.select("snapshot_date").distinct().collect())
     done = finished_dates(spark, log_path)
-    ran: list[date] = []
-    for d in dates:
-        if d in done:
-            continue
-        if stop_after is not None and len(ran) >= stop_after:
-            break
-        run_departments(tables, d, positions_path, history_path, None, horizons)
-        spark.createDataFrame([(d,)], _LOG_SCHEMA).write.mode("append").parquet(log_path)
-        ran.append(d)
-    return ran
+    pending = [d for d in snapshot_dates(tables) if d not in done][:stop_after]
+    for at in range(0, len(pending), together):
+        dates = pending[at:at + together]
+        resolved = resolved_orders(dated(tables.open_orders, dates), tables.order_items,
+                                   tables.site_map).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            stuck = unroutable_orders(resolved, tables.route_legs).agg(F.min("run_date")).first()[0]
+            if finished := [d for d in dates if stuck is None or d < stuck]:
+                _run_dates(tables, finished, resolved.where(F.col("run_date").isin(finished)), history_path, positions_path, horizons)
+                spark.createDataFrame([(d,) for d in finished], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+            if stuck is not None:
+                schedule_resolved(resolved.where(F.col("run_date") == F.lit(stuck)), tables.route_legs, validate=True)
+        finally:
+            resolved.unpersist()
+    return pending
+
+
+def _run_dates(tables: PlanningTables, dates: list[date], resolved: DataFrame, history_path: str, positions_path: str, horizons) -> None:
+    """Write the KPIs of all ``dates`` and the positions of the last one."""
+    positions = positions_by_date(tables, dates, horizons, resolved)
+    lines = tables.line_rules.select("department", "line")
+    write_positions(positions.where(F.col("run_date") == F.lit(dates[-1])).drop("run_date"), positions_path, lines)
+    runs = lines.withColumn("run_date", F.explode(F.array(*map(F.lit, dates))))
+    append_kpi_history(run_kpis(positions, runs, horizons), history_path, horizons)
 
 
 POSITION_PLACE = ["line", "mat_number", "delivery_plant", "_number", "_position"]

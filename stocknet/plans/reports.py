@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stocknet.functions.calendar import nth_working_day_after
 from stocknet.functions.parsing import QUANTITY_TYPE, parse_locale_quantity
-from stocknet.functions.rules import sum_quantity, zero_if_null
+from stocknet.functions.rules import shortage, sum_quantity, zero_if_null
 from stocknet.operators.netting import POSITION_KEY
 
 SPECIAL_KEY = ["mat_number", "customer_order_number", "customer_order_position"]
@@ -150,6 +150,39 @@ def position_changes(old: DataFrame, new: DataFrame) -> DataFrame:
             .where(F.col("change").isNotNull()))
 
 
+def explain_kpi_changes(positions: DataFrame, line_rules: DataFrame, dates: list[date]) -> DataFrame:
+    """Why each line's shortage without safety stock moved from one of ``dates`` to the next.
+
+    ``positions`` carry their ``run_date``. Each counts once for its own date
+    and once, as the old one, for the next, so one aggregation brings both
+    sides together. For positions on both dates, demand, stock and transit go
+    from old to new values in that order, and each step's effect is summed; the
+    parts add up to the line's change.
+    """
+    amounts = ["orders_quantity", "stock_quantity", "transit_quantity"]
+    following = F.map_from_arrays(F.array(*map(F.lit, dates[:-1])), F.array(*map(F.lit, dates[1:]))) if len(
+        dates) > 1 else F.lit(None).cast("map<date,date>")
+    side = lambda day, new: F.struct(day.alias("run_date"), *[
+        (F.col(c) if own else F.lit(None).cast(QUANTITY_TYPE)).alias(f"{name}_{c}")
+        for name, own in (("old", not new), ("new", new)) for c in amounts])
+    special = F.col("customer_order_position").isNotNull()
+    place = ["line", "mat_number", "delivery_plant", "_number", "customer_order_position"]
+    sides = (positions.withColumn("_number", F.when(special, F.col("customer_order_number")))
+             .select(*place, F.inline(F.array(side(F.col("run_date"), True), side(following[F.col("run_date")], False)))))
+    both = (sides.where(F.col("run_date") > F.lit(dates[0] if dates else None).cast("date")).groupBy("run_date", *place)
+            .agg(*[F.max(f"{name}_{c}").alias(f"{name}_{c}") for name in ("old", "new") for c in amounts]))
+    short = lambda demand, stock, transit: shortage(*[F.col(f"{x}_{c}") for x, c in zip((demand, stock, transit), amounts)])
+    is_new, is_gone = F.col("old_orders_quantity").isNull(), F.col("new_orders_quantity").isNull()
+    steps = [short("old", "old", "old"), short("new", "old", "old"), short("new", "new", "old"), short("new", "new", "new")]
+    kept = lambda k: F.when(~is_new & ~is_gone, steps[k + 1] - steps[k])
+    parts = {"previous_gr_c": F.when(~is_new, steps[0]), "from_new": F.when(is_new, steps[3]), "from_gone": F.when(is_gone, -steps[0]),
+             "from_demand": kept(0), "from_stock": kept(1), "from_transit": kept(2), "gr_c": F.when(~is_gone, steps[3])}
+    sums = both.groupBy("run_date", "line").agg(*[F.sum(value).alias(name) for name, value in parts.items()])
+    runs = line_rules.select("line", F.explode(F.array(*map(F.lit, dates[1:])).cast("array<date>")).alias("run_date"))
+    return (sums.join(runs, ["run_date", "line"], "right")
+            .select("run_date", "line", *[zero_if_null(F.col(name)).cast(QUANTITY_TYPE).alias(name) for name in parts]))
+
+
 def kpis_by_horizon(positions: DataFrame, line_rules: DataFrame, as_of: date, horizons) -> DataFrame:
     """Shortage KPI without safety stock for every horizon, one row per (line, h).
 

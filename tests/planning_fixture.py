@@ -1,8 +1,8 @@
 """Builds small planning table sets for tests, written as Parquet in a folder.
 
 All rows here are made up for the tests. One department ``d1`` with one line
-``L`` (controller ``L1K`` at site ``2101``, prefix ``R4``, finished-goods
-locations ``0004``, ``0005`` and ``FSC``) unless a test passes its own rules.
+``L`` (controller ``KA7`` at site ``8100``, prefix ``ZX``, finished-goods
+locations ``0701``, ``0702`` and ``FG7``) unless a test passes its own rules.
 """
 
 from __future__ import annotations
@@ -43,17 +43,18 @@ SCHEMAS = {
 }
 
 AS_OF = date(2024, 1, 8)
+DEFAULT_SITE, OTHER_PLANT = "8100", "8230"
 EXPORTED = datetime(2024, 1, 8, 6, 0, 0)
 # Weekly legs (ship weekday, arrival weekday; Monday = 0) used by the test routes.
-LEGS = [("2101", "1201", 0, 0), ("2101", "1201", 4, 2), ("2101", "0301", 1, 0), ("2101", "0301", 4, 1)]
-DEFAULT_RULES = [("L", "d1", ["L1K"], ["R4"], ["0004", "0005", "FSC"], False, None)]
+LEGS = [("8100", "8230", 0, 0), ("8100", "8230", 4, 2), ("8100", "0450", 1, 0), ("8100", "0450", 4, 1)]
+DEFAULT_RULES = [("L", "d1", ["KA7"], ["ZX"], ["0701", "0702", "FG7"], False, None)]
 
 
 def order_key(n: int) -> tuple[str, str]:
     return f"{n:010d}", "000010"
 
 
-def order(n, mat, qty, due, descr="R4 alpha", ctrl="L1K", snapshot=AS_OF):
+def order(n, mat, qty, due, descr="ZX alpha", ctrl="KA7", snapshot=AS_OF):
     number, position = order_key(n)
     return (n, snapshot, EXPORTED, "0700000001", mat, descr, number, position, ctrl, qty, due)
 
@@ -63,12 +64,12 @@ def item(n, plant, indicator=""):
     return (n, number, position, plant, indicator)
 
 
-def safety(src, mat, plant, value, descr="R4 alpha", ctrl="L1K", dept="d1"):
+def safety(src, mat, plant, value, descr="ZX alpha", ctrl="KA7", dept="d1"):
     return (src, dept, mat, plant, descr, ctrl, None, value)
 
 
 def transit(src, po, mat, plant, qty, indicator="", dept="d1", snapshot=AS_OF):
-    return (src, snapshot, dept, mat, plant, "2101", qty, indicator, f"45{po:08d}", "00010")
+    return (src, snapshot, dept, mat, plant, "8100", qty, indicator, f"45{po:08d}", "00010")
 
 
 def link(po, n):
@@ -82,7 +83,7 @@ def stock(src, mat, plant, loc, qty, order_number=None, position=None, snapshot=
 
 def write_tables(spark: SparkSession, folder: str, *, open_orders=(), order_items=(), safety_stock=(),
                  kanban=(), transit=(), po_links=(), stock=(), requirements=(), raw_records=(),
-                 site_map=(("L1K", "2101"),), route_legs=tuple(LEGS), line_rules=tuple(DEFAULT_RULES)) -> str:
+                 site_map=(("KA7", "8100"),), route_legs=tuple(LEGS), line_rules=tuple(DEFAULT_RULES)) -> str:
     rows = dict(open_orders=open_orders, order_items=order_items, safety_stock=safety_stock, kanban=kanban,
                 transit=transit, po_links=po_links, stock=stock, requirements=requirements,
                 raw_records=raw_records, site_map=site_map, route_legs=route_legs, line_rules=line_rules)

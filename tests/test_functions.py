@@ -74,8 +74,8 @@ def test_route_offsets_match_enumerated_departures(spark):
 
 
 def test_prefixes_are_literal_and_case_sensitive(spark):
-    df = spark.createDataFrame([("EFL_R4 x",), ("EFL R4 x",), ("efl_r4 x",), (None,)], "d string")
-    got = [r[0] for r in df.select(starts_with_any(F.col("d"), F.array(F.lit("EFL_R4"), F.lit("ZZ")))).collect()]
+    df = spark.createDataFrame([("EFL_ZX x",), ("EFL ZX x",), ("efl_r4 x",), (None,)], "d string")
+    got = [r[0] for r in df.select(starts_with_any(F.col("d"), F.array(F.lit("EFL_ZX"), F.lit("ZZ")))).collect()]
     assert got == [True, False, False, False]
 
 

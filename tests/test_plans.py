@@ -46,12 +46,12 @@ def test_scans_do_not_grow_with_horizons(tables):
 
 
 def test_scans_do_not_grow_with_lines(spark, tmp_path):
-    one = [("L", "d1", ["L1K"], ["R4"], ["0004"], False, None)]
-    many = one + [(f"L{i}", "d1", ["L1K"], [f"R4 {i}"], ["0004"], False, None) for i in range(5)] \
-        + [("K", "d2", ["L1K"], ["R4"], ["0005"], True, "2101")]
+    one = [("L", "d1", ["KA7"], ["ZX"], ["0701"], False, None)]
+    many = one + [(f"L{i}", "d1", ["KA7"], [f"ZX {i}"], ["0701"], False, None) for i in range(5)] \
+        + [("K", "d2", ["KA7"], ["ZX"], ["0702"], True, "8100")]
     texts = []
     for n, rules in enumerate((one, many)):
         root = fx.write_tables(spark, str(tmp_path / str(n)), open_orders=[fx.order(1, "100001", "1", "05.01.2024")],
-                               order_items=[fx.item(1, "2101")], line_rules=rules)
+                               order_items=[fx.item(1, "8100")], line_rules=rules)
         texts.append(plan_text(daily_run.positions_for(PlanningTables(spark, root), fx.AS_OF)))
     assert texts[0].count("Scan parquet") == texts[1].count("Scan parquet")

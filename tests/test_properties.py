@@ -16,15 +16,15 @@ from tests import planning_fixture as fx
 
 KPIS = ["orders_level_all", "orders_level_gr_c", "orders_level_gr_c_3", "orders_level_gr_c_5",
         "orders_level_gr_c_10"]
-RULES = [("L", "d1", ["L1K"], ["R4"], ["0004", "0005"], False, None),
-         ("M", "d1", ["L1K"], ["R4 a"], ["0004", "0005"], False, None)]
+RULES = [("L", "d1", ["KA7"], ["ZX"], ["0701", "0702"], False, None),
+         ("M", "d1", ["KA7"], ["ZX a"], ["0701", "0702"], False, None)]
 
 # Generated (made-up) order books: material index, plant, quantity, days from the run date.
 orders_strategy = st.lists(
-    st.tuples(st.integers(0, 2), st.sampled_from(["2101", "0301"]), st.integers(0, 50), st.integers(-5, 20),
+    st.tuples(st.integers(0, 2), st.sampled_from(["8100", "0450"]), st.integers(0, 50), st.integers(-5, 20),
               st.booleans()),
     min_size=1, max_size=8)
-stock_strategy = st.lists(st.tuples(st.integers(0, 2), st.sampled_from(["2101", "0301"]), st.integers(0, 40)),
+stock_strategy = st.lists(st.tuples(st.integers(0, 2), st.sampled_from(["8100", "0450"]), st.integers(0, 40)),
                           max_size=4)
 
 
@@ -32,17 +32,17 @@ def build(spark, folder, orders, stock, split_stock=False):
     open_orders, items = [], []
     for n, (m, plant, qty, days, bound) in enumerate(orders, start=1):
         due = (fx.AS_OF + timedelta(days=days)).strftime("%d.%m.%Y")
-        descr = "R4 a" if m == 0 else "R4 b"
+        descr = "ZX a" if m == 0 else "ZX b"
         open_orders.append(fx.order(n, f"10000{m}", str(qty), due, descr=descr))
         items.append(fx.item(n, plant, "E" if bound else ""))
     stock_rows = []
     for k, (m, plant, qty) in enumerate(stock, start=1):
         if split_stock:
-            stock_rows.append(fx.stock(2 * k, f"10000{m}", plant, "0004", qty / 2))
-            stock_rows.append(fx.stock(2 * k + 1, f"10000{m}", plant, "0005", qty / 2))
+            stock_rows.append(fx.stock(2 * k, f"10000{m}", plant, "0701", qty / 2))
+            stock_rows.append(fx.stock(2 * k + 1, f"10000{m}", plant, "0702", qty / 2))
         else:
-            stock_rows.append(fx.stock(2 * k, f"10000{m}", plant, "0004", float(qty)))
-    safety = [fx.safety(1, "100000", "2101", 7.0, "R4 a"), fx.safety(2, "100001", "0301", 3.0, "R4 b")]
+            stock_rows.append(fx.stock(2 * k, f"10000{m}", plant, "0701", float(qty)))
+    safety = [fx.safety(1, "100000", "8100", 7.0, "ZX a"), fx.safety(2, "100001", "0450", 3.0, "ZX b")]
     return fx.write_tables(spark, folder, open_orders=open_orders, order_items=items, stock=stock_rows,
                            safety_stock=safety, line_rules=RULES)
 
@@ -70,7 +70,7 @@ def test_run_date_setting_moves_the_snapshot(spark, tmp_path):
     later = date(2024, 1, 9)
     root = fx.write_tables(spark, str(tmp_path), open_orders=[fx.order(1, "100000", "5", "05.01.2024"),
                                                               fx.order(2, "100000", "9", "05.01.2024", snapshot=later)],
-                           order_items=[fx.item(1, "2101"), fx.item(2, "2101")], line_rules=RULES)
+                           order_items=[fx.item(1, "8100"), fx.item(2, "8100")], line_rules=RULES)
     spark.conf.set("stocknet.as_of", later.isoformat())
     try:
         rows = {r["line"]: r["orders_level_all"] for r in jobs.department_kpis(spark, root).collect()}

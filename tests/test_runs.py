@@ -23,8 +23,8 @@ def two_day_tables(spark, folder):
         open_orders=[fx.order(1, "100001", "10", "05.01.2024"), fx.order(2, "100001", "7", "05.01.2024"),
                      fx.order(3, "100001", "4", "05.01.2024", snapshot=day2),
                      fx.order(4, "100001", "6", "05.01.2024", snapshot=day2)],
-        order_items=[fx.item(n, "2101") for n in (1, 2, 3, 4)],
-        stock=[fx.stock(1, "100001", "2101", "0004", 3.0), fx.stock(2, "100001", "2101", "0004", 1.0, snapshot=day2)])
+        order_items=[fx.item(n, "8100") for n in (1, 2, 3, 4)],
+        stock=[fx.stock(1, "100001", "8100", "0701", 3.0), fx.stock(2, "100001", "8100", "0701", 1.0, snapshot=day2)])
 
 
 def test_rerun_replaces_history_and_positions(spark, tmp_path):
@@ -69,18 +69,18 @@ def test_order_export_binds_by_header_and_rejects_bad_lines(spark, tmp_path):
     # Made-up export lines, including a short line and a quoted separator.
     text = ("mat_number;receiver;orders_quantity;customer_order_number;customer_order_position;"
             "mrp_controller;dispatch_date_original;mat_description\n"
-            "0100001;0700000001;1.200,5;0000000001;000010;L1K;05.01.2024;R4 alpha \n"
+            "0100001;0700000001;1.200,5;0000000001;000010;KA7;05.01.2024;ZX alpha \n"
             "0100002;0700000002;3\n"
-            '0100003;;7;0000000003;000010;L1K;;"R4 ; ""quoted"""\n')
+            '0100003;;7;0000000003;000010;KA7;;"ZX ; ""quoted"""\n')
     folder = tmp_path / "export"
     folder.mkdir()
     (folder / "orders.csv").write_text(text, encoding="utf-8")
     rows, rejects = read_order_export(spark, str(folder))
     got = {r["src_row"]: r for r in rows.collect()}
     assert set(got) == {1, 3}
-    assert got[1]["mat_number"] == "0100001" and got[1]["mat_description"] == "R4 alpha "
+    assert got[1]["mat_number"] == "0100001" and got[1]["mat_description"] == "ZX alpha "
     assert got[1]["orders_quantity"] == "1.200,5"
-    assert got[3]["receiver"] is None and got[3]["mat_description"] == 'R4 ; "quoted"'
+    assert got[3]["receiver"] is None and got[3]["mat_description"] == 'ZX ; "quoted"'
     assert [r["src_row"] for r in rejects.collect()] == [2]
 
 
@@ -106,7 +106,7 @@ def test_localised_headers_are_conformed(spark, tmp_path):
 
     # Made-up export with localised headers, one of them containing dots.
     text = ("WADAT;Materiał;Nazwa;Dokument sprzedaży;Pozycja;Kontroler MRP;Ilość zlecenia;Odbiorca materiałów\n"
-            "05.01.2024;0100001;R4 alpha;0000000001;000010;L1K;1.200,5;0700000001\n")
+            "05.01.2024;0100001;ZX alpha;0000000001;000010;KA7;1.200,5;0700000001\n")
     folder = tmp_path / "export"
     folder.mkdir()
     (folder / "orders.csv").write_text(text, encoding="utf-8")
@@ -128,7 +128,7 @@ def test_line_left_without_positions_loses_its_old_ones(spark, tmp_path):
     # Line L has demand on the first day only.
     root = fx.write_tables(spark, str(tmp_path / "in"),
                            open_orders=[fx.order(1, "100001", "10", "05.01.2024")],
-                           order_items=[fx.item(1, "2101")])
+                           order_items=[fx.item(1, "8100")])
     t = PlanningTables(spark, root)
     daily_run.run_departments(t, fx.AS_OF, pos, str(tmp_path / "history"))
     assert len(sinks.read_positions(spark, pos).collect()) == 1
@@ -161,7 +161,7 @@ def test_a_late_snapshot_is_put_in_at_its_date(spark, data_dir, tmp_path):
 def test_history_keeps_its_columns_when_horizons_change(spark, tmp_path):
     path = str(tmp_path / "history")
     row = lambda day, horizons: spark.createDataFrame(
-        [(date(2024, 1, day), "0301", "L", *range(len(horizons) + 2))], sinks.history_schema(horizons))
+        [(date(2024, 1, day), "0450", "L", *range(len(horizons) + 2))], sinks.history_schema(horizons))
     sinks.append_kpi_history(row(8, (3, 5)), path, (3, 5))
     sinks.append_kpi_history(row(9, (5, 7)), path, (5, 7))
     got = {r["run_date"].day: r.asDict() for r in spark.read.parquet(path).collect()}

@@ -31,11 +31,11 @@ def test_spare_stock_goes_where_a_route_leads(spark, tmp_path):
     try:
         root = fx.write_tables(
             spark, str(tmp_path), open_orders=[fx.order(1, "100001", "30", "17.01.2024"), fx.order(2, "100001", "5", "17.01.2024")],
-            order_items=[fx.item(1, "1201"), fx.item(2, "2101")], safety_stock=[fx.safety(1, "100001", "2101", 10.0)],
-            stock=[fx.stock(1, "100001", "2101", "0004", 35.0), fx.stock(2, "100001", "2101", "0001", 99.0)],
-            transit=[fx.transit(1, 1, "100001", "1201", 4.0)])
+            order_items=[fx.item(1, "8230"), fx.item(2, "8100")], safety_stock=[fx.safety(1, "100001", "8100", 10.0)],
+            stock=[fx.stock(1, "100001", "8100", "0701", 35.0), fx.stock(2, "100001", "8100", "0001", 99.0)],
+            transit=[fx.transit(1, 1, "100001", "8230", 4.0)])
         (row,) = jobs.propose_stock_transfers(spark, root).collect()
     finally:
         spark.conf.unset("stocknet.as_of")
     # 35 in stock less 5 ordered and 10 safety; 30 ordered less 4 on the way; Friday's leg arrives before Monday's.
-    assert tuple(row) == ("100001", "2101", "1201", Decimal(20), Decimal(26), Decimal(20), date(2024, 1, 17))
+    assert tuple(row) == ("100001", "8100", "8230", Decimal(20), Decimal(26), Decimal(20), date(2024, 1, 17))

@@ -30,11 +30,11 @@ def table(spark, tmp_path):
 
 def test_partitions_of_a_write_are_replaced_and_others_stay(spark, table):
     assert table.read() is None and table.version() == 0
-    table.replace(rows(spark, (1, "0301"), (2, "0301"), (3, "a/b =c"), (4, None)))
-    table.replace(rows(spark, (5, "0301"), (6, "new")))
-    assert content(table) == [("", 4), ("0301", 5), ("a/b =c", 3), ("new", 6)]
+    table.replace(rows(spark, (1, "0450"), (2, "0450"), (3, "a/b =c"), (4, None)))
+    table.replace(rows(spark, (5, "0450"), (6, "new")))
+    assert content(table) == [("", 4), ("0450", 5), ("a/b =c", 3), ("new", 6)]
     assert sorted(r["value"] for r in table.read(version=1).collect()) == [1, 2, 3, 4]
-    table.replace(rows(spark, (7, "0301")).where("false"))
+    table.replace(rows(spark, (7, "0450")).where("false"))
     assert table.version() == 2
 
 
