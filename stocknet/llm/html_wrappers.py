@@ -1,13 +1,14 @@
 """Main text of web pages through wrappers inferred from each host's pages.
 
-A page is reduced to its shape: block tags and texts. Texts that stay the same
-on most pages of a host are its template, all others are slots. Repeated blocks are
-folded into groups, then the shapes of one host are aligned one after another:
-where they differ, a block becomes optional or repeated. The result is a
-regular expression without alternatives that generates the host's pages. Texts
-in articles, in surroundings and outside of both are told apart by the page's own
-elements before shapes are aligned, and matching the wrapper against a page picks that page's article blocks. Template text is left out, except
-inside of article elements.
+A page is reduced to its shape: block tags and texts. Texts that stand on most
+pages of a host are told apart, all others are alike. Repeated blocks are folded
+into groups, then the shapes of one host are aligned one after another: where
+tags differ, a block becomes optional or repeated, and where texts differ, the
+place becomes a slot. The result is a regular expression without alternatives
+that generates the host's pages. Matched against a page, it gives the texts in
+slots; what it spells out is the host's template and is left out. Menus, forms,
+comments and the like are known by their own elements. Pages that mark their
+article give all of it.
 """
 
 from __future__ import annotations
@@ -27,30 +28,36 @@ from pyspark.sql import functions as F
 
 from stocknet.llm.storage import stored
 
-#: Elements whose content is no text, and elements that do not end a block.
-RAW = "script|style|noscript|template|textarea|title|iframe|svg"
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike "
-                   "strong sub sup time tt u var wbr".split())
+#: Elements whose content is no text: up to their end tag, or as a whole with elements of their own.
+RAW = "script|style|textarea|title|iframe|noembed|noframes|xmp"
+HIDDEN = frozenset("svg template noscript canvas".split())
+#: Elements that begin and end a block; all others, unknown ones too, are part of the text around them.
+BLOCK = frozenset("address article aside blockquote body button caption center col colgroup dd details dialog dir div dl dt fieldset "
+                  "figcaption figure footer form frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu "
+                  "nav ol optgroup option p pre search section select summary table tbody td tfoot th thead tr ul".split())
 #: Elements whose end tag may be missing, and those without content.
 LOOSE = frozenset("p li dt dd tr td th thead tbody tfoot option html head body".split())
-EMPTY = frozenset("area base col embed hr input link meta param source track".split())
-#: Elements, and words in class, id or role, that surround an article; and those that hold it.
-AROUND = frozenset("nav header footer aside form button select dialog menu".split())
-AROUND_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus "
-    "dialog footer header masthead menu modal nav navbar navigation newsletter notice popup promo promoted related "
-    "replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary".split())
+EMPTY = frozenset("col hr".split())
+#: Elements that surround an article, and those that hold it.
+AROUND = frozenset("nav header footer aside form button select dialog menu search".split())
 ARTICLE = frozenset("article main".split())
-ARTICLE_WORDS = frozenset("article main".split())
-TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-                   r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S | re.I)
-HINT = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: A class, id or role surrounds an article if all of its words are among these, one of the first at least.
+AROUND_WORDS = frozenset(
+    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "dialog disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo promoted related "
+    "replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+PLACE_WORDS = frozenset("area bar block bottom box button buttons container form global inner item items left links list main page "
+                        "posts primary right secondary section site slot thread top unit wrapper".split())
+_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+|(?=>)))?+"""
+#: Comments, elements of raw text (1), and tags: a slash (2), the name (3) and the attributes (4).
+TOKEN = re.compile(rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<({RAW})(?=[\s/>])(?:[\s/]++|{_ATTRIBUTE})*+>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
+                   rf"|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE})*+)(?:>|\Z)", re.S | re.I)
+HINT = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: The longest repeated group, in blocks, and how alike shapes of one wrapper must be.
 GROUP_BLOCKS, ALIKE = 12, 0.5
-REPEATED = regex.compile(rf"((?:<[^<>]*>[#%@]*){{1,{GROUP_BLOCKS}}}?)\1+")
-ITEM = regex.compile(r"\((?:[^()]|(?R))*\)[+?]|<[^<>]*>|[#%@]")
-#: Seconds after which matching a page is given up in favour of its own shape.
-PATIENCE = 1.0
+TEXT = r"(?:[#*]|\{[0-9a-f]+\})"
+REPEATED = regex.compile(rf"((?:<[^<>]*>{TEXT}*){{1,{GROUP_BLOCKS}}}?)\1+")
+ITEM = regex.compile(rf"\((?:[^()]|(?R))*\)[+?]|<[^<>]*>|{TEXT}")
 #: A text is template if more than this share of a host's distinct pages hold it, and at least so many.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 3
 
@@ -62,10 +69,11 @@ def _tag(name: str, attributes: str) -> str:
     """
     if name in ("html", "body"):
         return f"<{name}>"
-    words = {w for m in HINT.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
-    if name in AROUND or words & AROUND_WORDS and name not in ARTICLE:
+    hints = [re.findall(r"[a-z0-9]+", word) for m in HINT.finditer(attributes) for word in (m[2] or m[3] or m[4] or "").lower().split()]
+    around = any(AROUND_WORDS.intersection(words) and AROUND_WORDS.union(PLACE_WORDS).issuperset(words) for words in hints)
+    if name in AROUND or around and name not in ARTICLE:
         return f"<{name}!>"
-    return f"<{name}=>" if name in ARTICLE or words & ARTICLE_WORDS else f"<{name}>"
+    return f"<{name}=>" if name in ARTICLE or any(len(words) == 1 and words[0] in ARTICLE for words in hints) else f"<{name}>"
 
 
 class _Element(NamedTuple):
@@ -123,32 +131,51 @@ def _place_texts(shape: list[str], blocks: list[str]) -> None:
         shape[at] = kind
 
 
-def page_shape(html: str) -> tuple[str, list[str]]:
-    """The shape of a page, one of ``#%@`` for each text block, and the blocks' texts."""
-    shape, blocks, text, at = [], [], [], 0
+def _end_of_hidden(html: str, name: str, at: int) -> int:
+    """Where an element without text that began before ``at`` ends; at once if it has no end tag."""
+    depth = 1
+    for tag in re.compile(rf"<(/?){name}(?=[\s/>])[^>]*>", re.I).finditer(html, at):
+        depth += -1 if tag[1] else not tag[0].endswith("/>")
+        if not depth:
+            return tag.end()
+    return at
+
+
+def page_shape(html: str) -> tuple[str, list[str], str]:
+    """The shape of a page with ``#`` for each text block, the blocks' texts, and where each stands.
+
+    That is ``%`` in an article, ``@`` in surroundings and ``#`` outside of both.
+    """
+    marked, blocks, text, at = [], [], [], 0
 
     def close() -> None:
         if block := " ".join(unescape("".join(text)).split()):
-            shape.append("#")
+            marked.append("#")
             blocks.append(block)
         text.clear()
 
     for token in TOKEN.finditer(html):
+        if token.start() < at:
+            continue
         text.append(html[at:token.start()])
         at = token.end()
         name = (token[3] or "").lower()
         if name == "br":
             text.append(" ")
-        if not name or name in INLINE:
+        if name in HIDDEN and not token[2] and not token[0].endswith("/>"):
+            at = _end_of_hidden(html, name, at)
+        if name not in BLOCK:
             continue
         close()
-        if name in EMPTY or token[2] and name in LOOSE:
+        if name in EMPTY:
             continue
-        shape.append(f"</{name}>" if token[2] else _tag(name, token[4]))
+        marked.append(f"</{name}>" if token[2] else _tag(name, token[4]))
     text.append(html[at:])
     close()
-    _place_texts(shape, blocks)
-    return "".join(shape), blocks
+    _place_texts(marked, blocks)
+    places = "".join(x for x in marked if x in "#%@")
+    shape = ("#" if x in "#%@" else re.sub("[!=]>", ">", x) for x in marked if x[1:2] != "/" or x[2:-1] not in LOOSE)
+    return "".join(shape), blocks, places
 
 
 def text_keys(blocks: list[str]) -> list[int]:
@@ -157,9 +184,9 @@ def text_keys(blocks: list[str]) -> list[int]:
 
 
 def mark_template(shape: str, texts: Iterable[int], template: Collection[int]) -> str:
-    """The shape with ``@`` in place of ``#`` for texts of the host's template."""
-    known = (x in template for x in texts)
-    return re.sub("[#%@]", lambda m: "@" if next(known) and m[0] == "#" else m[0], shape) if len(template) else shape
+    """The shape with the texts that most of the host's pages hold spelled out by their hashes."""
+    known = iter(texts)
+    return re.sub("#", lambda m: f"{{{int(x) & 2**64 - 1:x}}}" if (x := next(known)) in template else "#", shape) if len(template) else shape
 
 
 def fold(shape: str) -> list[str]:
@@ -179,7 +206,10 @@ def _grouped(items: list[str], groups: list[list[str]]) -> list[str]:
 
 
 def align(wrapper: list[str], sample: list[str]) -> list[str]:
-    """The wrapper that generates what ``wrapper`` and ``sample`` do: mismatches become optional."""
+    """The wrapper that generates what ``wrapper`` and ``sample`` do.
+
+    Texts that differ become a slot for any text (``*``), other mismatches become optional.
+    """
     groups = lambda items: [[x] for x in dict.fromkeys(items) if x[0] == "("]
     wrapper, sample = _grouped(wrapper, groups(sample)), _grouped(sample, groups(wrapper))
     merged = []
@@ -187,6 +217,10 @@ def align(wrapper: list[str], sample: list[str]) -> list[str]:
         if kind == "equal":
             merged += wrapper[a:b]
             continue
+        both = wrapper[a:b] + sample[c:d]
+        if b - a == d - c and all(x[0] in "#*{" for x in both):
+            merged += ["*"] * (b - a)
+            continue
         for part in (wrapper[a:b], sample[c:d]):
             if part:
                 merged.append(part[0] if len(part) == 1 and part[0].endswith(")?") else f"({''.join(part)})?")
@@ -206,9 +240,12 @@ def add_shape(wrappers: list[str], shape: str) -> list[str]:
 
 
 def slot_pattern(wrapper: str) -> regex.Pattern:
-    """The wrapper as a pattern: groups ``article`` and ``free`` catch text in articles and slots outside of anything."""
-    groups = {"(": "(?:", "%": "(?P<article>%)", "#": "(?P<free>#)"}
-    return regex.compile(re.sub("[(%#]", lambda m: groups[m[0]], wrapper))
+    """The wrapper as a pattern whose group ``slot`` catches the texts that it does not spell out.
+
+    Groups never give back what they matched, so that matching takes time in proportion to the page.
+    """
+    parts = {"(": "(?:", ")+": ")++", ")?": ")?+", "#": "(?P<slot>#)", "*": rf"(?P<slot>{TEXT})"}
+    return regex.compile(re.sub(r"\(|\)[+?]|[#*]|\{[0-9a-f]+\}", lambda m: parts.get(m[0]) or re.escape(m[0]), wrapper))
 
 
 class _Reader:
@@ -216,29 +253,30 @@ class _Reader:
 
     def __init__(self) -> None:
         self.patterns: dict[str, regex.Pattern] = {}
-        self.slots: dict[tuple, list[int]] = {}
+        self.slots: dict[tuple, frozenset[int]] = {}
 
     def _match(self, wrapper: str, shape: str) -> regex.Match | None:
         if wrapper not in self.patterns:
             self.patterns[wrapper] = slot_pattern(wrapper)
-        try:
-            return self.patterns[wrapper].fullmatch(shape, timeout=PATIENCE)
-        except TimeoutError:
-            return None
+        return self.patterns[wrapper].fullmatch(shape)
 
-    def text(self, html: str | None, wrappers: tuple[str, ...], template: frozenset[int]) -> str:
-        shape, blocks = page_shape(html or "")
-        shape = mark_template(shape, text_keys(blocks) if template else (), template)
+    def _slots(self, wrappers: tuple[str, ...], shape: str) -> frozenset[int]:
+        """Numbers of the texts in slots; a page that no wrapper generates is its own wrapper."""
         if (wrappers, shape) not in self.slots:
             if len(self.slots) > 50_000:
                 self.slots.clear()
                 self.patterns.clear()
             match = next((m for w in wrappers if (m := self._match(w, shape))), None) or slot_pattern(shape).fullmatch(shape)
-            found = match.capturesdict()
-            starts = next((match.starts(kind) for kind in ("article", "free") if found.get(kind)), [])
-            number = {at: k for k, at in enumerate(m.start() for m in re.finditer("[#%@]", shape))}
-            self.slots[wrappers, shape] = sorted(number[x] for x in starts)
-        return "\n".join(blocks[k] for k in self.slots[wrappers, shape])
+            starts = set(match.starts("slot")) if "slot" in match.re.groupindex else set()
+            self.slots[wrappers, shape] = frozenset(k for k, m in enumerate(re.finditer(TEXT, shape)) if m.start() in starts)
+        return self.slots[wrappers, shape]
+
+    def text(self, html: str | None, wrappers: tuple[str, ...], template: frozenset[int]) -> str:
+        shape, blocks, places = page_shape(html or "")
+        if "%" in places:
+            return "\n".join(block for block, place in zip(blocks, places) if place == "%")
+        slots = self._slots(wrappers, mark_template(shape, text_keys(blocks) if template else (), template))
+        return "\n".join(block for k, (block, place) in enumerate(zip(blocks, places)) if place == "#" and k in slots)
 
 
 def host(url: Column) -> Column:
@@ -252,7 +290,7 @@ def _shapes(pages: DataFrame) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [(name, shape, text_keys(blocks)) for name, html in zip(batch["host"], batch["html"])
-                     for shape, blocks in [page_shape(html or "")] if shape]
+                     for shape, blocks, _ in [page_shape(html or "")] if shape]
             yield pd.DataFrame(found, columns=["host", "shape", "texts"], dtype=object)
 
     return pages.select(host(F.col("url")).alias("host"), "html").mapInPandas(read, "host string, shape string, texts array<long>")
@@ -307,10 +345,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` (url, html) with ``text``: the article's blocks, one per line.
 
     Character references are decoded and white space inside a block is one
-    space. A page without article element gives all text outside menus,
-    headers, notices and the like that is not the same on most pages of its host
-    (on three at least). Null and empty pages, and pages without
-    text, give an empty text; a page whose URL is null or has no host is read
+    space. A page without article element gives all text outside of menus,
+    headers, notices and the like that stands in a slot of its host's wrapper:
+    not what is the same on most pages (on three at least) wherever it stands.
+    Repeated rows get equal results and count once. Null and empty pages, and pages without
+    text, give an empty text; no pages give no rows. A page whose URL is null or has no host is read
     with the wrapper of all such pages. A column ``text`` is replaced.
     """
     wrappers = stored(infer_wrappers(pages), "wrappers").withColumnsRenamed({"host": "__host", "wrappers": "__wrappers", "template": "__template"})
