@@ -21,10 +21,10 @@ UNDETERMINED = "und"
 DIMENSIONS = 1024
 #: Training texts per language, about; a language with fewer gives all of them.
 TRAINING_TEXTS = 1_000
-#: Languages that one model may tell apart: bounds what the driver gathers.
-MAX_LANGUAGES = 1_000
 #: Characters whose trigrams are counted together.
 _BLOCK_CHARS = 100_000
+#: Distinct trigrams whose vectors are held at a time, however long the text.
+_BLOCK_TRIGRAMS = 8_192
 
 
 def _letter_vectors(codes: np.ndarray, dimensions: int) -> np.ndarray:
@@ -63,10 +63,13 @@ def text_vectors(texts: list[str], dimensions: int = DIMENSIONS) -> np.ndarray:
     """A row per text: the sum of its trigrams' vectors, all zero without letters."""
     letters, counts = _trigrams(texts)
     used, place = np.unique(letters, return_inverse=True)
-    first, second, third = place.reshape(3, -1)
-    vectors = _letter_vectors(used, dimensions)
-    bound = np.roll(vectors, 2, axis=1)[first] * np.roll(vectors, 1, axis=1)[second] * vectors[third]
-    return counts.astype(np.float32) @ bound
+    place, vectors = place.reshape(3, -1), _letter_vectors(used, dimensions)
+    total = np.zeros((len(texts), dimensions), dtype=np.float32)
+    for at in range(0, place.shape[1], _BLOCK_TRIGRAMS):
+        first, second, third = place[:, at:at + _BLOCK_TRIGRAMS]
+        bound = np.roll(vectors[first], 2, axis=1) * np.roll(vectors[second], 1, axis=1) * vectors[third]
+        total += counts[:, at:at + _BLOCK_TRIGRAMS].astype(np.float32) @ bound
+    return total
 
 
 def _blocks(texts: pd.Series) -> Iterator[list[str]]:
@@ -108,17 +111,13 @@ def train_profiles(docs: DataFrame, per_language: int = TRAINING_TEXTS, dimensio
     """Profiles of the languages in ``docs`` (doc_id, text, lang), from about ``per_language`` texts each.
 
     Rows with a null text or lang teach nothing. Texts are chosen by a hash of
-    doc_id and weigh the same whatever their length; executors sum them.
+    doc_id and weigh the same whatever their length; executors sum them. The
+    driver gathers one vector for each language.
     """
     docs = docs.where("lang IS NOT NULL")
-    found = docs.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages to learn")
-    if not found:
-        return LanguageProfiles([], np.zeros((0, dimensions), dtype=np.float32))
-    share = F.create_map(*[F.lit(x) for r in found for x in (r["lang"], min(1.0, per_language / r["count"]))])
+    share = docs.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit("profile")), F.lit(1_000_000)) / 1e6
-    chosen = docs.where(draw < share[F.col("lang")]).where("text IS NOT NULL").select("lang", "text")
+    chosen = docs.where("text IS NOT NULL").select("doc_id", "lang", "text").join(share, "lang").where(draw < F.col("share")).select("lang", "text")
 
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}

@@ -20,10 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled texts per class that training may use: bounds what the driver gathers.
+#: Labelled texts per class that training may use, each as a whole: bounds what the driver gathers.
 TRAINING_TEXTS = 1_500
-#: Longer texts (characters) are scored whole but not trained on.
-TRAINING_CHARS = 100_000
 DIMENSIONS, WIDTHS, FILTERS = 8, (1, 2, 3), 6
 EPOCHS, BATCH, STEP = 12, 64, 0.01
 #: Training texts that must hold a word or stem for it to get an embedding of its own.
@@ -237,7 +235,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING
         for batch in texts:
             yield pd.Series([text_forms(t).ravel().view(np.int32) for t in batch], dtype=object)
 
-    rows = (docs.select("doc_id", "text", "lang").join(sample, "doc_id").where(F.length("text") <= TRAINING_CHARS)
+    rows = (docs.select("doc_id", "text", "lang").join(sample, "doc_id").where("text IS NOT NULL")
             .dropDuplicates(["doc_id"]).select("doc_id", "toxic", "lang", forms("text").alias("forms")).toPandas()
             .sort_values("doc_id"))
     texts = [np.asarray(x, dtype=np.int32).view(np.uint32).reshape(-1, 1 + len(STEMS)) for x in rows["forms"]]

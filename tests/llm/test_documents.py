@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -13,8 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
+from stocknet.llm import language_id
 from stocknet.llm.components import connected_components
-from stocknet.llm.language_id import identify_language, train_profiles
+from stocknet.llm.language_id import identify_language, text_vectors, train_profiles
 from stocknet.llm.line_quality import quality_rules
 from stocknet.llm.mixing import mix_sources
 from stocknet.llm.simhash_dedup import drop_near_duplicates, fingerprint, fingerprint_links, simhash_groups
@@ -108,6 +110,19 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert identify_language(docs, train_profiles(docs.where("false"))).where("lang_pred != 'und'").isEmpty()
 
 
+def test_long_texts_give_the_same_vector_in_bounded_memory(monkeypatch):
+    """A made-up text of 3 million different-looking CJK letters."""
+    draw = np.random.default_rng(1)
+    text = draw.integers(0x4E00, 0x9FA5, 3_000_000).astype("<u4").tobytes().decode("utf-32-le")
+    tracemalloc.start()
+    vector = text_vectors([text, "one two"])
+    assert tracemalloc.get_traced_memory()[1] < 1e9 and np.any(vector[0])
+    tracemalloc.stop()
+    want = text_vectors([text[:3_000], "one two"])
+    monkeypatch.setattr(language_id, "_BLOCK_TRIGRAMS", 100)
+    assert (text_vectors([text[:3_000], "one two"]) == want).all() and (vector[1] == want[1]).all()
+
+
 def test_texts_stay_where_no_language_is_known(spark):
     docs = table(spark, [(1, "some words"), (2, "слово"), (3, "12 -- 3"), (4, ""), (5, None)], lang=None)
     rows = keep_known_languages(spark, docs, "").orderBy("doc_id").collect()
