@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocknet.llm.storage import stored
+
 UNDETERMINED = "und"
 DIMENSIONS = 1024
 #: Training texts per language, about; a language with fewer gives all of them.
@@ -115,7 +117,8 @@ def train_profiles(docs: DataFrame, per_language: int = TRAINING_TEXTS, dimensio
     driver gathers one vector for each language.
     """
     docs = docs.where("lang IS NOT NULL")
-    share = docs.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share"))
+    # Stored, so that Spark knows its size and does not shuffle texts to meet it.
+    share = stored(docs.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share")), "language-shares")
     draw = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit("profile")), F.lit(1_000_000)) / 1e6
     chosen = docs.where("text IS NOT NULL").select("doc_id", "lang", "text").join(share, "lang").where(draw < F.col("share")).select("lang", "text")
 
