@@ -2,14 +2,15 @@
 
 The two halves of the vectors have a codebook each; a pair of codewords is a
 cell of the index. Every vector lies in one cell and searches the cells around
-it, nearest first. How far it must go is measured when the index is fitted:
-far enough to meet the target share of neighbours that lie exactly at the
-similarity threshold. All candidates are verified with the full vectors.
+it, nearest first, along two sequences of codewords. How far it must go is
+measured when the index is fitted: far enough to meet the target share of
+neighbours that lie exactly at the similarity threshold. All candidates are
+verified with the full vectors. Vectors of different lengths have an index each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from stocknet.llm.storage import stored
 #: Vectors on which the codebooks are fitted at most; every vector is indexed.
 SAMPLE = 10_000
 #: Vectors per cell that the codebooks' size aims at, and their largest size.
-CELL_VECTORS, MAX_WORDS = 128, 512
+CELL_VECTORS, MAX_WORDS = 512, 512
 ROUNDS = 8
 #: Share of the neighbours at the threshold that the search must meet.
 TARGET_RECALL = 0.995
@@ -79,19 +80,27 @@ class MultiIndex:
         return a[row, cells // len(self.second)] + b[row, cells % len(self.second)]
 
     def visits(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of ``x`` and the cells they visit: both sequences of codewords from the nearest outward."""
+        """Rows of ``x`` and the cells they visit, nearest first.
+
+        Both halves have their codewords in a sequence from the nearest
+        outward. For each of the first half, the next codeword of the second
+        half is the only open pair; every turn takes each row's nearest one.
+        """
         (_, a), (_, b) = self._halves(x)
-        near_a, near_b = a.argsort(axis=1), b.argsort(axis=1)
+        near_a, near_b = a.argsort(axis=1, kind="stable"), b.argsort(axis=1, kind="stable")
         a, b = np.take_along_axis(a, near_a, 1), np.take_along_axis(b, near_b, 1)
-        rows, cells = [np.zeros(0, int)], [np.zeros(0, int)]
-        for i in range(a.shape[1]):
-            open_rows = np.flatnonzero(a[:, i] <= self.reach)
-            if not len(open_rows):
-                break
-            row, j = np.nonzero(b[open_rows] <= self.reach - a[open_rows, i][:, None])
-            row = open_rows[row]
+        b = np.pad(b, ((0, 0), (0, 1)), constant_values=np.inf)
+        open_pairs, following = a + b[:, :1], np.zeros(a.shape, dtype=int)
+        rows, cells, row = [np.zeros(0, int)], [np.zeros(0, int)], np.arange(len(x))
+        while len(row):
+            i = open_pairs[row].argmin(axis=1)
+            near = open_pairs[row, i] <= self.reach
+            row, i = row[near], i[near]
+            j = following[row, i]
             rows.append(row)
             cells.append(near_a[row, i] * len(self.second) + near_b[row, j])
+            following[row, i] += 1
+            open_pairs[row, i] = a[row, i] + b[row, j + 1]
         return np.concatenate(rows), np.concatenate(cells)
 
 
@@ -112,6 +121,19 @@ def fit_index(sample: np.ndarray, total: int, threshold: float, target_recall: f
     return MultiIndex(index.first, index.second, float(needed) + 1e-9)
 
 
+def fit_indexes(sample: Iterable[np.ndarray], totals: dict[int, int], threshold: float, target_recall: float) -> dict[int, tuple[int, MultiIndex]]:
+    """For each length of vectors in ``sample``: the number of its first cell and its index; ``totals`` has how many there are."""
+    by_length: dict[int, list[np.ndarray]] = {}
+    for vector in sample:
+        by_length.setdefault(len(vector), []).append(vector)
+    indexes, first = {}, 0
+    for length, vectors in sorted(by_length.items()):
+        index = fit_index(unit_rows(np.stack(vectors)), totals[length], threshold, target_recall)
+        indexes[length] = first, index
+        first += len(index.first) * len(index.second)
+    return indexes
+
+
 def _compare(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links between a cell's members and the vectors that visit it; members visit their own cell too.
 
@@ -136,9 +158,9 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9, target_recall:
 
     Returns vec_id, ``n_links`` (other vectors with a cosine of at least
     ``threshold``), ``component_id`` (the smallest vec_id that links reach) and
-    ``kept`` (the two are equal). Vectors that are null, empty, all zero, of
-    another length than most, or hold nulls, NaN or infinities link with
-    nothing. Equal vectors are compared once and count with their number. Rows
+    ``kept`` (the two are equal). Vectors that are null, empty, all zero, or
+    hold nulls, NaN or infinities link with nothing, and no vector links with
+    one of another length. Equal vectors are compared once and count with their number. Rows
     that repeat a vec_id count as one vector; rows without one link with
     nothing and have no group. No rows give no rows.
     """
@@ -146,29 +168,33 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9, target_recall:
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    length = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    plain = {"n_links": F.lit(0).cast("long"), "component_id": F.col("vec_id"), "kept": F.col("vec_id").isNotNull()}
-    if length is None:
-        return rows.select("vec_id", *[c.alias(k) for k, c in plain.items()])
-    nodes = stored(usable.where(F.size("embedding") == length["n"]).distinct().groupBy("embedding")
-                   .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "distinct-vectors")
-    total = nodes.count()
+    nodes = stored(usable.distinct().groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "distinct-vectors")
     sample = nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("embedding").toPandas()["embedding"]
-    index = spark.sparkContext.broadcast(fit_index(unit_rows(np.stack(sample)), total, threshold, target_recall))
+    sampled = F.size("embedding").isin(sorted({len(x) for x in sample}))
+    totals = {n: count for n, count in nodes.where(sampled).groupBy(F.size("embedding")).count().collect()}
+    indexes = spark.sparkContext.broadcast(fit_indexes(sample, totals, threshold, target_recall))
+
+    def places(vectors: pd.Series) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Own cell of vectors of one length, and the cells that each visits; of two cells' vectors only one side visits the other."""
+        length = len(vectors.iloc[0])
+        if length not in indexes.value:  # too rare for the sample: all of them share a cell
+            return np.full(len(vectors), -length), [np.array([-length])] * len(vectors)
+        first, index = indexes.value[length]
+        x = unit_rows(np.stack(vectors))
+        home = index.cells(x)
+        row, cell = index.visits(x)
+        visits = (home[row] == cell) | ((home[row] < cell) ^ ((home[row] + cell) % 2 == 1))
+        row, cell = row[visits], cell[visits] + first
+        order = row.argsort(kind="stable")
+        return home + first, np.split(cell[order], np.searchsorted(row[order], np.arange(1, len(x))))
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each vector's own cell and the cells that it visits; of two cells' vectors only one side visits the other."""
         for batch in batches:
-            for at in range(0, len(batch), BLOCK):
-                part = batch.iloc[at:at + BLOCK]
-                x = unit_rows(np.stack(part["embedding"]))
-                home = index.value.cells(x)
-                row, cell = index.value.visits(x)
-                visits = (home[row] == cell) | ((home[row] < cell) ^ ((home[row] + cell) % 2 == 1))
-                row, cell = row[visits], cell[visits]
-                order = row.argsort(kind="stable")
-                visited = np.split(cell[order], np.searchsorted(row[order], np.arange(1, len(part))))
-                yield part.assign(home=home, visited=pd.Series(visited, index=part.index, dtype=object))
+            for _, alike in batch.groupby(batch["embedding"].map(len)):
+                for at in range(0, len(alike), BLOCK):
+                    part = alike.iloc[at:at + BLOCK]
+                    home, visited = places(part["embedding"])
+                    yield part.assign(home=home, visited=pd.Series(visited, index=part.index, dtype=object))
 
     kind = dict(nodes.dtypes)["embedding"]
     homes = stored(nodes.mapInPandas(placed, f"embedding {kind}, node long, copies long, home long, visited array<long>"),

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stocknet.llm import embedding_dedup
 from stocknet.llm.bpe import BytePairCodec, transcode
 from stocknet.llm.embedding_dedup import embedding_groups
 from stocknet.llm.html_wrappers import extract_text
@@ -122,6 +123,21 @@ def test_texts_that_stay_the_same_on_a_host_are_left_out(spark):
     assert {got[i] for i in (9, 10, 11)} == {"Home\nAbout us\nTitle 9\ntext 9\nSummary\nAll rights reserved"}
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    """Made-up vectors of a common, a rarer and a single length; those of the last two are too few for the sample."""
+    rows = [(i, [1.0, float(i % 5), 0.5]) for i in range(60)] + [(100, [1.0, 2.0]), (101, [1.0, 2.0]), (102, [2.0, 4.0]), (103, [-1.0, 0.0]), (104, [3.0])]
+    vectors = spark.createDataFrame([(*r, "x", 1) for r in rows], "vec_id long, embedding array<double>, node string, cell int")
+    sample = embedding_dedup.SAMPLE
+    try:
+        for embedding_dedup.SAMPLE in (sample, 2):
+            got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embedding_groups(vectors).collect()}
+            assert [got[i] for i in range(100, 105)] == [(2, 100)] * 3 + [(0, 103), (0, 104)]
+            assert got[0] == (11, 0) and got[6][0] >= 11
+    finally:
+        embedding_dedup.SAMPLE = sample
+    assert embedding_groups(vectors.where("false")).isEmpty()
+
+
 def test_urls_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: datetime(2025, 1, n)
     entries = spark.createDataFrame([
