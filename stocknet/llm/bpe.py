@@ -72,15 +72,18 @@ def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
 
 
 class _Memory(dict):
-    """Results of ``compute`` by text; starts anew when full."""
+    """Results of ``compute`` by text, in two generations: what was not asked for in the last one is forgotten."""
 
     def __init__(self, compute: Callable[[str], bytes]) -> None:
-        self.compute = compute
+        self.compute, self.older = compute, {}
 
     def __missing__(self, text: str) -> bytes:
-        ids = self.compute(text)
+        ids = self.older.get(text)
+        if ids is None:
+            ids = self.compute(text)
         if len(text) <= SHORT:
-            if len(self) >= MEMORY:
+            if len(self) >= MEMORY // 2:
+                self.older = dict(self)
                 self.clear()
             self[text] = ids
         return ids

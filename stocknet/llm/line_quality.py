@@ -123,7 +123,22 @@ def recurring_lines(docs: DataFrame, host: str = "source", max_texts: int = MAX_
     hosts = (docs.where("text IS NOT NULL").groupBy(_host_key(host).alias("host_key"))
              .agg(F.count_distinct(_doc_key(host)).alias("host_docs")))
     return (shared.join(hosts, "host_key").where(F.col("n_docs") > max_text_share * F.col("host_docs"))
-            .select("line", "n_docs", F.col("first.doc_key").alias("keeper")))
+            .select("host_key", "line", "n_docs", F.col("first.doc_key").alias("keeper")))
+
+
+def _cut(host: str) -> Column:
+    """A text without the lines ``__recurring`` of its host that other documents keep: ``rest`` and the ``words`` taken out."""
+    taken = F.transform(F.filter("__recurring", lambda x: x["keeper"] != _doc_key(host)), lambda x: x["line"])
+
+    def split(taken: Column) -> Column:
+        lines = F.transform(F.split("text", "\n"), lambda line: F.struct(
+            line.alias("line"), F.array_contains(taken, line_key(F.col(host), line)).alias("out")))
+        return _bound(lines, lambda all_: F.struct(
+            F.array_join(F.transform(F.filter(all_, lambda x: ~x["out"]), lambda x: x["line"]), "\n").alias("rest"),
+            F.aggregate(F.filter(all_, lambda x: x["out"]), F.lit(0).cast("long"),
+                        lambda total, x: total + F.size(_words(x["line"]))).alias("words")))
+
+    return _bound(taken, split)
 
 
 def quality_rules(docs: DataFrame, host: str = "source", max_texts: int = MAX_TEXTS, min_words: int = MIN_WORDS,
@@ -140,20 +155,15 @@ def quality_rules(docs: DataFrame, host: str = "source", max_texts: int = MAX_TE
     own; repeated rows get equal results; no rows give no rows.
     """
     docs = docs.drop(*ADDED, "clean_text")
-    frequent = stored(recurring_lines(docs, host, max_texts, max_text_share).drop("n_docs"), "recurring-lines")
-    # Repeated rows give the same lines at the same places.
-    marks = stored(_lines(docs, host).join(frequent, "line").where("doc_key != keeper")
-                   .groupBy("doc_key", "place").agg(F.min(F.struct("line", "words")).alias("found"))
-                   .groupBy(F.col("doc_key").alias("__key"))
-                   .agg(F.sum("found.words").alias("__recurring"), F.collect_set("found.line").alias("__lines")),
-                   "marked-documents")
-    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("__lines", line_key(F.col(host), line)))
-    # A merge join, as marks grow with the documents; only wanted columns take part in it.
-    marked = (word_statistics(docs).withColumn("__key", _doc_key(host)).join(marks.hint("merge"), "__key", "left")
-              .withColumn("clean_text", F.when(F.col("__lines").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))))
-    recurring = F.coalesce("__recurring", F.lit(0).cast("long"))
+    # One row for each host with such lines: lines in over a share of its documents are few, however many documents it has.
+    hosts = stored(recurring_lines(docs, host, max_texts, max_text_share).groupBy(F.col("host_key").alias("__host"))
+                   .agg(F.collect_list(F.struct("line", "keeper")).alias("__recurring")), "recurring-lines")
+    marked = (word_statistics(docs).withColumn("__key", _host_key(host)).join(hosts, F.col("__key") == F.col("__host"), "left")
+              .withColumn("__cut", F.when(F.col("__recurring").isNotNull(), _cut(host))))
     base_failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_share * F.col("n_words"))
-    judged = marked.withColumns({"base_failed": base_failed, "n_recurring_words": recurring})
+    judged = marked.withColumns({
+        "base_failed": base_failed, "n_recurring_words": F.coalesce("__cut.words", F.lit(0).cast("long")),
+        "clean_text": F.coalesce("__cut.rest", "text")})
     depleted = ((F.col("n_words") - F.col("n_recurring_words") < min_words)
                 | (F.col("n_recurring_words") > max_share * F.col("n_words")))
-    return judged.withColumn("kept", ~(F.col("base_failed") | depleted)).drop("__key", "__recurring", "__lines")
+    return judged.withColumn("kept", ~(F.col("base_failed") | depleted)).drop("__key", "__host", "__recurring", "__cut")
