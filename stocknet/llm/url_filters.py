@@ -15,6 +15,10 @@ from stocknet.llm.html_wrappers import host
 from stocknet.llm.storage import stored
 
 
+#: Keys over which the URLs below one top-level domain are spread.
+SPREAD = 64
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Intervals [``since``, ``until``) in which ``entries`` (list, pattern, listed, changed_at) hold.
 
@@ -47,7 +51,12 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """``captures`` (url, fetched_at) with ``lists``: the names of the lists that covered each URL when it was fetched.
 
     Sorted and without repeats; empty if no list did, and for null or unreadable
-    URLs and null times. A column of that name is replaced.
+    URLs and null times. A column of that name is replaced. Repeated captures
+    are judged alike; without captures or entries nothing is listed.
+
+    Every URL lies below a top-level domain, which a list may name as well:
+    such entries are copied for ``SPREAD`` parts of the URLs, so that one
+    domain's URLs never meet in one task.
     """
     captures = captures.drop("lists")
     when = F.col("fetched_at").cast("timestamp")
@@ -55,7 +64,10 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
              .withColumn("pattern", F.explode(url_keys(F.col("url")))))
     intervals = stored(validity_intervals(entries), "list-intervals")
     held = (F.col("since") <= F.col("at")) & (F.col("until").isNull() | (F.col("at") < F.col("until")))
-    found = stored(asked.join(intervals, "pattern").where(held).groupBy("url", "at")
+    top = ~F.col("pattern").contains(".")
+    asked = asked.withColumn("part", F.when(top, F.pmod(F.xxhash64("url"), F.lit(SPREAD)).cast("int")).otherwise(0))
+    parts = F.when(top, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    found = stored(asked.join(intervals.withColumn("part", F.explode(parts)), ["pattern", "part"]).where(held).groupBy("url", "at")
                    .agg(F.sort_array(F.collect_set("list")).alias("lists")), "listed-captures")
     found = found.withColumnsRenamed({"url": "__url", "at": "__at"})
     return (captures.join(found, (F.col("url") == F.col("__url")) & (when == F.col("__at")), "left").drop("__url", "__at")
