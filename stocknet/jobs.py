@@ -20,6 +20,7 @@ from stocknet.plans import audits, daily_run, order_book, refresh, reports, supp
 from stocknet.session import fresh_folder, run_date
 from stocknet.sources import records, sinks
 from stocknet.sources import tables as table_io
+from stocknet.sources.lookups import store_by_order
 from stocknet.sources.tables import PlanningTables, scan_snapshot
 
 # Parameters of the standard daily run.
@@ -73,6 +74,15 @@ def enrich_orders(spark: SparkSession, root: str) -> DataFrame:
                     "delivery_plant", "special_stock_indicator"))
 
 
+def enrich_order_history(spark: SparkSession, root: str) -> DataFrame:
+    """The order rows of every export with plant, indicator and requirement class, from lookups stored by order item."""
+    t = PlanningTables(spark, root)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    items = store_by_order(cleaning.dedupe_keep_first(t.order_items), "first_order_items", buckets)
+    classes = store_by_order(demand.first_requirement_class(t.requirements), "first_requirement_classes", buckets)
+    return demand.enrich_order_history(t.open_orders, items, classes, buckets)
+
+
 def validate_routes(spark: SparkSession, root: str) -> DataFrame:
     """The day's kept orders that cannot be back-scheduled, with the reason."""
     t, as_of = _ctx(spark, root)

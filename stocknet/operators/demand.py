@@ -43,6 +43,19 @@ def enrich_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     return orders.repartition(*ORDER_ITEM_KEY).join(items.drop("src_row"), ORDER_ITEM_KEY, "left")
 
 
+def enrich_order_history(orders: DataFrame, items: DataFrame, requirements: DataFrame, buckets: int) -> DataFrame:
+    """Orders of any number of exports with delivery plant, indicator and requirement class of their item.
+
+    ``items`` and ``requirements`` hold one row per order item and are stored by
+    it in ``buckets`` buckets: the orders are dealt alike, once, and neither
+    lookup is shuffled. Rows without an item keep NULLs.
+    """
+    classes = requirements.select(*ORDER_ITEM_KEY, F.col("special_stock_indicator").alias("requirement_class"))
+    return (orders.select("snapshot_date", "src_row", *ORDER_ITEM_KEY).repartition(buckets, *ORDER_ITEM_KEY)
+            .join(items.drop("src_row"), ORDER_ITEM_KEY, "left").join(classes, ORDER_ITEM_KEY, "left")
+            .select("snapshot_date", "src_row", *ORDER_ITEM_KEY, "delivery_plant", "special_stock_indicator", "requirement_class"))
+
+
 def with_production_site(orders: DataFrame, site_map: DataFrame) -> DataFrame:
     """Production site by exact controller; unknown controllers get NULL."""
     sites = site_map.select("mrp_controller", "production_site")
@@ -147,6 +160,9 @@ def lookup_order_items(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 
 def lookup_requirement_class(orders: DataFrame, requirements: DataFrame) -> DataFrame:
     """Requirement class of all items of the given orders, first copy winning."""
-    reqs = requirements.select("src_row", *ORDER_ITEM_KEY, "special_stock_indicator")
-    return (keep_first(reqs.join(order_keys(orders), "customer_order_number", "left_semi"), ORDER_ITEM_KEY)
-            .select("src_row", "customer_order_number", "customer_order_position", "special_stock_indicator"))
+    return first_requirement_class(requirements.join(order_keys(orders), "customer_order_number", "left_semi"))
+
+
+def first_requirement_class(requirements: DataFrame) -> DataFrame:
+    """Requirement class of every order item, first copy winning."""
+    return keep_first(requirements.select("src_row", *ORDER_ITEM_KEY, "special_stock_indicator"), ORDER_ITEM_KEY)

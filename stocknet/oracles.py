@@ -33,7 +33,7 @@ _LOCATIONS = {
     "receiver_demand": "plans", "multi_line_materials": "plans", "order_book_changes": "plans",
     "data_quality_report": "plans", "top_shortage_materials": "plans", "orphan_supply": "plans",
     "idle_free_stock": "plans", "overdue_transit": "plans", "stock_ageing": "plans",
-    "line_rule_overlap": "operators", "scan_snapshot": "sources", "scan_table_slice": "sources", "decode_records": "sources",
+    "line_rule_overlap": "operators", "enrich_order_history": "operators", "scan_snapshot": "sources", "scan_table_slice": "sources", "decode_records": "sources",
 }
 
 # Columns of the line-order statement that the Spark query returns.

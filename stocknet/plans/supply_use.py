@@ -13,26 +13,30 @@ from stocknet.operators.cleaning import ORDER_ITEM_KEY, dedupe_keep_first, first
 from stocknet.operators.schedule import days_until_arrival
 from stocknet.operators.supply import normalise_stock_keys, sum_general_stock
 from stocknet.plans.daily_run import POSITION_PLACE, orders_in_place, positions_in_place
+from stocknet.session import fresh_folder
 
 
 def peg_supply_to_orders(line_orders: DataFrame, positions: DataFrame) -> DataFrame:
     """What each order row stays short of when its position's supply serves the earliest dispatch first.
 
-    Undated rows come last. Running sums go over days first and then within a
-    day, so a position with very many orders is spread over its days.
+    Undated rows come last. The rows are written in that order, in ranges of
+    like size. Running sums go over the ranges of a position first and then
+    within each, so no task gets all rows of a position, not even of one day.
     """
-    day = [*POSITION_PLACE, "dispatch_date"]
-    rows = orders_in_place(line_orders).withColumn("_quantity", zero_if_null(F.col("orders_quantity")))
-    earlier = (Window.partitionBy(*POSITION_PLACE).orderBy(F.col("dispatch_date").asc_nulls_last())
-               .rowsBetween(Window.unboundedPreceding, -1))
-    days = (rows.groupBy(*day).agg(F.sum("_quantity").alias("_day"))
-            .select(*POSITION_PLACE, F.coalesce("dispatch_date", F.lit(date.max)).alias("_due"),
-                    F.sum("_day").over(earlier).alias("_earlier")))
+    turn = ["_due", *ORDER_ITEM_KEY, "src_row"]
+    rows = orders_in_place(line_orders).withColumns({
+        "_quantity": zero_if_null(F.col("orders_quantity")), "_due": F.coalesce("dispatch_date", F.lit(date.max))})
+    folder = fresh_folder(rows.sparkSession, "orders-in-turn")
+    (rows.repartitionByRange(*POSITION_PLACE, *turn).withColumn("_range", F.spark_partition_id())
+     .write.parquet(folder))
+    ranged = rows.sparkSession.read.parquet(folder)
+    earlier = Window.partitionBy(*POSITION_PLACE).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (ranged.groupBy(*POSITION_PLACE, "_range").agg(F.sum("_quantity").alias("_sum"))
+              .select(*POSITION_PLACE, "_range", F.sum("_sum").over(earlier).alias("_earlier")))
     supply = positions_in_place(positions).select(
         *POSITION_PLACE, (F.col("stock_quantity") + F.col("transit_quantity")).alias("_supply"))
-    order = Window.partitionBy(*POSITION_PLACE, "_due").orderBy(*ORDER_ITEM_KEY, "src_row")
-    served = (rows.withColumn("_due", F.coalesce("dispatch_date", F.lit(date.max)))
-              .join(days.join(supply, POSITION_PLACE), [*POSITION_PLACE, "_due"])
+    order = Window.partitionBy(*POSITION_PLACE, "_range").orderBy(*turn)
+    served = (ranged.join(ranges.join(supply, POSITION_PLACE), [*POSITION_PLACE, "_range"])
               .withColumn("_running", zero_if_null(F.col("_earlier"))
                           + F.sum("_quantity").over(order.rowsBetween(Window.unboundedPreceding, 0)))
               .withColumn("_first", F.col("_earlier").isNull() & (F.row_number().over(order) == 1)))

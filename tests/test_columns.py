@@ -48,6 +48,10 @@ COLUMNS = {
         "snapshot_date date, customer_order_number string, customer_order_position string, n_rows bigint, "
         "n_quantities bigint, exact boolean"
     ),
+    "enrich_order_history": (
+        "snapshot_date date, src_row bigint, customer_order_number string, customer_order_position string, "
+        "delivery_plant string, special_stock_indicator string, requirement_class string"
+    ),
     "enrich_orders": (
         "src_row bigint, customer_order_number string, customer_order_position string, "
         "delivery_plant string, special_stock_indicator string"

@@ -7,6 +7,7 @@ from datetime import date
 from decimal import Decimal
 
 from stocknet import jobs
+from stocknet.plans.supply_use import peg_supply_to_orders
 from tests import planning_fixture as fx
 
 
@@ -26,6 +27,34 @@ def test_short_orders_add_up_to_their_position(spark, data_dir):
         assert short[key] == p["to_be_produced_gr_c"], key
 
 
+def test_supply_serves_a_busy_position_in_order_of_dispatch(spark):
+    quantities = [(i * 7) % 5 for i in range(300)]
+    # One position of 300 rows, a third of them undated and a third due on one day; one with negative supply.
+    days = [None if i % 3 == 0 else date(2024, 1, 9) if i % 3 == 1 else date(2024, 1, 10 + i % 7) for i in range(300)]
+    rows = [("L", "A" if i < 290 else "B", "P", f"{i // 4:03d}", "10", "general_stock", i, days[i], Decimal(q)) for i, q in enumerate(quantities)]
+    orders = spark.createDataFrame(rows, "line string, mat_number string, delivery_plant string, customer_order_number string, "
+                                   "customer_order_position string, special_stock_indicator string, src_row long, dispatch_date date, "
+                                   "orders_quantity decimal(18,3)")
+    supply = {"A": Decimal(333), "B": Decimal(-4)}
+    positions = spark.createDataFrame(
+        [("L", m, "P", "grouped_orders", None, s, Decimal(0)) for m, s in supply.items()],
+        "line string, mat_number string, delivery_plant string, customer_order_number string, customer_order_position string, "
+        "stock_quantity decimal(18,3), transit_quantity decimal(18,3)")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that a position spans ranges
+    try:
+        got = {r["src_row"]: r["short_quantity"] for r in peg_supply_to_orders(orders, positions).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    left, first = dict(supply), set()
+    for r in sorted(rows, key=lambda r: (r[1], r[7] or date.max, r[3], r[6])):
+        # What was short before the position began falls on its first order.
+        before = max(Decimal(0), -left[r[1]]) if r[1] in first else Decimal(0)
+        first.add(r[1])
+        left[r[1]] -= r[8]
+        assert got.pop(r[6]) == max(Decimal(0), -left[r[1]]) - before
+    assert not got
+
+
 def test_spare_stock_goes_where_a_route_leads(spark, tmp_path):
     spark.conf.set("stocknet.as_of", fx.AS_OF.isoformat())
     try:
