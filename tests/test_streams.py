@@ -29,3 +29,12 @@ def test_export_in_many_files_is_one_batch(spark, scratch, arrive):
     assert [p.name for p in scratch.glob("out/batch=*")] == ["batch=0"]
     found = order_stream.read_update_log(spark, f"{scratch}/out", order_stream.DEDUPE_KEY).collect()
     assert sorted((r["mat_number"], r["n_copies"]) for r in found) == [("A", 3), ("B", 1)]
+
+
+def test_rows_that_arrive_together_are_judged_by_one_watermark(spark, scratch, arrive):
+    """The late row of the 2nd comes with the 4th, whose own rows must not close the 2nd before it; the one with the 5th is too late."""
+    for name, rows in {"a": [(2, "A", "1")], "b": [(4, "A", "7"), (2, "A", "2")], "c": [(5, "A", "8"), (2, "A", "4")]}.items():
+        closed = order_stream.daily_demand_with_watermark(arrive(name, *rows))
+        order_stream.start_closed_days(closed, f"{scratch}/state", f"{scratch}/out").awaitTermination()
+    found = spark.read.parquet(f"{scratch}/out").collect()
+    assert [(r["snapshot_date"].day, r["orders_quantity"], r["n_rows"]) for r in sorted(found)] == [(2, 3, 2), (4, 7, 1)]
