@@ -38,3 +38,13 @@ def test_rows_that_arrive_together_are_judged_by_one_watermark(spark, scratch, a
         order_stream.start_closed_days(closed, f"{scratch}/state", f"{scratch}/out").awaitTermination()
     found = spark.read.parquet(f"{scratch}/out").collect()
     assert [(r["snapshot_date"].day, r["orders_quantity"], r["n_rows"]) for r in sorted(found)] == [(2, 3, 2), (4, 7, 1)]
+
+
+def test_running_demand_takes_one_batch_for_each_arrival(spark, scratch, arrive):
+    for name, rows in {"a": [(2, "A", "1"), (2, "A", "2"), (2, "B", "5")], "b": [(3, "A", "4"), (2, "A", "8")]}.items():
+        demand = order_stream.running_demand(arrive(name, *rows))
+        order_stream.start_update_log(demand, f"{scratch}/state", f"{scratch}/out").awaitTermination()
+    assert sorted(p.name for p in scratch.glob("out/batch=*")) == ["batch=0", "batch=1"]
+    found = order_stream.read_update_log(spark, f"{scratch}/out", ["snapshot_date", "mat_number"]).collect()
+    assert sorted((r["snapshot_date"].day, r["mat_number"], r["orders_quantity"], r["n_rows"]) for r in found) == [
+        (2, "A", 11, 3), (2, "B", 5, 1), (3, "A", 4, 1)]
