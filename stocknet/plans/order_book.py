@@ -1,9 +1,7 @@
 """The open-order book over time: changes between snapshots and a current-state table.
 
-Item quantities are first reduced to one row per (snapshot, order item); the
-snapshot comparison is then a single full outer join of each snapshot with
-its predecessor, shifted by one date, so every pair of consecutive snapshots
-is compared in one distributed pass.
+Each snapshot is compared with its predecessor, shifted by one date, so every
+pair of consecutive snapshots is compared in one distributed pass.
 """
 
 from __future__ import annotations
@@ -11,15 +9,18 @@ from __future__ import annotations
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from stocknet.functions.parsing import QUANTITY_TYPE, parse_locale_quantity
-from stocknet.functions.rules import sum_quantity
+from stocknet.functions.rules import sum_quantity, zero_if_null
 from stocknet.operators.cleaning import ORDER_ITEM_KEY
 from stocknet.sources.sinks import read_if_exists
 
+#: Order rows that one task compares.
+ROWS_PER_TASK = 250_000
+
 BOOK_SCHEMA = StructType([
     StructField("customer_order_number", StringType()), StructField("customer_order_position", StringType()),
     StructField("first_seen", DateType()), StructField("last_seen", DateType()),
@@ -32,30 +33,27 @@ def item_quantities(open_orders: DataFrame) -> DataFrame:
             .agg(sum_quantity(parse_locale_quantity("orders_quantity")).alias("quantity")))
 
 
-def snapshot_successors(open_orders: DataFrame) -> DataFrame:
-    """Each snapshot date with the next one present (one row per date, a short series)."""
-    dates = open_orders.select("snapshot_date").distinct()
-    return dates.select("snapshot_date",
-                        F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).alias("next_date"))
-
-
 def order_book_changes(open_orders: DataFrame) -> DataFrame:
     """New, closed and re-quantified items of each snapshot against the previous one.
 
-    Every item quantity counts once for its own date and once, as the old one,
-    for the next, so one aggregation brings both sides together.
+    Every order row counts once for its own date and once, as an old one, for
+    the next, so one aggregation brings both sides together. All rows of an
+    item meet in one task; the number of tasks follows that of the rows, so
+    that the memory of each stays the same for larger books.
     """
-    series = snapshot_successors(open_orders).agg(F.map_from_entries(F.collect_list(F.struct("snapshot_date", "next_date"))),
-                                                  F.min("snapshot_date")).first()
-    successors, first_date = series[0] or {}, series[1]
-    following = F.create_map(*[F.lit(x) for day, then in successors.items() if then for x in (day, then)]) if len(
-        successors) > 1 else F.lit(None).cast("map<date,date>")
-    none = F.lit(None).cast(QUANTITY_TYPE)
-    sides = item_quantities(open_orders).select(*ORDER_ITEM_KEY, F.inline(F.array(
+    days = sorted(open_orders.where("snapshot_date IS NOT NULL").groupBy("snapshot_date").count().collect())
+    n_tasks = sum(n for _, n in days) // ROWS_PER_TASK + 1
+    following = F.lit(None).cast("date")
+    if len(days) > 1:
+        following = F.create_map(*[F.lit(day) for pair in zip(days, days[1:]) for day, _ in pair])[F.col("snapshot_date")]
+    quantity, none = zero_if_null(parse_locale_quantity("orders_quantity")).cast(QUANTITY_TYPE), F.lit(None).cast(QUANTITY_TYPE)
+    rows = (open_orders.select("snapshot_date", *ORDER_ITEM_KEY, quantity.alias("quantity"))
+            .repartition(n_tasks, *ORDER_ITEM_KEY))
+    sides = rows.select(*ORDER_ITEM_KEY, F.inline(F.array(
         F.struct(F.col("snapshot_date"), none.alias("old"), F.col("quantity").alias("new")),
-        F.struct(following[F.col("snapshot_date")].alias("snapshot_date"), F.col("quantity").alias("old"), none.alias("new")))))
-    both = (sides.where(F.col("snapshot_date") > F.lit(first_date)).groupBy("snapshot_date", *ORDER_ITEM_KEY)
-            .agg(F.max("old").alias("old_quantity"), F.max("new").alias("new_quantity")))
+        F.struct(following.alias("snapshot_date"), F.col("quantity").alias("old"), none.alias("new")))))
+    both = (sides.where(F.col("snapshot_date") > F.lit(days[0][0] if days else None).cast("date")).groupBy("snapshot_date", *ORDER_ITEM_KEY)
+            .agg(*[F.sum(side).cast(QUANTITY_TYPE).alias(f"{side}_quantity") for side in ("old", "new")]))
     change = (F.when(F.col("old_quantity").isNull(), F.lit("new"))
                .when(F.col("new_quantity").isNull(), F.lit("closed"))
                .when(F.col("old_quantity") != F.col("new_quantity"), F.lit("changed")))
