@@ -33,13 +33,16 @@ def _leaves_open(line: Column) -> Column:
     return F.regexp_replace(line, _QUOTED_VALUE, "$1").rlike('(^|;)"')
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, path: str, in_parts: bool) -> DataFrame:
     """The lines of all files, written once: splits of files may differ from scan to scan, those of the table stay.
 
     ``if_closed`` and ``if_open`` say whether a quoted value is open after the line, by the case before it.
     """
+    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    if in_parts:
+        file, start = F.regexp_replace(file, "/[^/]*$", ""), F.struct(F.col("_metadata.file_name").alias("part"), start.alias("start"))
     text = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("src_file"), F.col("_metadata.file_block_start").alias("split"),
+        file.alias("src_file"), start.alias("split"),
         F.monotonically_increasing_id().alias("at"), "value")
     judged = text.withColumns({
         "if_closed": _leaves_open(F.col("value")), "if_open": _leaves_open(F.concat(F.lit('"'), "value")),
@@ -104,7 +107,7 @@ def _fields(header: str, columns: list[str], header_names: dict[str, str], file:
 
 
 def read_order_export(spark: SparkSession, path: str, columns: list[str] = ORDER_EXPORT_COLUMNS,
-                      header_names: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+                      header_names: dict[str, str] | None = None, in_parts: bool = False) -> tuple[DataFrame, DataFrame]:
     """Read the export(s) at ``path``; returns ``(rows, rejects)``.
 
     ``rows`` has ``src_file``, ``src_row`` (1 = first record after the header of
@@ -117,8 +120,12 @@ def read_order_export(spark: SparkSession, path: str, columns: list[str] = ORDER
     records whose field count differs from the header's, followed by the fields
     as far as they could be read. A quoted value that is never closed takes in
     the rest of its file. Lines end in LF or CR LF.
+
+    With ``in_parts`` the files of a folder are one export, cut after a line, in
+    order of their names: the first alone has the header, line numbers run on
+    from part to part, and ``src_file`` is the folder.
     """
-    lines = _lines(spark, path)
+    lines = _lines(spark, path, in_parts)
     files = (lines.groupBy("src_file").agg(F.bool_or(F.col("if_closed") | F.col("blank")).alias("joined"),
                                            F.min(F.when(~F.col("blank"), F.struct("split", "at", "value"))).alias("first"))
              .where("first IS NOT NULL")

@@ -71,3 +71,15 @@ def test_headers_without_rows_and_without_columns(spark, tmp_path):
     (tmp_path / "b.csv").write_text("item;note;note\n1;2;3\n")
     with pytest.raises(ValueError, match="amount"):
         read_order_export(spark, str(tmp_path), COLUMNS)
+
+
+def test_export_in_parts_is_numbered_throughout(spark, scratch, tiny_splits):
+    """The made-up parts differ in length, and one has a value with a line break; only the first has the header."""
+    (scratch / "export").mkdir()
+    parts = ['note;item;amount\na;1;x\nb;2;x\n', "".join(f"c;{i};x\n" for i in range(3, 60)), '"d\nd";60;x\n', "e;61\nf;62;x\n"]
+    for i, text in enumerate(parts):
+        (scratch / "export" / f"part-{i:05d}.txt").write_text(text)
+    rows, rejects = read_order_export(spark, str(scratch / "export"), COLUMNS, in_parts=True)
+    found = sorted((r["src_row"], r["item"], r["note"]) for r in rows.collect())
+    assert [(n, item) for n, item, _ in found] == [(n, str(n)) for n in range(1, 63) if n != 61]
+    assert found[59][2] == "d\nd" and [(r["src_row"], r["record"]) for r in rejects.collect()] == [(61, "e;61")]
