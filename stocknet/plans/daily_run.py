@@ -23,6 +23,7 @@ from stocknet.operators.schedule import unroutable_orders
 from stocknet.operators.lines import filter_line_orders
 from stocknet.operators.netting import DEFAULT_HORIZONS, line_kpis, net_positions, run_kpis
 from stocknet.operators.supply import first_kanban, prepare_safety_stock, prepare_stock, prepare_transit
+from stocknet.session import stored
 from stocknet.sources.sinks import (append_kpi_history, read_history, read_if_exists,
                                     read_positions, write_positions)
 from stocknet.sources.tables import PlanningTables, scan_snapshot
@@ -179,8 +180,8 @@ def backfill_kpi_history(tables: PlanningTables, history_path: str, positions_pa
 
 
 def _run_dates(tables: PlanningTables, dates: list[date], resolved: DataFrame, history_path: str, positions_path: str, horizons) -> None:
-    """Write the KPIs of all ``dates`` and the positions of the last one."""
-    positions = positions_by_date(tables, dates, horizons, resolved)
+    """Write the KPIs of all ``dates`` and the positions of the last one, all from one netting."""
+    positions = stored(positions_by_date(tables, dates, horizons, resolved), "dated-positions")
     lines = tables.line_rules.select("department", "line")
     write_positions(positions.where(F.col("run_date") == F.lit(dates[-1])).drop("run_date"), positions_path, lines)
     runs = lines.withColumn("run_date", F.explode(F.array(*map(F.lit, dates))))

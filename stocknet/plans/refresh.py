@@ -22,7 +22,7 @@ from stocknet.operators.lines import filter_line_orders
 from stocknet.operators.netting import supplied_items
 from stocknet.operators.supply import prepare_safety_stock, prepare_stock, prepare_transit
 from stocknet.plans.daily_run import dated, snapshot_dates
-from stocknet.session import fresh_folder
+from stocknet.session import stored
 from stocknet.sources.tables import PlanningTables
 from stocknet.sources.versions import VersionedTable
 
@@ -59,13 +59,6 @@ def refreshes(tables: PlanningTables, path: str) -> DataFrame:
     return _rows(_counts(tables, path), COUNTS_SCHEMA)
 
 
-def _kept(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a folder of its own and read back, for steps that several others build on."""
-    folder = fresh_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def _differ(old: str, new: str, columns: list[str]) -> Column:
     """Whether two structs differ in any of ``columns``; nulls compare equal."""
     same = F.lit(True)
@@ -136,20 +129,20 @@ def recomputed_positions(tables: PlanningTables, log: DataFrame, day: date, befo
     dates = [day] if before is None else [before, day]
     orders = dated(tables.open_orders, dates)
     departments = rules.select("department").distinct()
-    transit = _kept(prepare_transit(dated(tables.transit, dates).join(departments, "department", "left_semi"), tables.po_links, by), "transit")
-    stock = _kept(prepare_stock(dated(tables.stock, dates), rules, by), "stock")
+    transit = stored(prepare_transit(dated(tables.transit, dates).join(departments, "department", "left_semi"), tables.po_links, by), "transit")
+    stock = stored(prepare_stock(dated(tables.stock, dates), rules, by), "stock")
     safety = (prepare_safety_stock(tables.safety_stock, tables.kanban, rules)
               .select("line", "mat_number", F.col("plant").alias("delivery_plant"), F.col("safety_stock").alias("_safety"), F.lit(True).alias("_has_safety")))
     empty_state = F.lit(None).cast(log.select(F.struct(*STATE)).schema[0].dataType).alias("old")
     if before is None:
         known = safety.join(rules.select("line", "department"), "line").select(*POOL, empty_state)
     else:
-        supply = _kept(_changed_supply(transit, stock, day), "changed-supply")
+        supply = stored(_changed_supply(transit, stock, day), "changed-supply")
         orders = orders.join(_changed_items(orders, supply, day), ORDER_ITEM_KEY, "left_semi")
-    resolved = _kept(resolved_orders(orders, tables.order_items, tables.site_map), "changed-orders")
+    resolved = stored(resolved_orders(orders, tables.order_items, tables.site_map), "changed-orders")
     schedule_resolved(resolved.where(F.col("run_date") == F.lit(day)), tables.route_legs, validate=True)
     line_orders = filter_line_orders(schedule_resolved(resolved, tables.route_legs, by=by), rules)
-    items = _kept(supplied_items(line_orders, transit, stock, rules, F.col("run_date"), (), by), "changed-items")
+    items = stored(supplied_items(line_orders, transit, stock, rules, F.col("run_date"), (), by), "changed-items")
     if before is not None:
         touched = (items.where("NOT _special").select(*FREE_KEY)
                    .unionByName(supply.where("customer_order_number IS NULL").select(*FREE_KEY)).distinct())
@@ -164,7 +157,7 @@ def apply_snapshot(tables: PlanningTables, path: str, day: date, before: date |
     The changes appear in one step, then the date's counts, which mark it as
     applied. Applying a date again replaces what it wrote.
     """
-    recomputed = _kept(recomputed_positions(tables, _rows(_log(tables, path), LOG_SCHEMA), day, before), "recomputed-positions")
+    recomputed = stored(recomputed_positions(tables, _rows(_log(tables, path), LOG_SCHEMA), day, before), "recomputed-positions")
     known = F.coalesce(F.col("old.present"), F.lit(False))
     shows = (known | F.col("new.present")) & ((known != F.col("new.present")) | _differ("old", "new", SHOWN))
     rows = recomputed.withColumn("shows", shows)

@@ -167,3 +167,14 @@ def test_history_keeps_its_columns_when_horizons_change(spark, tmp_path):
     got = {r["run_date"].day: r.asDict() for r in spark.read.parquet(path).collect()}
     assert "orders_level_gr_c_7" not in got[9] and got[9]["orders_level_gr_c_3"] is None
     assert (got[8]["orders_level_gr_c_3"], got[9]["orders_level_gr_c_5"]) == (2, 2)
+
+
+def test_backfill_nets_its_dates_once(spark, tmp_path, monkeypatch):
+    """The positions that are kept and those that the KPIs sum both come from stored ones."""
+    t = PlanningTables(spark, two_day_tables(spark, str(tmp_path / "in")))
+    given = []
+    for name in ("write_positions", "run_kpis"):
+        plain = getattr(daily_run, name)
+        monkeypatch.setattr(daily_run, name, lambda df, *rest, plain=plain: given.append(df) or plain(df, *rest))
+    daily_run.backfill_kpi_history(t, *[str(tmp_path / x) for x in ("history", "positions", "log")])
+    assert len(given) == 2 and all(len(df.inputFiles()) > 0 and "Join" not in df._jdf.queryExecution().optimizedPlan().toString() for df in given)
