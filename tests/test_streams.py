@@ -48,3 +48,18 @@ def test_running_demand_takes_one_batch_for_each_arrival(spark, scratch, arrive)
     found = order_stream.read_update_log(spark, f"{scratch}/out", ["snapshot_date", "mat_number"]).collect()
     assert sorted((r["snapshot_date"].day, r["mat_number"], r["orders_quantity"], r["n_rows"]) for r in found) == [
         (2, "A", 11, 3), (2, "B", 5, 1), (3, "A", 4, 1)]
+
+
+def test_closed_days_keep_their_own_number_of_state_partitions(spark, scratch, arrive):
+    before = spark.conf.get(order_stream.SHUFFLE_PARTITIONS)
+    for name, rows in {"a": [(2, "A", "1")], "b": [(4, "A", "7"), (2, "A", "2")]}.items():
+        closed = order_stream.daily_demand_with_watermark(arrive(name, *rows))
+        order_stream.start_closed_days(closed, f"{scratch}/state", f"{scratch}/out", partitions=3).awaitTermination()
+    assert len(list(scratch.glob("state/state/0/[0-9]*"))) == 3 and spark.conf.get(order_stream.SHUFFLE_PARTITIONS) == before
+    assert [(r["snapshot_date"].day, r["orders_quantity"]) for r in spark.read.parquet(f"{scratch}/out").collect()] == [(2, 3)]
+
+
+def test_state_partitions_follow_the_expected_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert order_stream.state_partitions(spark, 0) == order_stream.state_partitions(spark, 1000) == cores
+    assert order_stream.state_partitions(spark, (cores + 1) * order_stream.ROWS_PER_STATE_PARTITION + 1) == cores + 2
