@@ -63,3 +63,13 @@ def test_state_partitions_follow_the_expected_rows(spark):
     cores = spark.sparkContext.defaultParallelism
     assert order_stream.state_partitions(spark, 0) == order_stream.state_partitions(spark, 1000) == cores
     assert order_stream.state_partitions(spark, (cores + 1) * order_stream.ROWS_PER_STATE_PARTITION + 1) == cores + 2
+
+
+def test_running_demand_keeps_its_own_number_of_state_partitions(spark, scratch, arrive):
+    before = spark.conf.get(order_stream.SHUFFLE_PARTITIONS)
+    for name, rows in {"a": [(2, "A", "1"), (2, "B", "5")], "b": [(2, "A", "8")]}.items():
+        demand = order_stream.running_demand(arrive(name, *rows))
+        order_stream.start_update_log(demand, f"{scratch}/state", f"{scratch}/out", partitions=3).awaitTermination()
+    assert len(list(scratch.glob("state/state/0/[0-9]*"))) == 3 and spark.conf.get(order_stream.SHUFFLE_PARTITIONS) == before
+    found = order_stream.read_update_log(spark, f"{scratch}/out", ["snapshot_date", "mat_number"]).collect()
+    assert sorted((r["mat_number"], r["orders_quantity"]) for r in found) == [("A", 9), ("B", 5)]
