@@ -21,13 +21,14 @@ def rules_by_controller(line_rules: DataFrame) -> DataFrame:
         F.explode(F.array_distinct("controllers")).alias("_controller"))
 
 
-def tag_lines(df: DataFrame, line_rules: DataFrame, same_department: bool = False) -> DataFrame:
+def tag_lines(df: DataFrame, line_rules: DataFrame, same_department: bool = False, keep: str | None = None) -> DataFrame:
     """Rows of ``df`` paired with every line whose rule they meet.
 
     The controller must equal one of the line's controllers exactly and
     ``mat_description`` must start with one of its prefixes. With
     ``same_department`` the row's own ``department`` must also be the line's.
-    Adds ``line`` (and ``department`` when ``df`` has none).
+    Adds ``line`` (and ``department`` when ``df`` has none). Rows without a line
+    are dropped, except those where the column ``keep`` is true.
     """
     rules = rules_by_controller(line_rules)
     if same_department:
@@ -35,8 +36,8 @@ def tag_lines(df: DataFrame, line_rules: DataFrame, same_department: bool = Fals
     cond = F.col("mrp_controller") == F.col("_controller")
     if same_department:
         cond = cond & (F.col("department") == F.col("_line_department"))
-    tagged = (df.join(rules, cond, "inner")
-                .where(starts_with_any(F.col("mat_description"), F.col("prefixes"))))
+    cond = cond & starts_with_any(F.col("mat_description"), F.col("prefixes"))
+    tagged = df.join(rules, cond, "inner") if keep is None else df.join(rules, cond, "left").where(F.col("line").isNotNull() | F.col(keep))
     return tagged.drop("_controller", "prefixes", "_line_department")
 
 
@@ -47,13 +48,13 @@ def assign_lines(open_orders: DataFrame, line_rules: DataFrame) -> DataFrame:
             .select("src_row", "line", "department", "snapshot_date"))
 
 
-def filter_line_orders(prepared_orders: DataFrame, line_rules: DataFrame) -> DataFrame:
+def filter_line_orders(prepared_orders: DataFrame, line_rules: DataFrame, keep: str | None = None) -> DataFrame:
     """Prepared orders of each line; a row may belong to several lines.
 
     Dummy ``99`` materials are kept here: that exclusion applies to the safety
-    master only.
+    master only. ``keep`` as in :func:`tag_lines`.
     """
-    return tag_lines(prepared_orders, line_rules)
+    return tag_lines(prepared_orders, line_rules, keep=keep)
 
 
 def filter_safety_rows(safety_stock: DataFrame, line_rules: DataFrame) -> DataFrame:

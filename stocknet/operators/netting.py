@@ -47,20 +47,31 @@ def kpi_columns(horizons=DEFAULT_HORIZONS) -> list[str]:
     return ["orders_level_all", "orders_level_gr_c"] + [f"orders_level_gr_c_{h}" for h in horizons]
 
 
-def supplied_items(line_orders: DataFrame, transit: DataFrame, stock: DataFrame, line_rules: DataFrame, as_of: date | Column,
-                   horizons=DEFAULT_HORIZONS, by: tuple[str, ...] = ()) -> DataFrame:
-    """Demand of each line's order items with the transit and stock bound to them; ``_special`` items have positions of their own."""
+def line_items(line_orders: DataFrame, line_rules: DataFrame, as_of: date | Column, horizons=DEFAULT_HORIZONS,
+               by: tuple[str, ...] = ()) -> DataFrame:
+    """Demand of each line's order items; ``_special`` items have positions of their own."""
     tagged = line_orders if "department" in line_orders.columns else line_orders.join(
         line_rules.select("line", "department"), "line", "inner")
-    items = horizon_demand(tagged.withColumn("_special", F.col("special_stock_indicator") != GENERAL_CLASS),
-                           as_of, horizons, keys=(*by, "department", "line", "_special"))
-    bound = F.col("customer_order_number").isNotNull()
-    bound_transit = transit.where(bound).select(*by, "department", "mat_number", F.col("plant").alias("delivery_plant"), *ORDER_ITEM,
+    return horizon_demand(tagged.withColumn("_special", F.col("special_stock_indicator") != GENERAL_CLASS),
+                          as_of, horizons, keys=(*by, "department", "line", "_special"))
+
+
+def _with_bound_transit(items: DataFrame, transit: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    bound_transit = transit.where(F.col("customer_order_number").isNotNull()).select(*by, "department", "mat_number", F.col("plant").alias("delivery_plant"), *ORDER_ITEM,
                                                 F.col("transit_quantity").alias("_item_transit"))
-    bound_stock = stock.where(bound).select(*by, "department", "mat_number", *ORDER_ITEM,
-                                            F.col("stock_quantity").alias("_item_stock"))
-    return (items.join(bound_transit, [*by, "department", *ITEM_KEY], "left")
-            .join(bound_stock, [*by, "department", "mat_number", *ORDER_ITEM], "left"))
+    return items.join(bound_transit, [*by, "department", *ITEM_KEY], "left")
+
+
+def _with_bound_stock(items: DataFrame, stock: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    bound_stock = stock.where(F.col("customer_order_number").isNotNull()).select(
+        *by, "department", "mat_number", *ORDER_ITEM, F.col("stock_quantity").alias("_item_stock"))
+    return items.join(bound_stock, [*by, "department", "mat_number", *ORDER_ITEM], "left")
+
+
+def supplied_items(line_orders: DataFrame, transit: DataFrame, stock: DataFrame, line_rules: DataFrame, as_of: date | Column,
+                   horizons=DEFAULT_HORIZONS, by: tuple[str, ...] = ()) -> DataFrame:
+    """The :func:`line_items` with the transit and stock bound to them."""
+    return _with_bound_stock(_with_bound_transit(line_items(line_orders, line_rules, as_of, horizons, by), transit, by), stock, by)
 
 
 def net_positions(line_orders: DataFrame, safety: DataFrame, transit: DataFrame, stock: DataFrame,
@@ -73,9 +84,15 @@ def net_positions(line_orders: DataFrame, safety: DataFrame, transit: DataFrame,
     NULL order columns). Several runs are netted at once if the columns ``by``
     tell them apart in all four tables, and ``as_of`` is their run date.
     """
+    return net_items(line_items(line_orders, line_rules, as_of, horizons, by), safety, transit, stock, line_rules, horizons, by)
+
+
+def net_items(items: DataFrame, safety: DataFrame, transit: DataFrame, stock: DataFrame, line_rules: DataFrame,
+              horizons=DEFAULT_HORIZONS, by: tuple[str, ...] = ()) -> DataFrame:
+    """The netted detail table from :func:`line_items`; everything else as in :func:`net_positions`."""
     demand_cols = ["orders_quantity"] + [f"orders_quantity_{h}_days" for h in horizons]
     lines = line_rules.select("line", "department")
-    items = supplied_items(line_orders, transit, stock, line_rules, as_of, horizons, by)
+    items = _with_bound_transit(items, transit, by)
     free_transit = (transit.where(F.col("customer_order_number").isNull())
                     .select(*by, "department", "mat_number", F.col("plant").alias("delivery_plant"),
                             F.col("transit_quantity").alias("_free_transit")))
@@ -107,7 +124,8 @@ def net_positions(line_orders: DataFrame, safety: DataFrame, transit: DataFrame,
                            .otherwise(F.lit(0))).alias("transit_quantity"),
                        zero_if_null(F.col("_free_stock")).alias("stock_quantity")))
 
-    special = (items.where(F.col("_special"))
+    # Only special items take the stock bound to them, so only they are joined with it.
+    special = (_with_bound_stock(items.where(F.col("_special")), stock, by)
                .select(*by, "department", "line", *ITEM_KEY,
                        *[zero_if_null(F.col(c)).alias(c) for c in demand_cols],
                        F.lit(0).cast(QUANTITY_TYPE).alias("safety_stock"),

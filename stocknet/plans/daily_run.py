@@ -19,9 +19,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 from stocknet.functions.parsing import QUANTITY_TYPE
 from stocknet.functions.rules import GENERAL_CLASS, GROUPED_ORDERS
 from stocknet.operators.demand import resolved_orders, schedule_resolved
-from stocknet.operators.schedule import unroutable_orders
+from stocknet.operators.schedule import UnroutableOrdersError
 from stocknet.operators.lines import filter_line_orders
-from stocknet.operators.netting import DEFAULT_HORIZONS, line_kpis, net_positions, run_kpis
+from stocknet.operators.netting import DEFAULT_HORIZONS, line_items, line_kpis, net_items, net_positions, run_kpis
 from stocknet.operators.supply import first_kanban, prepare_safety_stock, prepare_stock, prepare_transit
 from stocknet.session import stored
 from stocknet.sources.sinks import (append_kpi_history, read_history, read_if_exists,
@@ -89,23 +89,35 @@ def dated(df: DataFrame, dates: list[date]) -> DataFrame:
     return df.where(F.col("snapshot_date").isin(dates)).withColumnRenamed("snapshot_date", "run_date")
 
 
+def items_by_date(tables: PlanningTables, dates: list[date], horizons=DEFAULT_HORIZONS, flag: str | None = None) -> DataFrame:
+    """Demand of each line's order items on each of ``dates``.
+
+    With ``flag``, orders that cannot be back-scheduled do not fail the query:
+    a column of that name marks them, and they are kept even without a line.
+    """
+    by, marked = ("run_date",), () if flag is None else (flag,)
+    resolved = resolved_orders(dated(tables.open_orders, dates), tables.order_items, tables.site_map)
+    line_orders = filter_line_orders(schedule_resolved(resolved, tables.route_legs, by=by, flag=flag), tables.line_rules, keep=flag)
+    return line_items(line_orders, tables.line_rules, F.col("run_date"), horizons, (*by, *marked))
+
+
 def positions_by_date(tables: PlanningTables, dates: list[date], horizons=DEFAULT_HORIZONS,
-                      resolved: DataFrame | None = None) -> DataFrame:
+                      items: DataFrame | None = None) -> DataFrame:
     """Positions of every line on each of ``dates``, netted in one plan, with their ``run_date``.
 
     The date is a key of every join and sum, so each table is read once for
-    all dates and the plan does not grow with their number.
+    all dates and the plan does not grow with their number. ``items`` may carry
+    the :func:`items_by_date` of those dates.
     """
     by, rules = ("run_date",), tables.line_rules
-    if resolved is None:
-        resolved = resolved_orders(dated(tables.open_orders, dates), tables.order_items, tables.site_map)
-    line_orders = filter_line_orders(schedule_resolved(resolved, tables.route_legs, by=by), rules)
+    if items is None:
+        items = items_by_date(tables, dates, horizons)
     safety = (prepare_safety_stock(tables.safety_stock, tables.kanban, rules)
               .withColumn("run_date", F.explode(F.array(*map(F.lit, dates)))))
     departments = rules.select("department").distinct()
     transit = prepare_transit(dated(tables.transit, dates).join(departments, "department", "left_semi"), tables.po_links, by)
     stock = prepare_stock(dated(tables.stock, dates), rules, by)
-    return net_positions(line_orders, safety, transit, stock, rules, F.col("run_date"), horizons, by)
+    return net_items(items, safety, transit, stock, rules, horizons, by)
 
 
 def run_departments(tables: PlanningTables, as_of: date, positions_path: str, history_path: str,
@@ -165,23 +177,25 @@ def backfill_kpi_history(tables: PlanningTables, history_path: str, positions_pa
     pending = [d for d in snapshot_dates(tables) if d not in done][:stop_after]
     for at in range(0, len(pending), together):
         dates = pending[at:at + together]
-        resolved = resolved_orders(dated(tables.open_orders, dates), tables.order_items,
-                                   tables.site_map).persist(StorageLevel.MEMORY_AND_DISK)
+        # Order rows are read once, for the route check and the netting; only their sums by order item are kept.
+        items = items_by_date(tables, dates, horizons, flag="_stuck").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            stuck = unroutable_orders(resolved, tables.route_legs).agg(F.min("run_date")).first()[0]
+            stuck = items.where("_stuck").agg(F.min("run_date")).first()[0]
             if finished := [d for d in dates if stuck is None or d < stuck]:
-                _run_dates(tables, finished, resolved.where(F.col("run_date").isin(finished)), history_path, positions_path, horizons)
+                _run_dates(tables, finished, items.where(F.col("run_date").isin(finished)).drop("_stuck"), history_path, positions_path, horizons)
                 spark.createDataFrame([(d,) for d in finished], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
             if stuck is not None:
-                schedule_resolved(resolved.where(F.col("run_date") == F.lit(stuck)), tables.route_legs, validate=True)
+                resolved = resolved_orders(dated(tables.open_orders, [stuck]), tables.order_items, tables.site_map)
+                schedule_resolved(resolved, tables.route_legs, validate=True)
+                raise UnroutableOrdersError(f"orders of {stuck} cannot be back-scheduled")
         finally:
-            resolved.unpersist()
+            items.unpersist()
     return pending
 
 
-def _run_dates(tables: PlanningTables, dates: list[date], resolved: DataFrame, history_path: str, positions_path: str, horizons) -> None:
+def _run_dates(tables: PlanningTables, dates: list[date], items: DataFrame, history_path: str, positions_path: str, horizons) -> None:
     """Write the KPIs of all ``dates`` and the positions of the last one, all from one netting."""
-    positions = stored(positions_by_date(tables, dates, horizons, resolved), "dated-positions")
+    positions = stored(positions_by_date(tables, dates, horizons, items), "dated-positions")
     lines = tables.line_rules.select("department", "line")
     write_positions(positions.where(F.col("run_date") == F.lit(dates[-1])).drop("run_date"), positions_path, lines)
     runs = lines.withColumn("run_date", F.explode(F.array(*map(F.lit, dates))))

@@ -94,3 +94,16 @@ def test_a_date_that_cannot_be_netted_stops_the_work_and_leaves_no_trace(spark,
     with pytest.raises(UnroutableOrdersError):
         daily_run.backfill_kpi_history(t, *paths)
     assert {r["run_date"] for r in sinks.read_history(spark, paths[0]).collect()} == {fx.AS_OF} == daily_run.finished_dates(spark, paths[2])
+
+
+def test_backfill_keeps_sums_by_order_item_and_every_order_without_a_route(spark, tmp_path):
+    """Made-up orders: two rows of one item, and two items without a line, of which only one can be back-scheduled."""
+    site, due = fx.DEFAULT_SITE, "05.01.2024"
+    t = PlanningTables(spark, fx.write_tables(
+        spark, str(tmp_path / "in"), order_items=[fx.item(1, site), fx.item(2, site), fx.item(3, "9999")],
+        open_orders=[fx.order(1, "100001", "10", due), fx.order(1, "100001", "5", due), fx.order(2, "100001", "7", due, descr="other"),
+                     fx.order(3, "100001", "7", due, descr="other")]))
+    kept = daily_run.items_by_date(t, [fx.AS_OF], (), flag="stuck")
+    assert rows(kept, ["line", "delivery_plant", "orders_quantity", "stuck"]) == [("L", site, 15, False), (None, "9999", 7, True)]
+    with pytest.raises(UnroutableOrdersError):
+        daily_run.backfill_kpi_history(t, *[str(tmp_path / x) for x in ("history", "positions", "log")])
