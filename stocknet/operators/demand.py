@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocknet.functions.calendar import horizon_cutoffs
-from stocknet.functions.parsing import blank_to_null, parse_dayfirst_date, parse_locale_quantity
+from stocknet.functions.parsing import QUANTITY_TYPE, blank_to_null, parse_dayfirst_date, parse_locale_quantity
 from stocknet.functions.rules import GENERAL_CLASS, stock_class, sum_quantity, zero_if_null
 from stocknet.operators.cleaning import ORDER_ITEM_KEY, dedupe_keep_first, keep_first
 from stocknet.operators.schedule import (UnroutableOrdersError, backschedule_dispatch,
@@ -29,18 +29,20 @@ PREPARED_COLUMNS = ["src_row", "receiver", "mat_number", "mat_description", "cus
 ITEM_KEY = ["mat_number", "delivery_plant", "customer_order_number", "customer_order_position"]
 
 
-def enrich_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+def enrich_orders(orders: DataFrame, order_items: DataFrame, dealt: bool = False) -> DataFrame:
     """Add delivery plant and indicator from the first loaded copy of each order item.
 
     A left join: rows without an item keep NULLs. The item table is first
     reduced to the order numbers present. The orders are hash-partitioned by
     order item here, once: this join, the per-item demand sums and the joins
     to order-bound supply downstream all reuse that partitioning, whether the
-    item table ends up shuffled or broadcast.
+    item table ends up shuffled or broadcast. Orders that are ``dealt`` have that
+    partitioning already; they are read once, so all items are joined with them.
     """
-    items = dedupe_keep_first(order_items.join(
-        orders.select("customer_order_number").distinct(), "customer_order_number", "left_semi"))
-    return orders.repartition(*ORDER_ITEM_KEY).join(items.drop("src_row"), ORDER_ITEM_KEY, "left")
+    if not dealt:
+        order_items = order_items.join(orders.select("customer_order_number").distinct(), "customer_order_number", "left_semi")
+        orders = orders.repartition(*ORDER_ITEM_KEY)
+    return orders.join(dedupe_keep_first(order_items).drop("src_row"), ORDER_ITEM_KEY, "left")
 
 
 def enrich_order_history(orders: DataFrame, items: DataFrame, requirements: DataFrame, buckets: int) -> DataFrame:
@@ -62,13 +64,14 @@ def with_production_site(orders: DataFrame, site_map: DataFrame) -> DataFrame:
     return orders.join(sites, "mrp_controller", "left")
 
 
-def resolved_orders(orders: DataFrame, order_items: DataFrame, site_map: DataFrame) -> DataFrame:
+def resolved_orders(orders: DataFrame, order_items: DataFrame, site_map: DataFrame, dealt: bool = False) -> DataFrame:
     """Typed orders with site, plant and class, before dispatch dates.
 
     Rows without site, plant or material are dropped; quantities and dates
     that do not parse stay as NULL (a NULL quantity counts as 0 later).
+    ``dealt`` as in :func:`enrich_orders`.
     """
-    enriched = with_production_site(enrich_orders(orders, order_items), site_map)
+    enriched = with_production_site(enrich_orders(orders, order_items, dealt), site_map)
     return (enriched
             .where(F.col("production_site").isNotNull()
                    & blank_to_null(F.col("delivery_plant")).isNotNull()
@@ -136,6 +139,27 @@ def horizon_demand(line_orders: DataFrame, as_of: date | Column, horizons=(3, 5,
     return line_orders.groupBy(*keys, *ITEM_KEY).agg(*sums)
 
 
+def copies_by_date(orders: DataFrame, content: list[str], dates: list[date]) -> DataFrame:
+    """Every distinct row of several dated exports once, with its number of copies on each of ``dates``.
+
+    Rows are told apart by order item and ``content``; ``copies`` follows the
+    order of ``dates``. The result is partitioned by order item.
+    """
+    copies = F.array(*[F.count_if(F.col("run_date") == F.lit(d)) for d in dates])
+    return (orders.repartition(*ORDER_ITEM_KEY).groupBy(*ORDER_ITEM_KEY, *content)
+            .agg(F.min("src_row").alias("src_row"), copies.alias("copies")))
+
+
+def demand_by_date(line_orders: DataFrame, n_dates: int, keys: tuple[str, ...] = ("line",)) -> DataFrame:
+    """Demand per line and order item on each date, from rows with their :func:`copies_by_date`.
+
+    ``orders_quantity`` has one sum for each date, NULL where the item has no row.
+    """
+    qty = zero_if_null(F.col("orders_quantity"))
+    sums = [F.sum(F.when(F.col("copies")[i] > 0, qty * F.col("copies")[i])).cast(QUANTITY_TYPE) for i in range(n_dates)]
+    return line_orders.groupBy(*keys, *ITEM_KEY).agg(F.array(*sums).alias("orders_quantity"))
+
+
 def pool_general_demand(line_orders: DataFrame) -> DataFrame:
     """General demand of each line pooled per material and delivery plant."""
     return (line_orders.where(F.col("special_stock_indicator") == GENERAL_CLASS)

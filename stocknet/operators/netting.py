@@ -68,10 +68,9 @@ def _with_bound_stock(items: DataFrame, stock: DataFrame, by: tuple[str, ...]) -
     return items.join(bound_stock, [*by, "department", "mat_number", *ORDER_ITEM], "left")
 
 
-def supplied_items(line_orders: DataFrame, transit: DataFrame, stock: DataFrame, line_rules: DataFrame, as_of: date | Column,
-                   horizons=DEFAULT_HORIZONS, by: tuple[str, ...] = ()) -> DataFrame:
-    """The :func:`line_items` with the transit and stock bound to them."""
-    return _with_bound_stock(_with_bound_transit(line_items(line_orders, line_rules, as_of, horizons, by), transit, by), stock, by)
+def supplied_items(items: DataFrame, transit: DataFrame, stock: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Demand of order items with the transit and stock bound to them."""
+    return _with_bound_stock(_with_bound_transit(items, transit, by), stock, by)
 
 
 def net_positions(line_orders: DataFrame, safety: DataFrame, transit: DataFrame, stock: DataFrame,

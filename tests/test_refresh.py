@@ -62,6 +62,18 @@ def test_refreshed_positions_are_those_of_full_runs(tmp_path, three_days):
     assert counts == {fx.AS_OF: (4, 4), DAY2: (4, 4), DAY3: (4, 4)}
 
 
+def test_snapshots_are_compared_in_one_pass_that_keeps_only_changes(spark, three_days):
+    """The first order stays the same, so only its first date lists it; free stock and transit do not change order items."""
+    t, dates = three_days, daily_run.snapshot_dates(three_days)
+    changes = refresh.snapshot_changes(t, spark.createDataFrame([], refresh.LOG_SCHEMA), dates, None)
+    found = changes.items.select("run_date", "customer_order_number", F.col("old.orders_quantity").cast("int"), F.col("new.orders_quantity").cast("int"))
+    one, two, three, four, five = (fx.order_key(n)[0] for n in range(1, 6))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        (fx.AS_OF, one, None, 10), (fx.AS_OF, two, None, 7), (fx.AS_OF, three, None, 4), (fx.AS_OF, five, None, 1),
+        (DAY2, two, 7, 9), (DAY2, three, 4, None), (DAY2, four, None, 5), (DAY2, five, 1, None),
+        (DAY3, two, 9, None), (DAY3, three, None, 4), (DAY3, four, 5, 5)], key=str)
+
+
 def explained(before, after):
     """The seven amounts of one line, position by position."""
     key = lambda r: (r["mat_number"], r["delivery_plant"], r["customer_order_position"] and r["customer_order_number"], r["customer_order_position"])
